@@ -71,10 +71,11 @@ def wire_records(sequenced: DataFrame) -> DataFrame:
     )
 
 
-def documents(wire: DataFrame) -> DataFrame:
+def documents(wire: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Search-document fields of wire records, with the source id kept."""
     return wire.select(
         "topic",
+        *(["seq"] if keep_seq else []),
         F.col("status_id").alias("id"),
         F.col("screename").alias("username"),
         F.col("tweet_content").alias("content"),
@@ -90,8 +91,11 @@ def document_json(docs: DataFrame) -> DataFrame:
 
 
 def message_value(wire: DataFrame) -> Column:
-    """Encoded message of a wire record (id is the topic sequence number)."""
+    """Encoded message of a wire record.
+
+    ``id`` is the topic sequence number, as on the wire; the source status id
+    travels beside it so that consumers can key documents by it.
+    """
     body = F.struct("name", "screename", "location", F.col("seq").alias("id"), "tweet_content",
-                    F.date_format(F.to_utc_timestamp("tweet_time", F.current_timezone()),
-                                  "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("tweet_time"))
+                    iso_millis_utc("tweet_time").alias("tweet_time"), "status_id")
     return F.to_json(body, {"ignoreNullFields": "false"})
