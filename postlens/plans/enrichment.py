@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import date_parts
-from postlens.operators import geo, language, sentiment
+from postlens.operators import geo, language, sentiment, stages
 from postlens.session import job_dir
 from postlens.sources import archive
-from postlens.sources.tables import read_table, store, store_intermediate
+from postlens.sources.tables import read_table, store, store_intermediate, table_path
 
 SUBJECTS = ["vantor", "pellam"]
 LIVE_TOPIC = "pellam"
@@ -136,10 +136,10 @@ def date_parts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct post id: the first text by a deterministic rule.
+    """One row per distinct post id with its text.
 
-    Repeated ids carry the same text; ``min_by`` over the retweet count keeps
-    the choice independent of partitioning.
+    Repeated ids carry the same text; taking the minimum keeps the choice
+    independent of partitioning.
     """
     raw = read_table(spark, tables_dir, "raw_posts")
     return raw.groupBy("id").agg(F.min("full_text").alias("full_text"))
@@ -250,3 +250,30 @@ def join_subject_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = state_averages(enrich_archive(spark, tables_dir), ["vantor"])
     right = state_averages(enrich_live(spark, tables_dir), ["pellam"])
     return left.join(right, "parsed_location", "full")
+
+
+# --- persisted stages -------------------------------------------------------
+
+def enrichment_stages(spark: SparkSession, tables_dir: str, subjects: list[str] = SUBJECTS) -> DataFrame:
+    """Save the four enrichment stages, load them back and apply them in order."""
+    built = [
+        stages.DateStage(inputCol="date", outputCol="day", monthCol="month"),
+        stages.LanguageStage(inputCol="content", outputCol="language",
+                             stopWordsPath=table_path(tables_dir, "stop_words")),
+        stages.LocationStage(inputCol="location", outputCol="parsed_location",
+                             statesPath=table_path(tables_dir, "us_states"),
+                             citiesPath=table_path(tables_dir, "us_cities")),
+        stages.SentimentStage(inputCol="id", outputCol="_sentiment", edgesPath=table_path(tables_dir, "parse_edges"),
+                              lexiconPath=table_path(tables_dir, "lexicon"), subjects=subjects),
+    ]
+    root = job_dir(spark, "stages")
+    loaded = []
+    for i, stage in enumerate(built):
+        path = f"{root}/{i}-{type(stage).__name__}"
+        stage.save(path)
+        loaded.append(type(stage).load(path))
+    df = archive_ingest(spark, tables_dir)
+    for stage in loaded:
+        df = stage.transform(df)
+    return df.select("id", "day", "month", "language", "parsed_location",
+                     *[sentiment.score_column(s) for s in subjects])

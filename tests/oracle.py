@@ -40,7 +40,7 @@ def _norm(v):
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).to_pydatetime()
     if hasattr(v, "isoformat") and hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
@@ -66,6 +66,9 @@ def compare(df, sql: str, tables_dir: str) -> tuple[bool, str]:
         return False, f"columns differ: {cols} vs {list(ref.columns)}"
     if got == want:
         return True, f"{len(got)} rows equal"
-    missing = [r for r in want if r not in got][:3]
-    extra = [r for r in got if r not in want][:3]
+    from collections import Counter
+
+    g, w = Counter(got), Counter(want)
+    missing = list((w - g).elements())[:3]
+    extra = list((g - w).elements())[:3]
     return False, f"spark {len(got)} rows, sql {len(want)}; missing {missing}; extra {extra}"
