@@ -18,14 +18,23 @@ SPARSE_FIELDS = [
     "in_reply_to_status_id", "in_reply_to_user_id", "geo", "place", "quoted_status_id",
     "possibly_sensitive", "retweeted_status", "extended_entities", "withheld_in_countries",
 ]
-SUMMARY_MEASURES = {
-    "retweet_count": F.col("retweet_count"),
-    "favorite_count": F.col("favorite_count"),
-    "text_length": F.try_element_at(F.col("display_text_range"), F.lit(-1)),
-    "followers_count": F.col("user.followers_count"),
-    "friends_count": F.col("user.friends_count"),
-    "statuses_count": F.col("user.statuses_count"),
-}
+
+
+def text_length_column():
+    """The last element of the displayed text range (not end minus start)."""
+    return F.try_element_at(F.col("display_text_range"), F.lit(-1))
+
+
+def summary_measures() -> dict:
+    """Engagement, length and author-size measures of the summaries."""
+    return {
+        "retweet_count": F.col("retweet_count"),
+        "favorite_count": F.col("favorite_count"),
+        "text_length": text_length_column(),
+        "followers_count": F.col("user.followers_count"),
+        "friends_count": F.col("user.friends_count"),
+        "statuses_count": F.col("user.statuses_count"),
+    }
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +51,7 @@ def parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _raw(spark, tables_dir).select("id", SUMMARY_MEASURES["text_length"].alias("text_length"))
+    return _raw(spark, tables_dir).select("id", text_length_column().alias("text_length"))
 
 
 def client_name(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +92,8 @@ def present_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.select("id", F.inline(entries)).where(F.col("value").isNotNull())
 
 
-POST_ORDER = ["id", "retweet_count", "favorite_count"]
+# Sort order of archive rows; the trailing keys only make ties deterministic.
+POST_ORDER = ["id", "retweet_count", "favorite_count", "created_at", "full_text"]
 POST_COLUMNS = ["id", "created_at", "full_text", "retweet_count", "favorite_count"]
 
 
@@ -143,7 +153,7 @@ def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     entries = F.array(*[F.struct(F.lit(k).alias("measure"), v.cast("double").alias("value"))
-                        for k, v in SUMMARY_MEASURES.items()])
+                        for k, v in summary_measures().items()])
     return raw.select(F.inline(entries))
 
 
