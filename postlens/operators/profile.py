@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rank accuracy of the sketch that brackets exact medians.
-BRACKET_ACCURACY = 1_000_000
+BRACKET_ACCURACY = 100_000
 
 
 def null_profile(df: DataFrame) -> DataFrame:
