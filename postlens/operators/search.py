@@ -9,9 +9,9 @@ are ORed.
 A single query is scored with per-row expressions over the corpus (the
 corpus statistics are a handful of scalars).  A batch of queries is a join
 of the query terms with the corpus postings, restricted to the query
-vocabulary before any shuffle, and the top ten per query are found in two
-salted stages, so a query matching most of the corpus never lands in one
-task.
+vocabulary before any shuffle, and the top ten per query are cut per task
+before the final shuffle, so a query matching most of the corpus never
+lands in one task.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ K1 = 1.2
 B = 0.75
 TOP = 10
 DIGITS = 6
-TOP_SALT = 64
 
 
 def idf(n_docs: int, df: int) -> float:
@@ -84,21 +83,27 @@ def batch_search(docs: DataFrame, requests: DataFrame, top: int = TOP) -> DataFr
     req_terms = requests.select(
         "request_id", F.explode(F.array_distinct(lower_word_tokens(F.col("keyword")))).alias("term"))
     vocab = req_terms.select("term").distinct()
-    vocab = F.broadcast(vocab) if fits(vocab, BROADCAST_LIMIT) else vocab
+    small_vocab = fits(vocab, BROADCAST_LIMIT)
+    vocab = F.broadcast(vocab) if small_vocab else vocab
     stats = docs.agg(F.count(F.lit(1)).alias("N"), F.avg(F.size("tokens")).alias("avg")).first()
     n_docs, avg_len = stats["N"], stats["avg"]
     postings = (docs.select("status_id", F.size("tokens").alias("len"), F.explode("tokens").alias("term"))
                 .join(vocab, "term", "left_semi")
                 .groupBy("status_id", "term", "len").agg(F.count(F.lit(1)).alias("tf")))
+    # Document frequencies have one row per query term and the request terms a
+    # few rows per request: broadcast both when their size is proven small, so
+    # the postings of a very common term are never shuffled by term.
     dfs = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    dfs = F.broadcast(dfs) if small_vocab else dfs
     idf_col = F.log(1.0 + (F.lit(n_docs) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weights = postings.join(dfs, "term").withColumn(
         "w", idf_col * _term_weight(F.col("tf"), F.col("len"), avg_len or 1.0))
-    per_doc = (req_terms.join(weights, "term")
+    terms = F.broadcast(req_terms) if fits(req_terms, BROADCAST_LIMIT) else req_terms
+    per_doc = (terms.join(weights, "term")
                .groupBy("request_id", "status_id").agg(F.round(F.sum("w"), DIGITS).alias("score")))
-    order = [F.desc("score"), F.asc("status_id")]
-    salted = per_doc.withColumn("_salt", F.pmod(F.xxhash64("status_id"), F.lit(TOP_SALT)))
-    stage1 = salted.withColumn("_r", F.row_number().over(Window.partitionBy("request_id", "_salt").orderBy(*order)))
-    stage1 = stage1.where(F.col("_r") <= top)
-    ranked = stage1.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)).cast("int"))
+    # A row-number filter over a window becomes a partial group limit before the
+    # shuffle: each task keeps its ten best rows per request, so a request that
+    # matches most of the corpus moves ten rows per task, not its matches.
+    w = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("status_id"))
+    ranked = per_doc.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= top).select("request_id", "rank", "status_id", "score")
