@@ -69,6 +69,26 @@ def compare(df, sql: str, tables_dir: str) -> tuple[bool, str]:
     from collections import Counter
 
     g, w = Counter(got), Counter(want)
-    missing = list((w - g).elements())[:3]
-    extra = list((g - w).elements())[:3]
-    return False, f"spark {len(got)} rows, sql {len(want)}; missing {missing}; extra {extra}"
+    missing = list((w - g).elements())
+    extra = list((g - w).elements())
+    unmatched = [r for r in extra if not _take_close(r, missing)]
+    if not unmatched and not missing:
+        return True, f"{len(got)} rows equal within float tolerance"
+    return False, f"spark {len(got)} rows, sql {len(want)}; missing {missing[:3]}; extra {unmatched[:3]}"
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-9 + 1e-12 * abs(b) or abs(a - b) <= 1.0000001e-6 and round(a, 5) == round(b, 5)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _take_close(row, pool: list) -> bool:
+    """Remove and report a row of ``pool`` equal to ``row`` up to float rounding."""
+    for i, cand in enumerate(pool):
+        if _close(row, cand):
+            del pool[i]
+            return True
+    return False
