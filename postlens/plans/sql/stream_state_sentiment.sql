@@ -1,7 +1,9 @@
 -- Per-state live sentiment over first deliveries, from stand-in subject words.
-WITH f AS (
-  SELECT status_id, arg_min(text, received_at) AS text, arg_min(user_location, received_at) AS loc0
-  FROM status_stream WHERE text IS NOT NULL GROUP BY status_id),
+WITH d AS (
+  SELECT status_id, text, user_location AS loc0,
+         row_number() OVER (PARTITION BY status_id ORDER BY received_at, text, user_location) AS r
+  FROM status_stream),
+f AS (SELECT status_id, text, loc0 FROM d WHERE r = 1 AND text IS NOT NULL),
 locs AS (SELECT DISTINCT loc0 AS loc FROM f WHERE loc0 IS NOT NULL),
 st AS (SELECT abrev, name, row_number() OVER (ORDER BY abrev) AS prio FROM us_states),
 alias AS (SELECT lower(abrev) AS tok, prio, name FROM st UNION ALL SELECT lower(name) AS tok, prio, name FROM st),

@@ -76,8 +76,7 @@ def stream_posts_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_state_sentiment(spark: SparkSession, tables_dir: str, subjects: list[str] = SUBJECTS) -> DataFrame:
     root = job_dir(spark, "state-sentiment")
-    live.run_state_sentiment(spark, tables_dir, STATUS_FILES, f"{root}/sink", f"{root}/checkpoint",
+    live.run_state_sentiment(spark, tables_dir, STATUS_FILES, f"{root}/out", f"{root}/checkpoint",
                              read_table(spark, tables_dir, "us_states"), read_table(spark, tables_dir, "us_cities"),
                              read_table(spark, tables_dir, "lexicon"), subjects)
-    cols = [f"{s}_sentiment" for s in subjects]
-    return live.latest_values(spark, f"{root}/sink", "parsed_location").select("parsed_location", "statuses", *cols)
+    return live.state_sentiment_result(spark, f"{root}/out", subjects)

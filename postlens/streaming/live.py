@@ -169,18 +169,65 @@ def run_posts_per_minute(spark: SparkSession, source_dir: str, pattern: str, sin
          .option("checkpointLocation", checkpoint))
 
 
-def run_state_sentiment(spark: SparkSession, source_dir: str, pattern: str, sink: str, checkpoint: str,
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """The earliest delivery of each status in a batch (received time, then content)."""
+    first = batch.groupBy("status_id").agg(
+        F.min_by(F.struct("received_at", "text", "user_location"), F.struct("received_at", "text", "user_location"))
+        .alias("_f"))
+    return first.select("status_id", "_f.*").withColumn("day", F.to_date("received_at"))
+
+
+def state_sentiment_batch(batch: DataFrame, batch_id: int, root: str, states: DataFrame, cities: DataFrame,
+                          lexicon: DataFrame, subjects: list[str], horizon_days: int = 2) -> None:
+    """Fold one micro-batch into per-state partial sums, each status counted once.
+
+    Statuses already seen in earlier batches are removed with an anti-join
+    against the seen-id table, read only for the days a redelivery can
+    reach (``horizon_days`` before the batch); the batch's new ids and its
+    partial sums are written into the batch's own partitions, so a replay
+    replaces them.
+    """
+    spark = batch.sparkSession
+    firsts = first_deliveries(batch).persist()
+    lo = firsts.agg(F.min("day")).first()[0]
+    seen_path = f"{root}/seen"
+    fresh = firsts
+    if lo is not None:
+        try:
+            seen = (spark.read.schema("status_id bigint, batch_id bigint, day date").parquet(seen_path)
+                    .where((F.col("batch_id") < batch_id) & (F.col("day") >= F.date_sub(F.lit(lo), horizon_days))))
+            fresh = firsts.join(seen.select("status_id"), "status_id", "left_anti")
+        except Exception:
+            fresh = firsts
+    fresh = fresh.persist()
+    _overwrite_batch(fresh.select("status_id", "day"), seen_path, batch_id, ["day"])
+    texts = fresh.where(F.col("text").isNotNull())
+    located = geo.resolve_location(texts, "user_location", "parsed_location", states, cities, drop_unresolved=True)
+    scored = sentiment.add_text_subject_sentiment(located, "text", lexicon, subjects)
+    cols = [sentiment.score_column(s) for s in subjects]
+    partial = scored.groupBy("parsed_location").agg(F.count(F.lit(1)).alias("statuses"),
+                                                    *[F.sum(c).alias(c) for c in cols])
+    _overwrite_batch(partial, f"{root}/partials", batch_id, [])
+    fresh.unpersist()
+    firsts.unpersist()
+
+
+def run_state_sentiment(spark: SparkSession, source_dir: str, pattern: str, root: str, checkpoint: str,
                         states: DataFrame, cities: DataFrame, lexicon: DataFrame,
-                        subjects: list[str], delay: str = LATE_DELAY, max_files: int | None = None) -> None:
-    """Per-state average subject sentiment over first deliveries, updated per batch."""
+                        subjects: list[str], max_files: int | None = None) -> None:
+    """Per-state subject sentiment over first deliveries, folded in batch by batch."""
     statuses = read_stream(spark, source_dir, pattern, schemas.STATUS, max_files)
-    first = (statuses.where(F.col("text").isNotNull())
-             .withWatermark("received_at", delay)
-             .dropDuplicatesWithinWatermark(["status_id"]))
-    located = geo.resolve_location(first, "user_location", "parsed_location", states, cities, drop_unresolved=True)
-    scored = sentiment.add_text_subject_sentiment(located, "text", lexicon, subjects)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        state_sentiment_batch(batch, batch_id, root, states, cities, lexicon, subjects)
+
+    _run(statuses.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+
+
+def state_sentiment_result(spark: SparkSession, root: str, subjects: list[str]) -> DataFrame:
+    """Per-state averages from the partial sums of every batch."""
     cols = [sentiment.score_column(s) for s in subjects]
-    agg = scored.groupBy("parsed_location").agg(F.count(F.lit(1)).alias("statuses"),
-                                                *[F.avg(c).alias(c) for c in cols])
-    _run(agg.writeStream.outputMode("update").foreachBatch(_upsert_sink(sink))
-         .option("checkpointLocation", checkpoint))
+    parts = spark.read.parquet(f"{root}/partials")
+    agg = parts.groupBy("parsed_location").agg(F.sum("statuses").alias("statuses"),
+                                               *[F.sum(c).alias(c) for c in cols])
+    return agg.select("parsed_location", "statuses", *[(F.col(c) / F.col("statuses")).alias(c) for c in cols])

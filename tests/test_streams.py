@@ -98,3 +98,24 @@ def test_scan_topic_days_prunes_partitions(spark, tiny_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "vantor" in plan
     assert archive.scan_topic_days(spark, root, "vantor", []).count() == 0
+
+
+def test_state_sentiment_across_batches(spark, tiny_dir):
+    from postlens.plans import streams
+
+    statuses = read_table(spark, tiny_dir, "status_stream")
+    root = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    landing = f"{root}/landing"
+    first, second, _ = _split_landing(spark, statuses, "received_at", landing)
+    # Deliver one later half twice, as a redelivering listener would.
+    first.coalesce(1).write.mode("append").parquet(landing)
+    lookups = [read_table(spark, tiny_dir, t) for t in ("us_states", "us_cities", "lexicon")]
+    live.run_state_sentiment(spark, landing, "*.parquet", f"{root}/out", f"{root}/ck", *lookups, ["vantor", "pellam"])
+    second.coalesce(1).write.mode("append").parquet(landing)
+    first.coalesce(1).write.mode("append").parquet(landing)
+    live.run_state_sentiment(spark, landing, "*.parquet", f"{root}/out", f"{root}/ck", *lookups, ["vantor", "pellam"])
+    got = {r["parsed_location"]: (r["statuses"], round(r["vantor_sentiment"], 9))
+           for r in live.state_sentiment_result(spark, f"{root}/out", ["vantor", "pellam"]).collect()}
+    want = {r["parsed_location"]: (r["statuses"], round(r["vantor_sentiment"], 9))
+            for r in streams.stream_state_sentiment(spark, tiny_dir).collect()}
+    assert got == want
