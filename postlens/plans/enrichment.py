@@ -22,7 +22,7 @@ from postlens.functions.dates import date_parts
 from postlens.operators import geo, language, sentiment, stages
 from postlens.session import job_dir
 from postlens.sources import archive
-from postlens.sources.tables import read_table, store, store_intermediate, table_path
+from postlens.sources.tables import posts_by_id, read_table, store, store_intermediate, table_path
 
 SUBJECTS = ["vantor", "pellam"]
 LIVE_TOPIC = "pellam"
@@ -136,13 +136,8 @@ def date_parts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct post id with its text.
-
-    Repeated ids carry the same text; taking the minimum keeps the choice
-    independent of partitioning.
-    """
-    raw = read_table(spark, tables_dir, "raw_posts")
-    return raw.groupBy("id").agg(F.min("full_text").alias("full_text"))
+    """One row per distinct archive post id with its text."""
+    return posts_by_id(read_table(spark, tables_dir, "raw_posts"))
 
 
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

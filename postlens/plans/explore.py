@@ -9,7 +9,7 @@ from postlens.functions import text as tx
 from postlens.functions.dates import parse_archive_time
 from postlens.operators import profile
 from postlens.operators.language import StopLists
-from postlens.sources.tables import read_table
+from postlens.sources.tables import posts_by_id, read_table
 
 SUBJECTS = ["vantor", "pellam"]
 # Tokens dropped from content words besides the English stop list.
@@ -42,8 +42,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct post id (repeats of an id share their text)."""
-    return _raw(spark, tables_dir).groupBy("id").agg(F.min("full_text").alias("full_text"))
+    return posts_by_id(_raw(spark, tables_dir))
 
 
 def parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,40 @@ def local_session(app_name: str = "postlens", cores: str = "*", shuffle_partitio
     )
 
 
+# Settings for a cluster job over a large archive: adaptive execution sizes
+# shuffles from measured map output and splits skewed join partitions, scan
+# splits stay near one HDFS/object-store block, and shuffle partitions start
+# high enough that a partition fits an executor core's memory at 100 TB.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                           minimum: int = 200, maximum: int = 200_000) -> int:
+    """Initial shuffle partitions for a job reading ``input_bytes``.
+
+    Adaptive execution coalesces small partitions afterwards, so the start
+    value errs high: one partition per ``partition_bytes`` of input.
+    """
+    return max(minimum, min(maximum, -(-input_bytes // partition_bytes)))
+
+
+def apply_cluster_settings(spark: SparkSession, input_bytes: int | None = None) -> None:
+    """Apply ``CLUSTER_SETTINGS`` (and a shuffle width for ``input_bytes``) to a session."""
+    for key, value in CLUSTER_SETTINGS.items():
+        spark.conf.set(key, value)
+    if input_bytes:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes)))
+
+
 def use_utc(spark: SparkSession) -> None:
     """Post times are UTC instants; render and bucket them in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

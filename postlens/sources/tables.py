@@ -8,6 +8,7 @@ Catalyst prunes columns and pushes filters down to the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.session import job_dir
@@ -31,6 +32,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def posts_by_id(raw: DataFrame, text_col: str = "full_text") -> DataFrame:
+    """One row per distinct post id with its text.
+
+    Repeated ids carry the same text; taking the minimum keeps the choice
+    independent of partitioning, and the partial aggregate sends at most one
+    text per id and task through the shuffle.
+    """
+    return raw.groupBy("id").agg(F.min(text_col).alias(text_col))
+
+
 def store(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a table as Parquet (all partitions, no coalescing) and read it back."""
     df.write.mode(mode).parquet(path)
