@@ -93,15 +93,19 @@ class Gazetteer:
 
     def resolve(self, location: Column, fallback: str | None = FALLBACK_STATE, accept_lone_city: bool = False) -> Column:
         """State name for a location under the decision rules, or NULL."""
-        state = self.state_of(location)
-        matches = self.city_matches(location)
-        n = F.size(matches)
-        with_state = F.when((n == 0) | F.array_contains(matches, state), state)
-        lone = F.get(matches, 0) if accept_lone_city else F.lit(None).cast("string")
-        without_state = F.when(n >= 2, F.lit(fallback)).when(n == 1, lone)
-        return F.when(location.isNull(), F.lit(None).cast("string")).when(
-            state.isNotNull(), with_state
-        ).otherwise(without_state)
+        return decide(location, self.state_of(location), self.city_matches(location), fallback, accept_lone_city)
+
+
+def decide(location: Column, state: Column, matches: Column, fallback: str | None = FALLBACK_STATE,
+           accept_lone_city: bool = False) -> Column:
+    """The decision rules over a location's state and its city-match states."""
+    n = F.size(matches)
+    with_state = F.when((n == 0) | F.array_contains(matches, state), state)
+    lone = F.get(matches, 0) if accept_lone_city else F.lit(None).cast("string")
+    without_state = F.when(n >= 2, F.lit(fallback)).when(n == 1, lone)
+    return F.when(location.isNull(), F.lit(None).cast("string")).when(
+        state.isNotNull(), with_state
+    ).otherwise(without_state)
 
 
 def _state_priorities(states: DataFrame) -> DataFrame:
@@ -141,7 +145,13 @@ def resolve_location(df: DataFrame, input_col: str, output_col: str, states: Dat
     """
     try:
         gaz = Gazetteer.from_tables(states, cities)
-        out = df.withColumn(output_col, gaz.resolve(F.col(input_col), fallback))
+        loc = F.col(input_col)
+        # The state and the city matches are separate projections, so each is
+        # computed once per row however often the decision rules refer to it.
+        staged = (df.withColumn("_state", gaz.state_of(loc))
+                  .withColumn("_matches", gaz.city_matches(loc)))
+        out = staged.withColumn(output_col, decide(loc, F.col("_state"), F.col("_matches"), fallback)).drop(
+            "_state", "_matches")
     except LookupTooLarge:
         out = _resolve_by_join(df, input_col, output_col, states, cities, fallback)
     return out.where(F.col(output_col).isNotNull()) if drop_unresolved else out

@@ -50,17 +50,27 @@ NEGATORS = [
 ]
 
 
-def _in(words: list[str], x: Column) -> Column:
-    return F.coalesce(F.array_contains(F.array(*[F.lit(w) for w in words]), x), F.lit(False))
+# Category codes of the rule words.
+INTENSIFIER, DAMPENER, NEGATOR = 1, 2, 3
+
+
+def _categories() -> Column:
+    """Literal map of rule word -> category code."""
+    pairs = {w: INTENSIFIER for w in INTENSIFIERS}
+    pairs.update({w: DAMPENER for w in DAMPENERS})
+    pairs.update({w: NEGATOR for w in NEGATORS})
+    return F.create_map(*[x for k, v in sorted(pairs.items()) for x in (F.lit(k), F.lit(v))])
 
 
 def add_polarity(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
     """Add ``neg, neu, pos, compound`` columns scored from ``text_col``.
 
-    Intermediate arrays are separate projections, so each is computed once
-    per row and reused by the later expressions.
+    Per-token arrays (lower-cased tokens, valences, rule categories, capitals)
+    are separate projections computed once per row; the rules then only index
+    into them, which keeps the expression small and each lookup single.
     """
     lex = Lexicon(lexicon)
+    cats = _categories()
     text = F.col(text_col)
 
     def is_cap(t: Column) -> Column:
@@ -69,33 +79,33 @@ def add_polarity(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
     staged = (
         df.withColumn("_toks", F.regexp_extract_all(text, F.lit(TOKEN), 0))
         .withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
-        .withColumn("_mixed", F.exists("_toks", is_cap) & F.exists("_toks", lambda t: ~is_cap(t)))
+        .withColumn("_caps", F.transform("_toks", is_cap))
+        .withColumn("_val", F.transform("_low", lambda t: F.try_element_at(lex.map, t)))
+        .withColumn("_cat", F.transform("_low", lambda t: F.coalesce(F.try_element_at(cats, t), F.lit(0))))
+        .withColumn("_mixed", F.exists("_caps", lambda c: c) & F.exists("_caps", lambda c: ~c))
         .withColumn("_but", F.array_position("_low", "but"))
     )
-    toks, low, mixed, but = F.col("_toks"), F.col("_low"), F.col("_mixed"), F.col("_but")
+    cat, caps, mixed, but = F.col("_cat"), F.col("_caps"), F.col("_mixed"), F.col("_but")
 
-    def adjusted(w: Column, i: Column) -> Column:
-        v = F.try_element_at(lex.map, w)
+    def adjusted(v: Column, i: Column) -> Column:
         sign = F.signum(v)
-        v = v + F.when(mixed & is_cap(F.get(toks, i)), sign * CAPS_INCREMENT).otherwise(0.0)
-        for dist, damp in enumerate(BOOST_DAMPING, start=1):
-            prev = F.get(low, i - dist)
-            v = v + F.when(_in(INTENSIFIERS, prev), sign * BOOST * damp).when(
-                _in(DAMPENERS, prev), -sign * BOOST * damp).otherwise(0.0)
+        out = v + F.when(mixed & F.get(caps, i), sign * CAPS_INCREMENT).otherwise(0.0)
         negated = F.lit(False)
-        for dist in range(1, 4):
-            negated = negated | _in(NEGATORS, F.get(low, i - dist))
-        v = v * F.when(negated, NEGATION_SCALAR).otherwise(1.0)
+        for dist, damp in enumerate(BOOST_DAMPING, start=1):
+            prev = F.get(cat, i - dist)
+            out = out + F.when(prev == INTENSIFIER, sign * BOOST * damp).when(
+                prev == DAMPENER, -sign * BOOST * damp).otherwise(0.0)
+            negated = negated | F.coalesce(prev == NEGATOR, F.lit(False))
+        out = out * F.when(negated, NEGATION_SCALAR).otherwise(1.0)
         weight = F.when(but > 0, F.when(i + 1 < but, BUT_BEFORE).when(i + 1 > but, BUT_AFTER).otherwise(1.0))
-        return v * F.coalesce(weight, F.lit(1.0))
+        return F.when(v.isNotNull(), out * F.coalesce(weight, F.lit(1.0)))
 
     def total_of(fn) -> Column:
         return F.aggregate("_vals", F.lit(0.0), lambda acc, v: acc + fn(v))
 
     bangs = F.least(F.lit(MAX_EXCLAMATIONS), F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))))
     sums = (
-        staged.withColumn("_vals", F.transform(F.when(F.size(F.filter(low, lambda t: F.try_element_at(lex.map, t).isNotNull())) > 0, low)
-                                               .otherwise(F.array().cast("array<string>")), adjusted))
+        staged.withColumn("_vals", F.transform("_val", adjusted))
         .withColumn("_s0", total_of(lambda v: F.coalesce(v, F.lit(0.0))))
         .withColumn("_s", F.col("_s0") + F.signum("_s0") * bangs * EXCLAMATION)
         .withColumn("_pos", total_of(lambda v: F.when(v > 0, v + 1.0).otherwise(0.0)))

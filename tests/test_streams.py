@@ -119,3 +119,19 @@ def test_state_sentiment_across_batches(spark, tiny_dir):
     want = {r["parsed_location"]: (r["statuses"], round(r["vantor_sentiment"], 9))
             for r in streams.stream_state_sentiment(spark, tiny_dir).collect()}
     assert got == want
+
+
+def test_status_archive_json_round_trip(spark, tiny_dir):
+    """The JSON Lines archive reads with the declared schema; a malformed line fails the run."""
+    import pytest
+
+    raw = read_table(spark, tiny_dir, "raw_posts")
+    root = tempfile.mkdtemp(prefix="jsonl-", dir="/tmp")
+    raw.write.json(f"{root}/good")
+    back = archive.read_status_archive(spark, f"{root}/good")
+    assert back.schema == raw.schema
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, raw.collect()))
+    # A made-up truncated line stands in for a corrupted archive file.
+    spark.createDataFrame([('{"id": 1, "full_text": "cut',)], "value string").write.text(f"{root}/bad")
+    with pytest.raises(Exception):
+        archive.read_status_archive(spark, f"{root}/bad").collect()
