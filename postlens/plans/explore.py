@@ -14,6 +14,11 @@ from postlens.sources.tables import posts_by_id, read_table
 SUBJECTS = ["vantor", "pellam"]
 # Tokens dropped from content words besides the English stop list.
 EXTRA_STOP_WORDS = ["i", "rt", "https", "co", "we", "the", "he"]
+# The thirteen archive columns the exploration works with, in archive order.
+KEPT_COLUMNS = [
+    "created_at", "id_str", "full_text", "display_text_range", "entities", "source", "user",
+    "is_quote_status", "retweet_count", "favorite_count", "possibly_sensitive", "lang", "retweeted_status",
+]
 SPARSE_FIELDS = [
     "in_reply_to_status_id", "in_reply_to_user_id", "geo", "place", "quoted_status_id",
     "possibly_sensitive", "retweeted_status", "extended_entities", "withheld_in_countries",
@@ -45,6 +50,11 @@ def _by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts_by_id(_raw(spark, tables_dir))
 
 
+def keep_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive narrowed to the columns the exploration uses (a pruned scan)."""
+    return _raw(spark, tables_dir).select(*KEPT_COLUMNS)
+
+
 def parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _raw(spark, tables_dir).select("id", "created_at", parse_archive_time("created_at").alias("datetime"))
 

@@ -24,6 +24,7 @@ QUERIES = {
     "language_scores": enrichment.language_scores,
     "detect_language": enrichment.detect_language,
     "detect_language_wide": enrichment.detect_language_wide,
+    "keep_columns": explore.keep_columns,
     "parse_timestamp": explore.parse_timestamp,
     "text_length": explore.text_length,
     "client_name": explore.client_name,
