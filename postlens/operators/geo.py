@@ -14,8 +14,9 @@ Decision rules (kept as the original application applies them):
   and two or more cities -> the fallback state (``Washington``); else NULL.
 
 The gazetteers are small and fixed, so the default plan inlines them as
-literal maps and resolves every row with native expressions: no join, no
-shuffle, and a hot location costs no more than any other.  Gazetteers
+literal sets and maps (a hashed ``IN`` test guards each map lookup) and
+resolves every row with native expressions: no join, no shuffle, and a hot
+location costs no more than any other.  Gazetteers
 larger than the literal bound are resolved with a join over the distinct
 locations instead.
 """
@@ -80,15 +81,21 @@ class Gazetteer:
     def state_of(self, location: Column) -> Column:
         """First state, in priority order, named by a token of ``location``."""
         aliases = self._alias_map()
-        prio = F.array_min(F.transform(split_spaces(F.lower(location)), lambda t: F.try_element_at(aliases, t)))
+        keys = list(self.alias_priority)
+        prio = F.array_min(F.transform(split_spaces(F.lower(location)),
+                                       lambda t: F.when(t.isin(keys), F.try_element_at(aliases, t))))
         return F.try_element_at(self._names(), prio)
 
     def city_matches(self, location: Column) -> Column:
         """States of every (token occurrence, gazetteer city) match, in token order."""
         cities = self._city_map()
+        keys = list(self.city_states)
         empty = F.array().cast("array<string>")
+        if not keys:
+            return F.when(location.isNotNull(), empty)
         return F.flatten(
-            F.transform(split_spaces(F.lower(location)), lambda t: F.coalesce(F.try_element_at(cities, t), empty))
+            F.transform(split_spaces(F.lower(location)),
+                        lambda t: F.when(t.isin(keys), F.try_element_at(cities, t)).otherwise(empty))
         )
 
     def resolve(self, location: Column, fallback: str | None = FALLBACK_STATE, accept_lone_city: bool = False) -> Column:

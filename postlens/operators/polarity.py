@@ -54,12 +54,10 @@ NEGATORS = [
 INTENSIFIER, DAMPENER, NEGATOR = 1, 2, 3
 
 
-def _categories() -> Column:
-    """Literal map of rule word -> category code."""
-    pairs = {w: INTENSIFIER for w in INTENSIFIERS}
-    pairs.update({w: DAMPENER for w in DAMPENERS})
-    pairs.update({w: NEGATOR for w in NEGATORS})
-    return F.create_map(*[x for k, v in sorted(pairs.items()) for x in (F.lit(k), F.lit(v))])
+def _category(t: Column) -> Column:
+    """Rule category code of a lower-case token (0 for none), from hashed sets."""
+    return (F.when(t.isin(INTENSIFIERS), F.lit(INTENSIFIER)).when(t.isin(DAMPENERS), F.lit(DAMPENER))
+            .when(t.isin(NEGATORS), F.lit(NEGATOR)).otherwise(F.lit(0)))
 
 
 def add_polarity(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
@@ -70,7 +68,6 @@ def add_polarity(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
     into them, which keeps the expression small and each lookup single.
     """
     lex = Lexicon(lexicon)
-    cats = _categories()
     text = F.col(text_col)
 
     def is_cap(t: Column) -> Column:
@@ -80,8 +77,8 @@ def add_polarity(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
         df.withColumn("_toks", F.regexp_extract_all(text, F.lit(TOKEN), 0))
         .withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
         .withColumn("_caps", F.transform("_toks", is_cap))
-        .withColumn("_val", F.transform("_low", lambda t: F.try_element_at(lex.map, t)))
-        .withColumn("_cat", F.transform("_low", lambda t: F.coalesce(F.try_element_at(cats, t), F.lit(0))))
+        .withColumn("_val", F.transform("_low", lex.lookup))
+        .withColumn("_cat", F.transform("_low", _category))
         .withColumn("_mixed", F.exists("_caps", lambda c: c) & F.exists("_caps", lambda c: ~c))
         .withColumn("_but", F.array_position("_low", "but"))
     )

@@ -11,9 +11,9 @@ Live posts have no parse, so their stand-in words come from the text: each
 token equal to a subject takes the next token that is not a copula,
 article, negator or intensifier.
 
-The lexicon is a small fixed table, inlined as a literal map after a size
-check; edge tables are aggregated per post before any join, so a post's
-scores travel as one row.
+The lexicon is a small fixed table, inlined after a size check as a hashed
+``IN`` set guarding a literal map; edge tables are aggregated per post
+before any join, so a post's scores travel as one row.
 """
 
 from __future__ import annotations
@@ -51,8 +51,20 @@ class Lexicon:
         self.map = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
 
     def valence(self, word: Column) -> Column:
-        """Valence of a word, 0.0 when it is not in the lexicon."""
-        return F.coalesce(F.try_element_at(self.map, word), F.lit(0.0))
+        """Valence of a word, 0.0 when it is not in the lexicon.
+
+        Membership is a hashed ``IN`` set; the map (scanned linearly by Spark)
+        is only consulted for words that are in the lexicon.
+        """
+        if not self.valences:
+            return F.lit(0.0)
+        return F.when(word.isin(list(self.valences)), F.try_element_at(self.map, word)).otherwise(F.lit(0.0))
+
+    def lookup(self, word: Column) -> Column:
+        """Valence of a word, NULL when it is not in the lexicon."""
+        if not self.valences:
+            return F.lit(None).cast("double")
+        return F.when(word.isin(list(self.valences)), F.try_element_at(self.map, word))
 
     def sum_valence(self, words: Column) -> Column:
         """Sum of the valences of an array of words."""
@@ -121,12 +133,11 @@ def standin_words(text: Column, subject: str) -> Column:
     ``STANDIN_SKIP``; an occurrence with no such token gives no word.
     """
     toks = F.regexp_extract_all(F.lower(text), F.lit(STANDIN_TOKEN), 0)
-    skip = F.array(*[F.lit(w) for w in STANDIN_SKIP])
     nxt = F.transform(
         toks,
         lambda t, i: F.when(
             t == F.lit(subject),
-            F.get(F.filter(F.slice(toks, i + 2, F.size(toks) + 1), lambda u: ~F.array_contains(skip, u)), 0),
+            F.get(F.filter(F.slice(toks, i + 2, F.size(toks) + 1), lambda u: ~u.isin(STANDIN_SKIP)), 0),
         ),
     )
     return F.filter(nxt, lambda w: w.isNotNull())

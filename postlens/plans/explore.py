@@ -239,9 +239,9 @@ def mention_flags(spark: SparkSession, tables_dir: str, subjects: list[str] = SU
 
 
 def content_words_expr(stop_words: DataFrame):
-    lists = StopLists(stop_words)
-    dropped = F.array_union(lists.words("english"), F.array(*[F.lit(w) for w in EXTRA_STOP_WORDS]))
-    return lambda text: F.filter(tx.word_tokens(text), lambda t: ~F.array_contains(dropped, F.lower(t)))
+    """Word tokens whose lower-case form is neither an English stop word nor an extra."""
+    dropped = sorted(set(StopLists(stop_words).lists.get("english", [])) | set(EXTRA_STOP_WORDS))
+    return lambda text: F.filter(tx.word_tokens(text), lambda t: ~F.lower(t).isin(dropped))
 
 
 def content_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ def test_content_words_and_stems(spark):
 
 
 def StopListsArray(stop):
-    return language.StopLists(stop).words("english")
+    return language.StopLists(stop).lists["english"]
 
 
 @pytest.mark.parametrize("word,stem", [
