@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.operators.ordering import number_within
+
 # Rank accuracy of the sketch that brackets exact medians.
 BRACKET_ACCURACY = 100_000
 
@@ -39,12 +41,13 @@ def long_values(df: DataFrame, fields: dict[str, Column], value_type: str = "str
 def value_counts(long: DataFrame) -> DataFrame:
     """Frequency of each non-NULL value per field, ranked by count then value.
 
-    The rank window is partitioned by field over already-aggregated rows, so
-    a task holds one field's distinct values, never its rows.
+    Counts are partially aggregated; ranks come from a range-partitioned
+    numbering, so even a field with very many distinct values is ranked by
+    many tasks.
     """
     counts = long.where(F.col("value").isNotNull()).groupBy("field", "value").count()
-    w = Window.partitionBy("field").orderBy(F.desc("count"), F.asc("value"))
-    return counts.withColumn("rank", F.row_number().over(w))
+    ranked = number_within(counts, "field", [F.desc("count"), F.asc("value")], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_k(counts: DataFrame, key: str, k: int) -> DataFrame:

@@ -1,13 +1,13 @@
 """Keyword tracking, topic routing, per-topic numbering and record shapes.
 
-All functions work on batch and streaming DataFrames alike, except
-``number_within`` which needs a batch (or a micro-batch inside
-``foreachBatch``).
+All functions work on batch and streaming DataFrames alike; numbering
+(``postlens.operators.ordering``) needs a batch or a micro-batch inside
+``foreachBatch``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import iso_millis_utc, truncate_millis
@@ -37,28 +37,6 @@ def route(statuses: DataFrame, keywords: list[str], case_sensitive: bool = True,
     return statuses.select(F.explode(topics).alias("topic"), *[c for c in statuses.columns])
 
 
-def number_within(df: DataFrame, group: str, order: list[str], out: str = "seq", start: Column | None = None) -> DataFrame:
-    """Number rows 1, 2, 3... within each ``group`` value in ``order``.
-
-    Rows are range-partitioned on (group, order), numbered inside each
-    partition, and shifted by the row counts of the same group in earlier
-    partitions (a table of one row per partition and group).  A hot group
-    is spread over many partitions instead of landing in one task.
-    ``start`` (a column of the joined offsets) shifts every group.
-    """
-    keys = [group, *order]
-    parted = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
-    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order)))
-    sizes = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    numbered = local.join(F.broadcast(offsets), ["_part", group])
-    seq = F.col("_offset") + F.col("_local")
-    if start is not None:
-        seq = seq + start
-    return numbered.withColumn(out, seq.cast("bigint")).drop("_part", "_local", "_offset")
-
-
 def wire_records(sequenced: DataFrame) -> DataFrame:
     """The fixed wire record: names, location ('none' when missing), text, time in ms."""
     return sequenced.select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
 from postlens.functions.dates import parse_archive_time
-from postlens.operators import profile
+from postlens.operators import ordering, profile
 from postlens.operators.language import StopLists
 from postlens.sources.tables import posts_by_id, read_table
 
@@ -269,15 +269,5 @@ def systematic_sample(spark: SparkSession, tables_dir: str, n: int = 100) -> Dat
     single task numbers the whole table.
     """
     rows = _raw(spark, tables_dir).select(*POST_COLUMNS)
-    return number_rows(rows, POST_ORDER).where(F.col("position") % n == 0).select("position", *POST_COLUMNS)
-
-
-def number_rows(df: DataFrame, order: list[str]) -> DataFrame:
-    """Add ``position`` 1..N in the given order without a single-partition window."""
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    return out.withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_part", "_local", "_offset")
+    numbered = ordering.number_within(rows, None, POST_ORDER, "position")
+    return numbered.where(F.col("position") % n == 0).select("position", *POST_COLUMNS)

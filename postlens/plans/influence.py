@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.operators import ordering
 from postlens.session import job_dir
 from postlens.sources.tables import read_table
 
@@ -210,25 +211,25 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roc_of(pred: DataFrame) -> DataFrame:
     """ROC points by descending distinct probability, starting at (0, 0).
 
-    Rows are first reduced to one per distinct probability, so the running
-    sums sort only the distinct scores.
+    Rows are first reduced to one per distinct probability; running sums
+    and positions over that table use range-partitioned prefix sums, so no
+    step sorts the scores in a single task.
     """
     per = pred.groupBy(F.col("probability").alias("threshold")).agg(
         F.count_if(F.col("label") == 1).alias("_p"), F.count_if(F.col("label") == 0).alias("_n"))
     totals = pred.agg(F.count_if(F.col("label") == 1).alias("P"), F.count_if(F.col("label") == 0).alias("N")).first()
-    w = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per.select("threshold", F.sum("_p").over(w).alias("_tp"), F.sum("_n").over(w).alias("_fp"))
+    order = [F.desc("threshold")]
+    cum = ordering.running_sums(per.where(F.col("threshold").isNotNull()), order, ["_p", "_n"])
+    numbered = ordering.number_within(cum, None, order, "ord")
     big_p, big_n = totals["P"], totals["N"]
 
     def rate(c: str, d):
         return (F.col(c) / F.lit(float(d))) if d else F.lit(None).cast("double")
 
-    points = cum.select("threshold", rate("_fp", big_n).alias("fpr"), rate("_tp", big_p).alias("tpr"))
-    spark = pred.sparkSession
-    origin = spark.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
-    allp = origin.unionByName(points)
-    ordered = allp.withColumn("ord", (F.row_number().over(Window.orderBy(F.desc_nulls_first("threshold"))) - 1).cast("int"))
-    return ordered.select("ord", "threshold", "fpr", "tpr")
+    points = numbered.select(F.col("ord").cast("int"), "threshold", rate("cum__n", big_n).alias("fpr"),
+                             rate("cum__p", big_p).alias("tpr"))
+    origin = pred.sparkSession.createDataFrame([(0, None, 0.0, 0.0)], "ord int, threshold double, fpr double, tpr double")
+    return origin.unionByName(points)
 
 
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import document_epoch_millis
-from postlens.operators import routing
+from postlens.operators import ordering, routing
 from postlens.plans.enrichment import parse_documents
 from postlens.session import job_dir
 from postlens.sources import archive
@@ -111,7 +111,7 @@ def stream_route(spark: SparkSession, tables_dir: str, keywords: list[str] = rou
 def sequenced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed statuses numbered per topic in arrival order."""
     routed = stream_route(spark, tables_dir)
-    return routing.number_within(routed, "topic", ["received_at", "status_id"])
+    return ordering.number_within(routed, "topic", ["received_at", "status_id"])
 
 
 def to_wire_record(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens import schemas
-from postlens.operators import geo, routing, sentiment
+from postlens.operators import geo, ordering, routing, sentiment
 from postlens.sources import archive
 
 # How long after its first delivery a redelivered status is still recognised,
@@ -80,7 +80,7 @@ def ingest_batch(routed: DataFrame, batch_id: int, out_root: str, checkpoint: st
     spark = routed.sparkSession
     counters = f"{checkpoint}/counters"
     prev = F.broadcast(_counters_before(spark, counters, batch_id))
-    numbered = routing.number_within(routed, "topic", ["received_at", "status_id"], out="_local_seq")
+    numbered = ordering.number_within(routed, "topic", ["received_at", "status_id"], out="_local_seq")
     numbered = (numbered.join(prev, "topic", "left")
                 .withColumn("seq", F.col("_local_seq") + F.coalesce("last_seq", F.lit(0)))
                 .drop("_local_seq", "last_seq")).persist()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions import dates, text
-from postlens.operators import geo, language, polarity, profile, routing, sentiment, stemming
+from postlens.operators import geo, language, ordering, polarity, profile, routing, sentiment, stemming
 from postlens.sources import archive
 
 STATES = [("AL", "Alabama"), ("CA", "California"), ("DC", "District of Columbia"), ("FL", "Florida"),
@@ -194,7 +194,7 @@ def test_routing(spark):
 def test_numbering_is_gap_free(spark):
     rows = [("a" if i % 3 else "b", i // 2, i) for i in range(500)]
     df = spark.createDataFrame(rows, "topic string, t long, status_id long").repartition(7)
-    out = routing.number_within(df, "topic", ["t", "status_id"]).collect()
+    out = ordering.number_within(df, "topic", ["t", "status_id"]).collect()
     for topic in ("a", "b"):
         got = sorted((r["t"], r["status_id"], r["seq"]) for r in out if r["topic"] == topic)
         assert [s for _, _, s in got] == list(range(1, len(got) + 1))
@@ -225,3 +225,13 @@ def test_decode_documents(spark):
     assert rows[1]["content"] == "it's"
     assert [r["corrupt_record"] is not None for r in rows] == [False, False, True, True, True]
     assert rows[2]["username"] is None
+
+
+def test_running_sums_match_a_serial_scan(spark):
+    rows = [(i, i % 7, 1 if i % 3 else 0) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, a long, b long").repartition(5)
+    out = sorted(ordering.running_sums(df, ["k"], ["a", "b"]).collect())
+    ca = cb = 0
+    for r in out:
+        ca, cb = ca + r["a"], cb + r["b"]
+        assert (r["cum_a"], r["cum_b"]) == (ca, cb)
