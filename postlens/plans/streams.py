@@ -41,8 +41,12 @@ def stream_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seq.select("topic", "seq", "status_id", "received_at")
 
 
-def stream_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rec = _published(spark, _ingest(spark, tables_dir))
+def stream_publish(spark: SparkSession, tables_dir: str, record_format: str = "avro") -> DataFrame:
+    """Publish wire records per topic as encoded messages in ``record_format`` files; decode them."""
+    root = job_dir(spark, "publish")
+    live.run_live_ingest(spark, tables_dir, STATUS_FILES, f"{root}/out", f"{root}/checkpoint",
+                         record_format=record_format)
+    rec = live.decode_records(live.read_sink(spark, f"{root}/out/records", record_format))
     return rec.select("topic", "seq", "name", "screename", "location", "tweet_content", "tweet_time")
 
 

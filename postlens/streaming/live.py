@@ -31,6 +31,12 @@ from postlens.sources import archive
 # How long after its first delivery a redelivered status is still recognised,
 # and how late an event may arrive and still be counted in its minute.
 LATE_DELAY = "2 days"
+# File formats of the topic streams: a short name and the data source that writes it.
+RECORD_FORMATS = {
+    "parquet": "parquet",
+    "json": "json",
+    "avro": "org.apache.spark.sql.avro.AvroFileFormat",
+}
 RECORD_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()), T.StructField("screename", T.StringType()),
     T.StructField("location", T.StringType()), T.StructField("id", T.LongType()),
@@ -53,14 +59,14 @@ def _run(writer) -> None:
     query.awaitTermination()
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str]) -> None:
+def _overwrite_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str], fmt: str = "parquet") -> None:
     """Write one micro-batch into its own partition, replacing an earlier attempt."""
     spark = df.sparkSession
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").partitionBy("batch_id", *partitions).parquet(path))
+         .write.mode("overwrite").partitionBy("batch_id", *partitions).format(fmt).save(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
@@ -75,8 +81,13 @@ def _counters_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     return saved.where(F.col("batch_id") < batch_id).groupBy("topic").agg(F.max("last_seq").alias("last_seq"))
 
 
-def ingest_batch(routed: DataFrame, batch_id: int, out_root: str, checkpoint: str) -> None:
-    """Number one micro-batch per topic and deliver records and documents."""
+def ingest_batch(routed: DataFrame, batch_id: int, out_root: str, checkpoint: str,
+                 record_format: str = "parquet") -> None:
+    """Number one micro-batch per topic and deliver records and documents.
+
+    Records go to one folder per topic as encoded messages in
+    ``record_format`` files; documents go to the search landing.
+    """
     spark = routed.sparkSession
     counters = f"{checkpoint}/counters"
     prev = F.broadcast(_counters_before(spark, counters, batch_id))
@@ -86,7 +97,7 @@ def ingest_batch(routed: DataFrame, batch_id: int, out_root: str, checkpoint: st
                 .drop("_local_seq", "last_seq")).persist()
     wire = routing.wire_records(numbered)
     published = wire.select("topic", "seq", routing.message_value(wire).alias("value"))
-    _overwrite_batch(published, f"{out_root}/records", batch_id, ["topic"])
+    _overwrite_batch(published, f"{out_root}/records", batch_id, ["topic"], RECORD_FORMATS[record_format])
     docs = routing.documents(wire, keep_seq=True)
     _overwrite_batch(docs, f"{out_root}/documents", batch_id, ["topic"])
     seqs = numbered.select("topic", "seq", "status_id", "received_at")
@@ -98,13 +109,13 @@ def ingest_batch(routed: DataFrame, batch_id: int, out_root: str, checkpoint: st
 
 def run_live_ingest(spark: SparkSession, source_dir: str, pattern: str, out_root: str, checkpoint: str,
                     keywords: list[str] = routing.KEYWORDS, case_sensitive: bool = True,
-                    max_files: int | None = None) -> None:
+                    max_files: int | None = None, record_format: str = "parquet") -> None:
     """Route the status stream to topics and deliver numbered records and documents."""
     statuses = read_stream(spark, source_dir, pattern, schemas.STATUS, max_files)
     routed = routing.route(statuses, keywords, case_sensitive).select(*routing.ROUTE_COLUMNS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, out_root, checkpoint)
+        ingest_batch(batch, batch_id, out_root, checkpoint, record_format)
 
     _run(routed.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/query"))
 
@@ -118,8 +129,12 @@ def decode_records(published: DataFrame) -> DataFrame:
         r["id"].alias("message_id"), r["status_id"].alias("status_id"))
 
 
-def read_sink(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch_id")
+def read_sink(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A foreachBatch sink's rows (without the batch partition column)."""
+    if fmt == "json":
+        schema = "seq bigint, value string, batch_id bigint, topic string"
+        return spark.read.schema(schema).json(path).drop("batch_id")
+    return spark.read.format(RECORD_FORMATS[fmt]).load(path).drop("batch_id")
 
 
 def run_stream_to_index(spark: SparkSession, records_dir: str, table: str, checkpoint: str) -> None:

@@ -135,3 +135,11 @@ def test_status_archive_json_round_trip(spark, tiny_dir):
     spark.createDataFrame([('{"id": 1, "full_text": "cut',)], "value string").write.text(f"{root}/bad")
     with pytest.raises(Exception):
         archive.read_status_archive(spark, f"{root}/bad").collect()
+
+
+def test_publish_formats_decode_alike(spark, tiny_dir):
+    from postlens.plans import streams
+
+    got = {fmt: sorted(map(tuple, streams.stream_publish(spark, tiny_dir, fmt).collect()))
+           for fmt in ("parquet", "json", "avro")}
+    assert got["parquet"] == got["json"] == got["avro"] and got["avro"]
