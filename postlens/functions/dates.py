@@ -61,7 +61,7 @@ def date_parts(text: Column | str) -> tuple[Column, Column]:
 
 def parse_document_time(text: Column | str) -> Column:
     """Timestamp of a live document's ``date``: ISO-8601 text or epoch millis."""
-    t = F.trim(_c(text))
+    t = _c(text)
     iso = F.when(t.rlike(ISO_TIME), F.try_to_timestamp(t))
     millis = F.when(t.rlike(EPOCH_MILLIS), F.timestamp_millis(t.cast("long")))
     return F.coalesce(iso, millis)
