@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,12 +72,21 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int, partitions: list[s
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
+def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A table written by earlier batches, or None before the first batch wrote it."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def _counters_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """Last sequence number per topic after all batches before ``batch_id``."""
     schema = "topic string, last_seq bigint, batch_id bigint"
-    try:
-        saved = spark.read.schema(schema).parquet(path)
-    except Exception:
+    saved = _read_if_written(spark, path, schema)
+    if saved is None:
         return spark.createDataFrame([], "topic string, last_seq bigint")
     return saved.where(F.col("batch_id") < batch_id).groupBy("topic").agg(F.max("last_seq").alias("last_seq"))
 
@@ -207,13 +217,10 @@ def state_sentiment_batch(batch: DataFrame, batch_id: int, root: str, states: Da
     lo = firsts.agg(F.min("day")).first()[0]
     seen_path = f"{root}/seen"
     fresh = firsts
-    if lo is not None:
-        try:
-            seen = (spark.read.schema("status_id bigint, batch_id bigint, day date").parquet(seen_path)
-                    .where((F.col("batch_id") < batch_id) & (F.col("day") >= F.date_sub(F.lit(lo), horizon_days))))
-            fresh = firsts.join(seen.select("status_id"), "status_id", "left_anti")
-        except Exception:
-            fresh = firsts
+    seen = _read_if_written(spark, seen_path, "status_id bigint, batch_id bigint, day date")
+    if lo is not None and seen is not None:
+        recent = seen.where((F.col("batch_id") < batch_id) & (F.col("day") >= F.date_sub(F.lit(lo), horizon_days)))
+        fresh = firsts.join(recent.select("status_id"), "status_id", "left_anti")
     fresh = fresh.persist()
     _overwrite_batch(fresh.select("status_id", "day"), seen_path, batch_id, ["day"])
     texts = fresh.where(F.col("text").isNotNull())
