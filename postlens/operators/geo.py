@@ -1,6 +1,6 @@
 """Resolve free-text profile locations to US states.
 
-Decision rules (kept as the original application applies them):
+Decision rules:
 
 * tokens are the lower-cased location split on each single space, with empty
   tokens and punctuation kept, so ``Texas,`` and multi-word names never match;

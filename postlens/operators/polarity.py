@@ -13,8 +13,8 @@ per-row array expressions (no shuffle, no Python):
 ``compound = s / sqrt(s^2 + 15)`` rounded to four places.  ``pos``,
 ``neg`` and ``neu`` are shares of the total weight, where a scored word
 weighs its absolute valence plus 1 and any other word weighs 1.  The
-lexicon is an input table; without the original lexicon and idiom rules
-the scores approximate, not equal, the original tool's.
+lexicon is an input table; the method's own lexicon and idiom rules are not
+included, so scores approximate, not equal, those of the published tool.
 """
 
 from __future__ import annotations
