@@ -213,6 +213,7 @@ def test_document_round_trip(spark):
 
 
 def test_decode_documents(spark):
+    # Made-up documents, some deliberately broken, to exercise the decoder.
     docs = spark.createDataFrame([
         ('{"username": "a", "content": "null", "location": "null", "date": "1"}',),
         ("{'username': 'b', 'content': \"it's\", 'location': 'x', 'date': '2'}",),
