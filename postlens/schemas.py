@@ -119,15 +119,3 @@ ARCHIVED_DOC = T.StructType(
         T.StructField("corrupt_record", T.StringType()),
     ]
 )
-
-# The fixed wire record of a topic stream.
-WIRE_RECORD = T.StructType(
-    [
-        T.StructField("name", T.StringType()),
-        T.StructField("screename", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("tweet_content", T.StringType()),
-        T.StructField("tweet_time", T.TimestampType()),
-    ]
-)

@@ -65,11 +65,6 @@ def apply_cluster_settings(spark: SparkSession, input_bytes: int | None = None)
         spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes)))
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Post times are UTC instants; render and bucket them in UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

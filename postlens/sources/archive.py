@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from postlens import schemas
 from postlens.functions.dates import parse_document_time
 
-ARCHIVE_FIELDS = ["id", "location", "verified", "content", "retweet_count", "date"]
 DOC_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "corrupt_record",
