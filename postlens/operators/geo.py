@@ -157,8 +157,14 @@ def resolve_location(df: DataFrame, input_col: str, output_col: str, states: Dat
         # computed once per row however often the decision rules refer to it.
         staged = (df.withColumn("_state", gaz.state_of(loc))
                   .withColumn("_matches", gaz.city_matches(loc)))
-        out = staged.withColumn(output_col, decide(loc, F.col("_state"), F.col("_matches"), fallback)).drop(
-            "_state", "_matches")
+        resolved = decide(loc, F.col("_state"), F.col("_matches"), fallback)
+        if drop_unresolved:
+            # Exploding a zero-or-one element array drops unresolved rows inside
+            # the generator; a filter on the column would be pushed below the
+            # projection and evaluate the whole resolution a second time.
+            kept = F.filter(F.array(resolved), lambda x: x.isNotNull())
+            return staged.select(*df.columns, F.explode(kept).alias(output_col))
+        return staged.withColumn(output_col, resolved).drop("_state", "_matches")
     except LookupTooLarge:
         out = _resolve_by_join(df, input_col, output_col, states, cities, fallback)
     return out.where(F.col(output_col).isNotNull()) if drop_unresolved else out
