@@ -200,14 +200,13 @@ def top_hashtags(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame
 
 
 def approx_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """Top text hashtags from partial per-task counts merged by a hash aggregate.
+    """Top text hashtags from mergeable heavy-hitter summaries (bounded memory per task).
 
-    Counts combine map-side, so the shuffle carries one row per distinct tag
-    and task whatever the row count; the estimate is the exact count, which
-    meets any error bound.
+    Estimates are never below the exact count and exceed it by at most
+    0.1 % of all text hashtag occurrences.
     """
-    counts = hashtag_counts(spark, tables_dir).where(F.col("source") == "text")
-    return counts.orderBy(F.desc("count"), "tag").limit(k).select("tag", "count")
+    tags = _tags(spark, tables_dir).where(F.col("source") == "text")
+    return profile.heavy_hitters(tags, "tag", k)
 
 
 def _times(spark: SparkSession, tables_dir: str) -> DataFrame:

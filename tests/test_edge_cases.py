@@ -236,3 +236,23 @@ def test_running_sums_match_a_serial_scan(spark):
     for r in out:
         ca, cb = ca + r["a"], cb + r["b"]
         assert (r["cum_a"], r["cum_b"]) == (ca, cb)
+
+
+def test_heavy_hitter_bounds(spark):
+    import random
+
+    rng = random.Random(7)
+    # Zipf-like made-up tags: a few frequent ones and a long tail.
+    values = [f"t{min(int(rng.paretovariate(1.1)), 400)}" for _ in range(20000)]
+    df = spark.createDataFrame([(v,) for v in values], "tag string").repartition(6)
+    k, top = 50, 10
+    got = {r["tag"]: r["count"] for r in profile.heavy_hitters(df, "tag", top, k).collect()}
+    exact = {}
+    for v in values:
+        exact[v] = exact.get(v, 0) + 1
+    slack = len(values) / (k + 1)
+    tenth = sorted(exact.values(), reverse=True)[top - 1]
+    assert len(got) == top
+    for tag, est in got.items():
+        assert exact[tag] <= est <= exact[tag] + slack
+        assert exact[tag] >= tenth - slack
