@@ -79,10 +79,18 @@ def search(docs: DataFrame, keyword: str, top: int = TOP) -> DataFrame:
 
 
 def batch_search(docs: DataFrame, requests: DataFrame, top: int = TOP) -> DataFrame:
-    """``request_id, rank, status_id, score`` for every request's keyword."""
-    req_terms = requests.select(
-        "request_id", F.explode(F.array_distinct(lower_word_tokens(F.col("keyword")))).alias("term"))
-    vocab = req_terms.select("term").distinct()
+    """``request_id, rank, status_id, score`` for every request's keyword.
+
+    Requests are reduced to their distinct term sets first (case, order,
+    padding and repeats do not change a query), each distinct query is
+    ranked once, and the rankings are joined back to the requests.
+    """
+    terms = F.array_sort(F.array_distinct(lower_word_tokens(F.col("keyword"))))
+    req = requests.select("request_id", F.array_join(terms, " ").alias("query"), terms.alias("terms"))
+    req = req.where(F.size("terms") > 0)
+    queries = req.select("query", "terms").distinct()
+    query_terms = queries.select("query", F.explode("terms").alias("term"))
+    vocab = query_terms.select("term").distinct()
     small_vocab = fits(vocab, BROADCAST_LIMIT)
     vocab = F.broadcast(vocab) if small_vocab else vocab
     stats = docs.agg(F.count(F.lit(1)).alias("N"), F.avg(F.size("tokens")).alias("avg")).first()
@@ -90,20 +98,20 @@ def batch_search(docs: DataFrame, requests: DataFrame, top: int = TOP) -> DataFr
     postings = (docs.select("status_id", F.size("tokens").alias("len"), F.explode("tokens").alias("term"))
                 .join(vocab, "term", "left_semi")
                 .groupBy("status_id", "term", "len").agg(F.count(F.lit(1)).alias("tf")))
-    # Document frequencies have one row per query term and the request terms a
-    # few rows per request: broadcast both when their size is proven small, so
-    # the postings of a very common term are never shuffled by term.
+    # Document frequencies have one row per query term and the query terms a
+    # few rows per distinct query: broadcast both when their size is proven
+    # small, so the postings of a very common term are never shuffled by term.
     dfs = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     dfs = F.broadcast(dfs) if small_vocab else dfs
     idf_col = F.log(1.0 + (F.lit(n_docs) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weights = postings.join(dfs, "term").withColumn(
         "w", idf_col * _term_weight(F.col("tf"), F.col("len"), avg_len or 1.0))
-    terms = F.broadcast(req_terms) if fits(req_terms, BROADCAST_LIMIT) else req_terms
-    per_doc = (terms.join(weights, "term")
-               .groupBy("request_id", "status_id").agg(F.round(F.sum("w"), DIGITS).alias("score")))
+    qt = F.broadcast(query_terms) if fits(query_terms, BROADCAST_LIMIT) else query_terms
+    per_doc = (qt.join(weights, "term")
+               .groupBy("query", "status_id").agg(F.round(F.sum("w"), DIGITS).alias("score")))
     # A row-number filter over a window becomes a partial group limit before the
-    # shuffle: each task keeps its ten best rows per request, so a request that
+    # shuffle: each task keeps its ten best rows per query, so a query that
     # matches most of the corpus moves ten rows per task, not its matches.
-    w = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("status_id"))
-    ranked = per_doc.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= top).select("request_id", "rank", "status_id", "score")
+    w = Window.partitionBy("query").orderBy(F.desc("score"), F.asc("status_id"))
+    ranked = per_doc.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    return req.join(ranked, "query").select("request_id", "rank", "status_id", "score")
