@@ -126,13 +126,17 @@ def add_subject_sentiment(posts: DataFrame, id_col: str, edges: DataFrame, lexic
     return joined
 
 
-def standin_words(text: Column, subject: str) -> Column:
-    """Words following each occurrence of ``subject`` in lower-cased text.
+def standin_tokens(text: Column) -> Column:
+    """Tokens of lower-cased live text for stand-in subject words."""
+    return F.regexp_extract_all(F.lower(text), F.lit(STANDIN_TOKEN), 0)
+
+
+def standin_words(toks: Column, subject: str) -> Column:
+    """Words following each occurrence of ``subject`` in a token array.
 
     For each token equal to the subject, the next token that is not in
     ``STANDIN_SKIP``; an occurrence with no such token gives no word.
     """
-    toks = F.regexp_extract_all(F.lower(text), F.lit(STANDIN_TOKEN), 0)
     nxt = F.transform(
         toks,
         lambda t, i: F.when(
@@ -144,10 +148,14 @@ def standin_words(text: Column, subject: str) -> Column:
 
 
 def add_text_subject_sentiment(df: DataFrame, text_col: str, lexicon: DataFrame, subjects: list[str]) -> DataFrame:
-    """Add ``<subject>_sentiment`` scored from stand-in words of plain text."""
+    """Add ``<subject>_sentiment`` scored from stand-in words of plain text.
+
+    The token array is its own projection, computed once per row for all
+    subjects.
+    """
     lex = Lexicon(lexicon)
-    out = df
+    out = df.withColumn("_standin_tokens", F.coalesce(standin_tokens(F.col(text_col)), F.array().cast("array<string>")))
     for s in subjects:
-        v = lex.sum_valence(F.coalesce(standin_words(F.col(text_col), s), F.array().cast("array<string>")))
+        v = lex.sum_valence(standin_words(F.col("_standin_tokens"), s))
         out = out.withColumn(score_column(s), compound(v))
-    return out
+    return out.drop("_standin_tokens")

@@ -143,9 +143,10 @@ def test_subject_scores(spark):
 
 def test_standin_words(spark):
     df = spark.createDataFrame([("Vantor is a liar and pellam is not good",), ("vantor",)], "t string")
-    got = [r[0] for r in df.select(sentiment.standin_words(F.col("t"), "vantor")).collect()]
+    toks = sentiment.standin_tokens(F.col("t"))
+    got = [r[0] for r in df.select(sentiment.standin_words(toks, "vantor")).collect()]
     assert got == [["liar"], []]
-    got = [r[0] for r in df.select(sentiment.standin_words(F.col("t"), "pellam")).collect()]
+    got = [r[0] for r in df.select(sentiment.standin_words(toks, "pellam")).collect()]
     assert got == [["good"], []]
 
 
