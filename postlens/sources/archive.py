@@ -62,12 +62,15 @@ def decode_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     corrupt: its fields are NULL and ``corrupt_record`` holds the text.
     """
     text = F.col(doc_col)
-    parsed = F.from_json(text, schemas.LIVE_POST, DOC_JSON_OPTIONS)
+    # Parsed once in its own projection, then read field by field.
+    staged = docs.withColumn("_parsed", F.from_json(text, schemas.LIVE_POST, DOC_JSON_OPTIONS))
+    parsed = F.col("_parsed")
     is_object = F.trim(text).startswith("{") & F.trim(text).endswith("}")
-    bad = parsed.isNull() | parsed["corrupt_record"].isNotNull() | ~is_object
+    staged = staged.withColumn("_bad", parsed.isNull() | parsed["corrupt_record"].isNotNull() | ~is_object)
+    bad = F.col("_bad")
     cols = [F.when(~bad, parsed[f]).alias(f) for f in schemas.LIVE_POST_FIELDS]
     others = [c for c in docs.columns if c != doc_col]
-    return docs.select(*others, *cols, F.when(bad, text).alias("corrupt_record"))
+    return staged.select(*others, *cols, F.when(bad, text).alias("corrupt_record"))
 
 
 def with_event_day(decoded: DataFrame) -> DataFrame:
