@@ -67,7 +67,7 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int, partitions: list[s
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").partitionBy("batch_id", *partitions).format(fmt).save(path))
+         .write.mode("overwrite").partitionBy(*partitions, "batch_id").format(fmt).save(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
@@ -202,20 +202,20 @@ def first_deliveries(batch: DataFrame) -> DataFrame:
     return first.select("status_id", "_f.*").withColumn("day", F.to_date("received_at"))
 
 
-def state_sentiment_batch(batch: DataFrame, batch_id: int, root: str, states: DataFrame, cities: DataFrame,
-                          lexicon: DataFrame, subjects: list[str], horizon_days: int = 2) -> None:
+def state_sentiment_batch(batch: DataFrame, batch_id: int, root: str, checkpoint: str, states: DataFrame,
+                          cities: DataFrame, lexicon: DataFrame, subjects: list[str], horizon_days: int = 2) -> None:
     """Fold one micro-batch into per-state partial sums, each status counted once.
 
     Statuses already seen in earlier batches are removed with an anti-join
-    against the seen-id table, read only for the days a redelivery can
-    reach (``horizon_days`` before the batch); the batch's new ids and its
-    partial sums are written into the batch's own partitions, so a replay
-    replaces them.
+    against the seen-id table kept in the checkpoint folder, read only for
+    the days a redelivery can reach (``horizon_days`` before the batch); the
+    batch's new ids and its partial sums are written into the batch's own
+    partitions, so a replay replaces them.
     """
     spark = batch.sparkSession
     firsts = first_deliveries(batch).persist()
     lo = firsts.agg(F.min("day")).first()[0]
-    seen_path = f"{root}/seen"
+    seen_path = f"{checkpoint}/seen"
     fresh = firsts
     seen = _read_if_written(spark, seen_path, "status_id bigint, batch_id bigint, day date")
     if lo is not None and seen is not None:
@@ -241,9 +241,9 @@ def run_state_sentiment(spark: SparkSession, source_dir: str, pattern: str, root
     statuses = read_stream(spark, source_dir, pattern, schemas.STATUS, max_files)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        state_sentiment_batch(batch, batch_id, root, states, cities, lexicon, subjects)
+        state_sentiment_batch(batch, batch_id, root, checkpoint, states, cities, lexicon, subjects)
 
-    _run(statuses.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    _run(statuses.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/query"))
 
 
 def state_sentiment_result(spark: SparkSession, root: str, subjects: list[str]) -> DataFrame:
