@@ -13,6 +13,9 @@ Layout:
 * ``postlens.sources`` - readers and writers for archives and documents.
 * ``postlens.plans`` - whole jobs taking ``(spark, tables_dir)``.
 * ``postlens.streaming`` - Structured Streaming jobs with checkpoints.
+* ``postlens.schemas`` - declared schemas of the post shapes.
+* ``postlens.session`` - sessions, cluster settings and the shared job folder.
+* ``postlens.run`` - command-line runner for any job.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]

@@ -25,11 +25,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import split_spaces
 from postlens.operators.lookup import BROADCAST_LIMIT, LookupTooLarge, bounded_rows, fits
+from postlens.operators.ordering import number_within
 
 FALLBACK_STATE = "Washington"
 MIN_CITY_POPULATION = 50_000
@@ -116,8 +117,7 @@ def decide(location: Column, state: Column, matches: Column, fallback: str | Non
 
 
 def _state_priorities(states: DataFrame) -> DataFrame:
-    w = Window.orderBy("abrev")
-    return states.select("abrev", "name").withColumn("priority", F.row_number().over(w))
+    return number_within(states.select("abrev", "name"), None, ["abrev"], "priority")
 
 
 def _resolve_by_join(df: DataFrame, input_col: str, output_col: str, states: DataFrame, cities: DataFrame,
