@@ -73,3 +73,18 @@ def test_concat_and_scans_keep_every_row(spark, tiny_dir):
     assert hits.count() == docs.where(F.col("corrupt_record").isNull()).count()
     assert hits.where(F.col("tweet_time").isNull()).count() == docs.where(
         F.col("corrupt_record").isNull() & ~F.col("date").rlike(r"^\d+$|^\d{4}-\d\d-\d\dT")).count()
+
+
+def test_scan_topic_days_equals_a_filter_of_the_archive(spark, tiny_dir):
+    full = live.write_archive(spark, tiny_dir).collect()
+    want = sorted(tuple(r) for r in full if r["topic"] == "vantor" and r["day"] in live.ARCHIVE_DAYS)
+    got = sorted(tuple(r) for r in live.scan_topic_days(spark, tiny_dir).collect())
+    assert got == want and got
+
+
+def test_partition_key_labels(spark, tiny_dir):
+    for r in live.partition_key(spark, tiny_dir).collect():
+        if r["day"] is None:
+            assert r["label"] is None
+        else:
+            assert r["label"] == f"{r['topic']}/{r['day']:%m%d}"
