@@ -40,11 +40,17 @@ def _term_weight(tf: Column, length: Column, avg_len: float) -> Column:
     return tf * (K1 + 1) / (tf + K1 * ((1 - B) + B * length / F.lit(avg_len)))
 
 
-def corpus(statuses: DataFrame) -> DataFrame:
-    """One row per status with text: the fields of its first delivery, plus tokens."""
+HIT_FIELDS = ["screen_name", "user_name", "text", "user_location", "created_at"]
+
+
+def corpus(statuses: DataFrame, fields: list[str] = HIT_FIELDS) -> DataFrame:
+    """One row per status with text: ``fields`` of its first delivery, plus tokens.
+
+    Only the named fields travel through the de-duplicating shuffle.
+    """
+    keep = list(dict.fromkeys([*fields, "text"]))
     first = statuses.where(F.col("text").isNotNull()).groupBy("status_id").agg(
-        F.min_by(F.struct("screen_name", "user_name", "text", "user_location", "created_at"),
-                 F.struct("received_at", "text")).alias("_s"))
+        F.min_by(F.struct(*keep), F.struct("received_at", "text")).alias("_s"))
     return first.select("status_id", "_s.*").withColumn("tokens", lower_word_tokens(F.col("text")))
 
 
