@@ -130,3 +130,14 @@ def write_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs.write.mode("append").partitionBy("topic").text(landing)
     back = spark.read.text(landing)
     return back.select("topic", F.col("value").alias("doc"))
+
+
+def posts_per_hour_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live activity per topic: distinct routed statuses per UTC event hour.
+
+    Redeliveries count once; a late delivery counts in the hour it was
+    written.  Counting distinct ids per (topic, hour) is a partial
+    aggregate, so the busiest topic costs a few rows per task in the shuffle.
+    """
+    routed = stream_route(spark, tables_dir)
+    return routed.groupBy("topic", F.date_trunc("hour", "created_at").alias("hour")).agg(F.count_distinct("status_id").alias("statuses"))

@@ -57,6 +57,7 @@ QUERIES = {
     "stream_route": live.stream_route,
     "to_wire_record": live.to_wire_record,
     "to_document": live.to_document,
+    "posts_per_hour_by_topic": live.posts_per_hour_by_topic,
     "live_ingest": streams.live_ingest,
     "stream_sequence": streams.stream_sequence,
     "stream_publish": streams.stream_publish,
