@@ -85,10 +85,19 @@ def subject_sentiment(spark: SparkSession, tables_dir: str, subjects: list[str]
     return sentiment.add_subject_sentiment(ids, "id", edges, read_table(spark, tables_dir, "lexicon"), subjects)
 
 
+# Decimal places kept in averages of 4-place scores: far below the scores'
+# precision, and enough to make the result independent of summation order.
+AVERAGE_DIGITS = 10
+
+
 def state_averages(enriched: DataFrame, subjects: list[str] = SUBJECTS) -> DataFrame:
-    """Mean of each subject score per resolved state."""
+    """Mean of each subject score per resolved state.
+
+    The mean is rounded to ``AVERAGE_DIGITS`` places so that it does not
+    depend on the order in which tasks add up their partial sums.
+    """
     cols = [sentiment.score_column(s) for s in subjects]
-    return enriched.groupBy("parsed_location").agg(*[F.avg(c).alias(c) for c in cols])
+    return enriched.groupBy("parsed_location").agg(*[F.round(F.avg(c), AVERAGE_DIGITS).alias(c) for c in cols])
 
 
 def located_sentiment(spark: SparkSession, tables_dir: str, subjects: list[str] = SUBJECTS) -> DataFrame:

@@ -37,5 +37,6 @@ s AS (
   FROM located
   LEFT JOIN v vv ON vv.status_id = located.status_id AND vv.subject = 'vantor'
   LEFT JOIN v pv ON pv.status_id = located.status_id AND pv.subject = 'pellam')
-SELECT parsed_location, count(*) AS statuses, avg(vantor_sentiment) AS vantor_sentiment, avg(pellam_sentiment) AS pellam_sentiment
+SELECT parsed_location, count(*) AS statuses, round(avg(vantor_sentiment), 10) AS vantor_sentiment,
+       round(avg(pellam_sentiment), 10) AS pellam_sentiment
 FROM s GROUP BY parsed_location

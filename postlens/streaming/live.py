@@ -252,4 +252,6 @@ def state_sentiment_result(spark: SparkSession, root: str, subjects: list[str])
     parts = spark.read.parquet(f"{root}/partials")
     agg = parts.groupBy("parsed_location").agg(F.sum("statuses").alias("statuses"),
                                                *[F.sum(c).alias(c) for c in cols])
-    return agg.select("parsed_location", "statuses", *[(F.col(c) / F.col("statuses")).alias(c) for c in cols])
+    # Rounded as batch averages are, so the result does not depend on summation order.
+    return agg.select("parsed_location", "statuses",
+                      *[F.round(F.col(c) / F.col("statuses"), 10).alias(c) for c in cols])
