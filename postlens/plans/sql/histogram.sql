@@ -9,6 +9,6 @@ c AS (SELECT v.measure,
              count(*) AS n
       FROM v JOIN b USING (measure) GROUP BY 1, 2),
 g AS (SELECT measure, lo, hi, unnest(range(1, 11)) AS bin FROM b)
-SELECT g.measure, g.bin::INTEGER AS bin, lo + (g.bin - 1) * (hi - lo) / 10 AS bin_lo, lo + g.bin * (hi - lo) / 10 AS bin_hi,
+SELECT g.measure, g.bin::INTEGER AS bin, lo + (g.bin - 1) * ((hi - lo) / 10) AS bin_lo, lo + g.bin * ((hi - lo) / 10) AS bin_hi,
        coalesce(c.n, 0) AS count
 FROM g LEFT JOIN c ON c.measure = g.measure AND c.bin = g.bin
