@@ -80,8 +80,9 @@ def compare(df, sql: str, tables_dir: str) -> tuple[bool, str]:
 
 
 def _close(a, b) -> bool:
+    """Equal, with doubles allowed to differ in their last bits."""
     if isinstance(a, float) and isinstance(b, float):
-        return abs(a - b) <= 1e-9 + 1e-12 * abs(b) or abs(a - b) <= 1.0000001e-6 and round(a, 5) == round(b, 5)
+        return abs(a - b) <= 1e-9 * max(1.0, abs(b))
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
