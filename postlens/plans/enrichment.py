@@ -184,7 +184,7 @@ def enrich_posts(posts: DataFrame, stop_words: DataFrame, states: DataFrame, cit
     return sentiment.add_subject_sentiment(located, "id", edges, lexicon, subjects)
 
 
-def enrich_archive_job(spark: SparkSession, tables_dir: str, subjects: list[str] = SUBJECTS) -> tuple[DataFrame, int]:
+def _enrich_archive_job(spark: SparkSession, tables_dir: str, subjects: list[str] = SUBJECTS) -> tuple[DataFrame, int]:
     """Enrich the ingested archive, overwrite the enriched table, count rows written.
 
     The count is observed during the write, so the table is computed once.
@@ -202,12 +202,12 @@ def enrich_archive_job(spark: SparkSession, tables_dir: str, subjects: list[str]
 
 
 def enrich_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich_archive_job(spark, tables_dir)[0]
+    return _enrich_archive_job(spark, tables_dir)[0]
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of enriched rows written, as reported by the write."""
-    _, rows = enrich_archive_job(spark, tables_dir)
+    _, rows = _enrich_archive_job(spark, tables_dir)
     return spark.createDataFrame([(rows,)], "rows bigint")
 
 

@@ -45,7 +45,7 @@ def scan_index(spark: SparkSession, tables_dir: str, topic: str = "pellam") -> D
     return parse_documents(spark, tables_dir).where(F.col("topic") == topic).drop("topic")
 
 
-def build_archive(spark: SparkSession, tables_dir: str) -> str:
+def _build_archive(spark: SparkSession, tables_dir: str) -> str:
     """Write every decoded document into a fresh topic/day archive; return its root."""
     root = job_dir(spark, "topic-archive")
     archive.write_topic_archive(parse_documents(spark, tables_dir), root)
@@ -53,16 +53,16 @@ def build_archive(spark: SparkSession, tables_dir: str) -> str:
 
 
 def write_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return archive.read_topic_archive(spark, build_archive(spark, tables_dir))
+    return archive.read_topic_archive(spark, _build_archive(spark, tables_dir))
 
 
 def scan_topic_days(spark: SparkSession, tables_dir: str, topic: str = "vantor",
                     days: list = ARCHIVE_DAYS) -> DataFrame:
-    return archive.scan_topic_days(spark, build_archive(spark, tables_dir), topic, days)
+    return archive.scan_topic_days(spark, _build_archive(spark, tables_dir), topic, days)
 
 
 def scan_all_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return archive.read_topic_archive(spark, build_archive(spark, tables_dir))
+    return archive.read_topic_archive(spark, _build_archive(spark, tables_dir))
 
 
 def concat_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
