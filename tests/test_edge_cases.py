@@ -257,3 +257,17 @@ def test_heavy_hitter_bounds(spark):
     for tag, est in got.items():
         assert exact[tag] <= est <= exact[tag] + slack
         assert exact[tag] >= tenth - slack
+
+
+def test_large_lexicon_falls_back_to_a_join(spark):
+    from postlens.operators.lookup import LITERAL_LIMIT
+
+    # A made-up lexicon one word larger than the inlining bound.
+    filler = spark.range(LITERAL_LIMIT).select(F.concat(F.lit("w"), F.col("id").cast("string")).alias("word"),
+                                               F.lit(0.5).alias("valence"))
+    lex = filler.unionByName(spark.createDataFrame([("liar", -2.5)], "word string, valence double"))
+    edges = spark.createDataFrame([(1, 0, "liar", "nsubj", "vantor"), (1, 1, "w7", "nsubj", "pellam")],
+                                  "post_id long, pos int, governor string, relation string, dependent string")
+    scores = {r["post_id"]: r for r in sentiment.subject_scores_wide(edges, lex, ["vantor", "pellam"]).collect()}
+    assert scores[1]["vantor_sentiment"] == -0.5423
+    assert scores[1]["pellam_sentiment"] == round(0.5 / (0.25 + 15) ** 0.5, 4)
