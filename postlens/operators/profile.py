@@ -65,9 +65,12 @@ def top_k(counts: DataFrame, key: str, k: int) -> DataFrame:
 def summary(long: DataFrame) -> DataFrame:
     """Per measure: n, mean, exact median and sample standard deviation.
 
-    The median is exact without sorting a whole measure in one task: a
-    quantile sketch brackets the middle ranks, rows below the bracket are
-    counted, and only the bracket's distinct values are ranked.
+    Two passes over the values.  The first computes n, mean, standard
+    deviation and a quantile-sketch bracket around the middle ranks (one
+    small row per measure, read on the driver).  The second counts, in one
+    aggregate, the values below each bracket and the distinct values inside
+    it; only those few distinct values are ranked, so no task ever sorts a
+    whole measure.
     """
     vals = long.where(F.col("value").isNotNull())
     eps = 3.0 / BRACKET_ACCURACY
@@ -76,30 +79,47 @@ def summary(long: DataFrame) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.percentile_approx("value", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], BRACKET_ACCURACY).alias("_b"),
-    ).select("measure", "n", "mean", "stddev", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    return stats.join(exact_middle(vals, stats), "measure", "left").select(
-        "measure", "n", "mean", "median", "stddev")
-
-
-def exact_middle(vals: DataFrame, stats: DataFrame) -> DataFrame:
-    """Exact median per measure from a bracket ``[_lo, _hi]`` known to contain it."""
-    b = stats.select("measure", "n", "_lo", "_hi")
-    tagged = vals.join(F.broadcast(b), "measure")
-    below = tagged.groupBy("measure").agg(F.count_if(F.col("value") < F.col("_lo")).alias("_below"))
-    inside = (tagged.where((F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi")))
-              .groupBy("measure", "value").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy("measure").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = inside.withColumn("_cum", F.sum("_c").over(w)).join(below, "measure").join(F.broadcast(b), "measure")
-    # 0-based ranks of the two middle values; the value at rank r is the first whose
-    # cumulative count (rows below the bracket included) exceeds r.
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.ceil((F.col("n") - 1) / 2)
-    pos = F.col("_below") + F.col("_cum")
+    ).collect()
+    spark = long.sparkSession
+    schema = "measure string, n bigint, mean double, stddev double, median double"
+    if not stats:
+        return spark.createDataFrame([], schema).select("measure", "n", "mean", "median", "stddev")
+    medians = exact_middle(vals, {r["measure"]: (r["_b"][0], r["_b"][1], r["n"]) for r in stats})
+    rows = [(r["measure"], r["n"], r["mean"], r["stddev"], medians.get(r["measure"])) for r in stats]
+    return spark.createDataFrame(rows, schema).select("measure", "n", "mean", "median", "stddev")
+
+
+def exact_middle(vals: DataFrame, brackets: dict) -> dict:
+    """Exact median per measure, given brackets ``{measure: (lo, hi, n)}`` that contain it.
+
+    One aggregate counts the values below each bracket (one row per
+    measure) and the occurrences of each distinct value inside it; a
+    running count over those distinct values finds the two middle ranks.
+    """
+    def lit_map(i):
+        return F.create_map(*[x for m, b in sorted(brackets.items()) for x in (F.lit(m), F.lit(float(b[i])))])
+
+    lo = F.try_element_at(lit_map(0), F.col("measure"))
+    hi = F.try_element_at(lit_map(1), F.col("measure"))
+    v = F.col("value")
+    keyed = vals.select("measure", F.when(v < lo, F.lit(None)).otherwise(v).alias("v"),
+                        (v < lo).alias("below")).where(F.col("below") | ((v >= lo) & (v <= hi)))
+    counts = keyed.groupBy("measure", "below", "v").agg(F.count(F.lit(1)).alias("c"))
+    below = {r["measure"]: r["c"] for r in counts.where("below").select("measure", "c").collect()}
+    inside = counts.where(~F.col("below")).select("measure", "v", "c")
+    w = Window.partitionBy("measure").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = inside.withColumn("cum", F.sum("c").over(w))
+    ranks = F.create_map(*[x for m, b in sorted(brackets.items())
+                           for x in (F.lit(m), F.array(F.lit((b[2] - 1) // 2), F.lit(b[2] // 2)))])
+    offs = F.create_map(*[x for m in sorted(brackets) for x in (F.lit(m), F.lit(below.get(m, 0)))])
+    pos = F.try_element_at(offs, F.col("measure")) + F.col("cum")
+    k = F.try_element_at(ranks, F.col("measure"))
+    # The value at 0-based rank r is the first whose cumulative count exceeds r.
     picked = cum.groupBy("measure").agg(
-        F.min_by("value", F.when(pos > k1, pos)).alias("_m1"),
-        F.min_by("value", F.when(pos > k2, pos)).alias("_m2"),
-    )
-    return picked.select("measure", ((F.col("_m1") + F.col("_m2")) / 2.0).alias("median"))
+        F.min_by("v", F.when(pos > k[0], pos)).alias("m1"),
+        F.min_by("v", F.when(pos > k[1], pos)).alias("m2"),
+    ).collect()
+    return {r["measure"]: (r["m1"] + r["m2"]) / 2.0 for r in picked if r["m1"] is not None and r["m2"] is not None}
 
 
 def dense_buckets(times: DataFrame, ts_col: str, unit: str, seconds: int, name: str,
