@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.operators.ordering import number_within
+from postlens.sources.tables import store_intermediate
 
 # Rank accuracy of the sketch that brackets exact medians.
 BRACKET_ACCURACY = 100_000
@@ -131,7 +132,9 @@ def dense_buckets(times: DataFrame, ts_col: str, unit: str, seconds: int, name:
     """
     spark = times.sparkSession
     b = times.where(F.col(ts_col).isNotNull()).withColumn("_bucket", F.date_trunc(unit, ts_col))
-    agg = b.groupBy("_bucket").agg(*[c.alias(k) for k, c in counts.items()])
+    # The per-bucket counts (one row per non-empty bucket) are stored once, so
+    # the input is scanned a single time for both the bounds and the counts.
+    agg = store_intermediate(b.groupBy("_bucket").agg(*[c.alias(k) for k, c in counts.items()]), "bucket-counts")
     bounds = agg.agg(F.unix_seconds(F.min("_bucket")).alias("lo"), F.unix_seconds(F.max("_bucket")).alias("hi")).first()
     if bounds["lo"] is None:
         empty = agg.select(F.col("_bucket").alias(name), *counts.keys())
