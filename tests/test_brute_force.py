@@ -88,3 +88,67 @@ def test_partition_key_labels(spark, tiny_dir):
             assert r["label"] is None
         else:
             assert r["label"] == f"{r['topic']}/{r['day']:%m%d}"
+
+
+def _polarity(t, lex):
+    """Plain-Python statement of the polarity rules."""
+    import math
+
+    import regex
+
+    from postlens.operators import polarity as P
+
+    if t is None:
+        return None
+    toks = regex.findall(r"[\p{L}\p{N}_']+", t)
+    low = [w.lower() for w in toks]
+    caps = [w == w.upper() and w != w.lower() for w in toks]
+    mixed = any(caps) and not all(caps)
+    but = low.index("but") + 1 if "but" in low else 0
+    vals = []
+    for i, w in enumerate(low):
+        v = lex.get(w)
+        if v is None:
+            vals.append(None)
+            continue
+        sign = (v > 0) - (v < 0)
+        if mixed and caps[i]:
+            v += sign * P.CAPS_INCREMENT
+        negated = False
+        for dist, damp in enumerate(P.BOOST_DAMPING, start=1):
+            if i - dist < 0:
+                continue
+            prev = low[i - dist]
+            if prev in P.INTENSIFIERS:
+                v += sign * P.BOOST * damp
+            elif prev in P.DAMPENERS:
+                v -= sign * P.BOOST * damp
+            negated = negated or prev in P.NEGATORS
+        if negated:
+            v *= P.NEGATION_SCALAR
+        if but:
+            v *= P.BUT_BEFORE if i + 1 < but else P.BUT_AFTER if i + 1 > but else 1.0
+        vals.append(v)
+    s = sum(v for v in vals if v is not None)
+    s += ((s > 0) - (s < 0)) * min(P.MAX_EXCLAMATIONS, t.count("!")) * P.EXCLAMATION
+    pos = sum(v + 1 for v in vals if v is not None and v > 0)
+    neg = sum(-v + 1 for v in vals if v is not None and v < 0)
+    scored = sum(1 for v in vals if v is not None and v != 0)
+    total = pos + neg + len(toks) - scored
+    share = (lambda x: x / total) if total > 0 else (lambda x: 0.0)
+    return share(neg), share(len(toks) - scored) if total > 0 else 1.0, share(pos), s / math.sqrt(s * s + 15)
+
+
+def test_text_sentiment_brute_force(spark, tiny_dir):
+    lex = {r["word"]: r["valence"] for r in read_table(spark, tiny_dir, "lexicon").collect()}
+    texts = {r["id"]: r["t"] for r in read_table(spark, tiny_dir, "raw_posts").groupBy("id").agg(F.min("full_text").alias("t")).collect()}
+    got = {r["id"]: r for r in text.text_sentiment(spark, tiny_dir).collect()}
+    assert got.keys() == texts.keys()
+    for i, t in texts.items():
+        want = _polarity(t, lex)
+        r = got[i]
+        if want is None:
+            assert r["compound"] is None
+            continue
+        for col, w, tol in zip(("neg", "neu", "pos", "compound"), want, (6e-4, 6e-4, 6e-4, 6e-5)):
+            assert abs(r[col] - w) <= tol, (i, col, r[col], w)
