@@ -1,0 +1,65 @@
+"""Connected components of a link table, by alternating star contractions.
+
+Every pass points each node's neighbours at the smallest node it sees, first
+for the larger neighbours, then for the smaller ones, until only stars remain.
+A pass needs minima per node and two joins, so a node with a third of all links
+is split like any skewed join key and never gathers its neighbours in one task.
+Each pass is written to the shared job folder: a lost executor costs a re-read.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postlens.session import job_dir
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark, path: str) -> None:
+    """Delete a folder that this run wrote."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def _larger(links: DataFrame) -> DataFrame:
+    both = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "next")
+    least = both.groupBy("node").agg(F.least("node", F.min("next")).alias("least"))
+    return (both.join(least, "node").where("next > node")
+            .select(F.col("next").alias("high"), F.col("least").alias("low")).distinct())
+
+
+def _smaller(links: DataFrame) -> DataFrame:
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    joined = links.join(least, "high")
+    return (joined.select("high", F.col("least").alias("low"))
+            .union(joined.where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low")))
+            .distinct())
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node with a link to another one.
+
+    ``component`` is the smallest node reachable.  Links to oneself, repeated
+    links and nulls have no effect; an empty table gives an empty result.
+    """
+    spark = links.sparkSession
+    folder = job_dir(spark, "components")
+    state = lambda t: t.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
+    table = _write(links.where(F.col(a) != F.col(b))
+                   .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), f"{folder}/0")
+    before, turn = state(table), 0
+    while before[0]:
+        turn += 1
+        table = _write(_smaller(_larger(table)), f"{folder}/{turn}")
+        _remove(spark, f"{folder}/{turn - 1}")
+        after = state(table)
+        if after == before:
+            break
+        before = after
+    roots = table.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return table.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots)
