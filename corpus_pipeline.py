@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm import jaccard, lines, mixing, pieces, toxicity
 from postlens.llm.jobs import held_out
+from postlens.llm.joins import beside_texts
 from postlens.sources.tables import read_table, store_intermediate
 
 
@@ -33,14 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """The document with the smallest doc_id of each group of near duplicates."""
     groups = jaccard.near_duplicates(docs, words=5, percent=80)
     gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(beside_texts(gone, "gone"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as a mix of the sources takes it: not at all, once or twice."""
     taken = (mixing.mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
              .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies")).where("_copies > 0"))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return (docs.join(beside_texts(taken, "taken"), F.col("doc_id").eqNullSafe(F.col("_id")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm import hashing
 from postlens.llm.components import connected_components
+from postlens.llm.joins import beside_texts
 from postlens.sources.tables import store_intermediate
 
 BUCKET_BITS = 18
@@ -208,6 +209,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, long_lis
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(packs))).alias("pack"),
         F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"))
 
+    members = beside_texts(members, "placed_members")
+
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
         root = search_links(list(_sets(pa.array(pdf["text"], pa.large_string()), words)), percent)
         node = pdf["node"].to_numpy()

@@ -5,7 +5,8 @@ each of them with the first one only, so a line in n documents gives n - 1
 pairs.  The lines of a pair are aligned with patience diff: lines that occur
 once on both sides anchor the alignment, and the gaps between them are aligned
 in the same way.  Aligned blocks of ``min_words`` words or more are deleted from
-the later document.  Texts move once, to meet the list of their deleted lines.
+the later document.  Texts stay in place unless the list of deleted lines is too
+long to send to every task.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.joins import beside_texts
 from postlens.sources.tables import store_intermediate
 
 
@@ -139,6 +141,7 @@ def remove_shared_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
     doc = F.struct(F.col("doc_id"), F.xxhash64("text").alias("variant"))
     cuts = cut_lines(docs.select(doc.alias("doc"), "text"), min_words)
     cuts = cuts.select(F.col("doc.doc_id").alias("_id"), F.col("doc.variant").alias("_variant"), F.col("cut").alias("_cut"))
+    cuts = beside_texts(cuts, "cuts")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_cut", i)), "\n")
     joined = docs.join(cuts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_variant")), "left")
     return (joined.withColumn("cut_lines", F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")))
