@@ -56,7 +56,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], epochs: float,
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), epochs: float = 1.5, most: float = 2.0,
-                seed: int = 7, range_rows: int = 50_000) -> DataFrame:
+                seed: int = 7, range_rows: int = 5_000) -> DataFrame:
     """(doc_id, source, size, source_size, target, taken) for every row of ``docs`` (doc_id, source, text).
 
     ``size`` counts a text's words, ``taken`` those that the mix takes, repeats
