@@ -18,8 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.recent import Recent
-
 FILE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -33,31 +31,43 @@ COLUMNS = "doc_id long, file_no int, file_start long, n_tokens long, tokens arra
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that treats blanks only as word borders.
+    """Ids of whole texts from a tokenizer that ignores case and splits at blanks and between letters and punctuation.
 
-    Such a tokenizer gives a text the ids of its blank-separated parts in order.
-    Each part is encoded once as long as it is remembered.
+    Such a tokenizer gives a text the ids of its blank-separated parts in order,
+    and a word the same ids with and without punctuation after it.  Each word is
+    encoded once as long as it is remembered: the last texts' words, and up to
+    ``keep`` others.
     """
 
-    def __init__(self, definition: str, keep: int = 400_000):
+    def __init__(self, definition: str, keep: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
-        self.known = Recent(keep)
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        parts, known = text.split(" "), self.known
-        try:
-            return b"".join(map(known.__getitem__, parts))
-        except KeyError:
-            new = list({p for p in parts if p not in known and p not in known.older})
-        found = {p: np.array(x.ids, "<u4").tobytes() for p, x in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False))}
-        ids = b"".join([found[p] if p in found else known[p] for p in parts])
-        for part, value in found.items():
-            known.add(part, value)
-        return ids
+        self.known: dict[str, bytes] = {}
+        self.keep = keep
+
+    def _learn(self, parts: set[str]) -> None:
+        split = {}
+        for part in parts:
+            word = part.rstrip(".,;:!?")
+            if not word or not word[-1].isalpha():
+                word = part
+            split[part] = word.lower() if word.isascii() else word, part[len(word):]
+        new = list({x for pair in split.values() for x in pair if x not in self.known})
+        for x, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[x] = np.array(found.ids, "<u4").tobytes()
+        for part, (word, rest) in split.items():
+            self.known[part] = self.known[word] + self.known[rest]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        texts = [t.split(" ") for t in texts]
+        parts = set().union(*texts)
+        if len(self.known) > self.keep:
+            self.known = {p: self.known[p] for p in parts if p in self.known}
+        self._learn({p for p in parts if p not in self.known})
+        return [b"".join(map(self.known.__getitem__, t)) for t in texts]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, docs_per_file: int = 20_000) -> None:
@@ -76,7 +86,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                ids = [tokenizer.encode(t or "") + last for t in part.column("text").to_pylist()]
+                ids = [x + last for x in tokenizer.encode([t or "" for t in part.column("text").to_pylist()])]
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
                 tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
                 yield pa.RecordBatch.from_arrays(

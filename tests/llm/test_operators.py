@@ -222,9 +222,10 @@ def test_word_tokenizer_on_random_text():
     with open(library_file("word_bpe_49k.json"), encoding="utf-8") as f:
         tokenizer = token_files.WordTokenizer(f.read(), keep=40)
     symbols = [*"abcdeinorstABΣσİ   \n\t'éñ\u0301\u030812.,&中🙂\x1c\x85\u00a0\u3000", "<|endoftext|>", "'s", " 'll", "  "]
-    for _ in range(3000):
-        text = "".join(RNG.choice(symbols) for _ in range(RNG.randint(0, 25)))
-        assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == tokenizer.library.encode(text, add_special_tokens=False).ids, text
+    for _ in range(300):
+        texts = ["".join(RNG.choice(symbols) for _ in range(RNG.randint(0, 25))) for _ in range(20)]
+        for text, ids in zip(texts, tokenizer.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.library.encode(text, add_special_tokens=False).ids, text
 
 
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"), ("block", "example.com/d"), ("allow", "a.example.com")]
