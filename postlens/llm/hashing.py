@@ -82,27 +82,32 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
+def spans(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = SPACED, cut: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all words of a slice in order.  ``cut`` marks bytes at which a word begins in any case."""
+    n = len(data)
+    inside = np.zeros(n + 2, bool)
+    inside[1:-1] = table[data] != 0
+    begins = inside[1:-1] & ~inside[:-2]
+    ends = inside[1:-1] & ~inside[2:]
+    edges = offsets[(offsets > 0) & (offsets < n)]
+    if cut is not None:
+        edges = np.union1d(edges, np.flatnonzero(cut[1:]) + 1)
+    begins[edges] = inside[1:-1][edges]
+    ends[edges - 1] = inside[1:-1][edges - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray = SPACED) -> np.ndarray:
+    up, down = _power(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(table[data] * up, dtype=np.uint64, out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a slice in order, and each text's first word index (one extra at the end)."""
-    n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    values = table[data]
-    inside = np.zeros(n + 1, bool)
-    inside[1:] = values != 0
-    breaks = offsets[(offsets < n)]
-    begins = inside[1:] & ~inside[:-1]
-    begins[breaks] = inside[1:][breaks]
-    ends = np.empty(n, bool)
-    ends[:-1] = inside[1:-1] & ~inside[2:]
-    ends[-1] = inside[-1]
-    cuts = offsets[(offsets > 0)] - 1
-    ends[cuts] = inside[1:][cuts]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _power(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values * up, dtype=np.uint64, out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start]), np.searchsorted(start, offsets)
+    start, end = spans(data, offsets, table)
+    return span_hashes(data, start, end, table), np.searchsorted(start, offsets)
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> list[np.ndarray]:

@@ -11,13 +11,18 @@ the whole corpus need only one sum per file.
 from __future__ import annotations
 
 import os
+import string
 import zlib
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postlens.llm import hashing
+
 FILE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -30,44 +35,59 @@ FILE_OPTIONS = {
 COLUMNS = "doc_id long, file_no int, file_start long, n_tokens long, tokens array<int>"
 
 
+_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+
+
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that ignores case and splits at blanks and between letters and punctuation.
 
-    Such a tokenizer gives a text the ids of its blank-separated parts in order,
-    and a word the same ids with and without punctuation after it.  Each word is
-    encoded once as long as it is remembered: the last texts' words, and up to
-    ``keep`` others.
+    Such a tokenizer gives a text the ids of its parts in order.  The library
+    encodes each part once; a task then puts texts together from the ids it
+    remembers, by the parts' hashes.  After ``keep`` parts it starts anew.
     """
 
-    def __init__(self, definition: str, keep: int = 1_000_000):
+    def __init__(self, definition: str, keep: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
         self.keep = keep
-
-    def _learn(self, parts: set[str]) -> None:
-        split = {}
-        for part in parts:
-            word = part.rstrip(".,;:!?")
-            if not word or not word[-1].isalpha():
-                word = part
-            split[part] = word.lower() if word.isascii() else word, part[len(word):]
-        new = list({x for pair in split.values() for x in pair if x not in self.known})
-        for x, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[x] = np.array(found.ids, "<u4").tobytes()
-        for part, (word, rest) in split.items():
-            self.known[part] = self.known[word] + self.known[rest]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        texts = [t.split(" ") for t in texts]
-        parts = set().union(*texts)
-        if len(self.known) > self.keep:
-            self.known = {p: self.known[p] for p in parts if p in self.known}
-        self._learn({p for p in parts if p not in self.known})
-        return [b"".join(map(self.known.__getitem__, t)) for t in texts]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[int, int] = {}
+        self.begin, self.ids = np.zeros(1, np.int64), np.zeros(0, "<i4")
+
+    def _learn(self, hashes: list[int], parts: list[str]) -> None:
+        found = [x.ids for x in self.library.encode_batch_fast(parts, add_special_tokens=False)]
+        self.number.update(zip(hashes, range(len(self.number), len(self.number) + len(hashes))))
+        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<i4")])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a slice of texts in order, and each text's first id (one extra at the end)."""
+        cut = np.zeros(len(data), bool)
+        cut[1:] = _LETTER[data[:-1]] & _STOP[data[1:]]
+        start, end = hashing.spans(data, offsets, cut=cut)
+        hashes, at, part = np.unique(hashing.span_hashes(data, start, end), return_index=True, return_inverse=True)
+        if len(self.number) > self.keep:
+            self._forget()
+        hashes = hashes.tolist()
+        new = [k for k, h in enumerate(hashes) if h not in self.number]
+        if new:
+            text = data.tobytes()
+            self._learn([hashes[k] for k in new], [text[start[at[k]]:end[at[k]]].decode() for k in new])
+        number = np.fromiter(map(self.number.__getitem__, hashes), np.int64, len(hashes))[part]
+        length = self.begin[number + 1] - self.begin[number]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.begin[number] - ends[:-1], length)]
+        return ids, ends[np.searchsorted(start, offsets)]
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    return WordTokenizer(definition)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, docs_per_file: int = 20_000) -> None:
@@ -82,16 +102,19 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                         ("n_tokens", pa.int64()), ("tokens", pa.list_(pa.int32()))])
 
     def encode(batches):
-        tokenizer, start, last = WordTokenizer(definition.value), 0, np.array([end_id], "<u4").tobytes()
+        tokenizer, start = _tokenizer(definition.value), 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                ids = [x + last for x in tokenizer.encode([t or "" for t in part.column("text").to_pylist()])]
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
-                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            at = 0
+            for _, data, offsets in hashing.slices(batch.column("text")):
+                part = batch.slice(at, len(offsets) - 1)
+                at += len(part)
+                ids, first = tokenizer.encode(data, offsets)
+                tokens = np.insert(ids, first[1:], end_id)
+                first = first + np.arange(len(first))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("file_no"), pa.array(start + ends[:-1]), pa.array(np.diff(ends)), tokens], schema=schema)
-                start += int(ends[-1])
+                    [part.column("doc_id"), part.column("file_no"), pa.array(start + first[:-1]), pa.array(np.diff(first)),
+                     pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(tokens, pa.int32()))], schema=schema)
+                start += int(first[-1])
 
     files = max(1, -(-docs.count() // docs_per_file))
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")

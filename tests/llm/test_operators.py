@@ -7,10 +7,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.llm import jaccard, licenses, lines, mixing, near_vectors, pieces, token_files, top_k, toxicity, urls
+from postlens.llm import hashing, jaccard, licenses, lines, mixing, near_vectors, pieces, token_files, top_k, toxicity, urls
 from postlens.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, extra int"
@@ -221,11 +222,13 @@ def test_word_tokenizer_on_random_text():
 
     with open(library_file("word_bpe_49k.json"), encoding="utf-8") as f:
         tokenizer = token_files.WordTokenizer(f.read(), keep=40)
-    symbols = [*"abcdeinorstABΣσİ   \n\t'éñ\u0301\u030812.,&中🙂\x1c\x85\u00a0\u3000", "<|endoftext|>", "'s", " 'll", "  "]
+    symbols = [*"abcdeinorstABΣσİ   \n\t'éñ\u0301\u030812.,&中🙂\x1c\x85\u00a0\u3000", "<|endoftext|>", "'s", " 'll", "  ", ".,", ")."]
     for _ in range(300):
         texts = ["".join(RNG.choice(symbols) for _ in range(RNG.randint(0, 25))) for _ in range(20)]
-        for text, ids in zip(texts, tokenizer.encode(texts)):
-            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.library.encode(text, add_special_tokens=False).ids, text
+        for first, data, offsets in hashing.slices(pa.array(texts)):
+            ids, begin = tokenizer.encode(data, offsets)
+            for text, a, b in zip(texts[first:], begin, begin[1:]):
+                assert ids[a:b].tolist() == tokenizer.library.encode(text, add_special_tokens=False).ids, text
 
 
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"), ("block", "example.com/d"), ("allow", "a.example.com")]
