@@ -14,7 +14,7 @@ import os
 import string
 import zlib
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,11 @@ _LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _STOP = np.isin(np.arange(256), list(b".,;:!?"))
 
 
+def _with_room(store: np.ndarray, size: int) -> np.ndarray:
+    """The array, or a longer copy if it has fewer than ``size`` places."""
+    return store if len(store) >= size else np.concatenate([store, np.zeros(max(len(store), size), store.dtype)])
+
+
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that ignores case and splits at blanks and between letters and punctuation.
 
@@ -57,13 +62,17 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.number: dict[int, int] = {}
-        self.begin, self.ids = np.zeros(1, np.int64), np.zeros(0, "<i4")
+        self.begin, self.ids = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, "<i4")
 
     def _learn(self, hashes: list[int], parts: list[str]) -> None:
         found = [x.ids for x in self.library.encode_batch_fast(parts, add_special_tokens=False)]
-        self.number.update(zip(hashes, range(len(self.number), len(self.number) + len(hashes))))
-        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<i4")])
+        known = len(self.number)
+        ends = self.begin[known] + np.cumsum([len(x) for x in found], dtype=np.int64)
+        self.begin = _with_room(self.begin, known + 1 + len(found))
+        self.ids = _with_room(self.ids, int(ends[-1]))
+        self.ids[self.begin[known]:ends[-1]] = np.fromiter(chain.from_iterable(found), "<i4")
+        self.begin[known + 1:known + 1 + len(found)] = ends
+        self.number.update(zip(hashes, range(known, known + len(hashes))))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice of texts in order, and each text's first id (one extra at the end)."""
@@ -74,11 +83,13 @@ class WordTokenizer:
         if len(self.number) > self.keep:
             self._forget()
         hashes = hashes.tolist()
-        new = [k for k, h in enumerate(hashes) if h not in self.number]
-        if new:
+        number = np.fromiter(map(self.number.get, hashes, repeat(-1)), np.int64, len(hashes))
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            number[new] = np.arange(len(self.number), len(self.number) + len(new))
             text = data.tobytes()
             self._learn([hashes[k] for k in new], [text[start[at[k]]:end[at[k]]].decode() for k in new])
-        number = np.fromiter(map(self.number.__getitem__, hashes), np.int64, len(hashes))[part]
+        number = number[part]
         length = self.begin[number + 1] - self.begin[number]
         ends = np.concatenate([[0], np.cumsum(length)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.begin[number] - ends[:-1], length)]
