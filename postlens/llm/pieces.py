@@ -31,7 +31,7 @@ PART = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 class PieceEncoder:
     """Ids of whole texts, equal to those of the sentencepiece library without begin and end ids."""
 
-    def __init__(self, model: bytes, keep: int = 200_000):
+    def __init__(self, model: bytes, keep: int = 100_000):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         lib = self.library
         usable = [i for i in range(lib.get_piece_size())
@@ -65,11 +65,11 @@ class PieceEncoder:
     def compatible(self, a: int, b: int) -> bool:
         """Whether token ``b`` can follow token ``a`` (-1: the start of the text)."""
         try:
-            return self.fits[a, b]
+            return self.fits[a << 32 | b]
         except KeyError:
             left = [self.piece[a]] if a >= 0 else []
             found = self.merge("".join(left) + self.piece[b]) == [*left, self.piece[b]]
-            self.fits.add((a, b), found)
+            self.fits.add(a << 32 | b, found)
             return found
 
     def _ids(self, text: str) -> list[int]:
@@ -81,7 +81,7 @@ class PieceEncoder:
                 before = last[start]
                 if start and before < 0:
                     continue
-                fit = fits.get((before, token))
+                fit = fits.get(before << 32 | token)
                 if self.compatible(before, token) if fit is None else fit:
                     last[end + 1] = token
         ids, at = [], len(text)

@@ -84,7 +84,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 class Windows:
     """Excess length of words under the toxic dictionary; recent answers are remembered."""
 
-    def __init__(self, toxic: bytes, ordinary: bytes, keep: int = 300_000):
+    def __init__(self, toxic: bytes, ordinary: bytes, keep: int = 50_000):
         self.toxic, self.ordinary = _compressor(toxic), _compressor(ordinary)
         trained = [w + ">>>" for w in toxic.decode("utf-16-le", "surrogatepass").split(">>>")[:-1]]
         self.least = min((len(self.toxic.compress(w.encode("utf-16-le", "surrogatepass"))) for w in trained), default=None)
