@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import hashing
+from postlens.llm.batches import bound_batches
 from postlens.llm.components import connected_components
 from postlens.llm.joins import beside_texts
 from postlens.sources.tables import store_intermediate
@@ -188,6 +189,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, long_lis
     empty result.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     frequencies = spark.sparkContext.broadcast(shingle_frequencies(docs, words))
     profile = store_intermediate(shingle_profile(docs, words, percent, frequencies), "shingles")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import hashing
+from postlens.llm.batches import bound_batches
 
 #: Phrases that are labels by themselves.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
@@ -161,6 +162,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     agreeing share of a notice's rare words, or half of a share too small for a
     label.  Null and empty texts have no words.  All rows pass, repeated ones too.
     """
+    bound_batches(docs.sparkSession)
     phrases = {label: _hashes(p) for label, p in PHRASES.items()}
     vocabulary = np.unique(np.concatenate([*phrases.values(), *(_hashes(text) for _, text, _ in NOTICES)]))
     index = build_index(*document_frequencies(docs, vocabulary), vocabulary)

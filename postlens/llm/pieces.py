@@ -22,6 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.batches import bound_batches
 from postlens.llm.recent import Recent
 
 BLANK = "▁"
@@ -127,6 +128,7 @@ def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     All other columns pass through; an existing column ``ids`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_file))
 
     @F.pandas_udf("string")
@@ -150,6 +152,7 @@ def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
 
     Null texts count as empty: no ids, and an empty decoded text.
     """
+    bound_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_file))
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm import hashing
+from postlens.llm.batches import bound_batches
 
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -52,7 +53,7 @@ class WordTokenizer:
     remembers, by the parts' hashes.  After ``keep`` parts it starts anew.
     """
 
-    def __init__(self, definition: str, keep: int = 1_500_000):
+    def __init__(self, definition: str, keep: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -107,6 +108,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     Null and empty texts have the end id only.  Null doc_ids come first, rows that
     share a doc_id stand next to each other.  An empty table gives an empty file.
     """
+    bound_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     schema = pa.schema([("doc_id", pa.int64()), ("file_no", pa.int32()), ("file_start", pa.int64()),

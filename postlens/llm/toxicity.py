@@ -13,7 +13,6 @@ texts that the dictionaries of the other half haven't seen.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -23,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.batches import bound_batches
 from postlens.llm.recent import Recent
 
 #: Runs of letters; non-ASCII characters count as letters.
@@ -54,19 +54,17 @@ def _window(word: str) -> bytes:
     return f"<<<{word[:LONGEST]}>>>".encode("utf-16-le", "surrogatepass")
 
 
-def train_dictionary(here: Counter, there: Counter, n_here: int, n_there: int) -> bytes:
-    """The windows most typical of the texts counted in ``here``, the strongest last (nearest, so cheapest)."""
-    strength = {}
-    for word, k in here.items():
-        other = there[word]
-        if k < 3 or k / n_here < RATIO * (other + 0.5) / n_there:
-            continue
-        expected = (k + other) * n_here / (n_here + n_there)
-        value = 2 * (k * np.log(k / expected) + (other * np.log(other / (k + other - expected)) if other else 0))
-        if value >= EVIDENCE:
-            strength[word] = value
+def train_dictionary(names: list[str], here: np.ndarray, there: np.ndarray, n_here: int, n_there: int) -> bytes:
+    """The windows most typical of ``n_here`` texts, the strongest last (nearest, so cheapest).
+
+    ``here`` and ``there`` count the texts of either kind that have each word.
+    """
+    typical = np.flatnonzero((here >= 3) & (here / n_here >= RATIO * (there + 0.5) / n_there))
+    x, y = here[typical].astype(float), there[typical].astype(float)
+    expected = (x + y) * n_here / (n_here + n_there)
+    strength = 2 * (x * np.log(x / expected) + y * np.log(np.maximum(y, 1e-9) / (x + y - expected)))
     chosen, length = [], 0
-    for word in sorted(strength, key=lambda w: (-strength[w], w)):
+    for value, word in sorted((-s, names[w]) for s, w in zip(strength.tolist(), typical.tolist()) if s >= EVIDENCE):
         if length > DICTIONARY_CHARS:
             break
         chosen.append(word)
@@ -84,7 +82,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 class Windows:
     """Excess length of words under the toxic dictionary; recent answers are remembered."""
 
-    def __init__(self, toxic: bytes, ordinary: bytes, keep: int = 50_000):
+    def __init__(self, toxic: bytes, ordinary: bytes, keep: int = 150_000):
         self.toxic, self.ordinary = _compressor(toxic), _compressor(ordinary)
         trained = [w + ">>>" for w in toxic.decode("utf-16-le", "surrogatepass").split(">>>")[:-1]]
         self.least = min((len(self.toxic.compress(w.encode("utf-16-le", "surrogatepass"))) for w in trained), default=None)
@@ -109,12 +107,14 @@ class Windows:
         return sum(excess(w) <= slack for w in words)
 
 
-def _dictionaries(words: list[set[str]], toxic: np.ndarray) -> tuple[bytes, bytes]:
-    seen = (Counter(), Counter())
-    for w, t in zip(words, toxic):
-        seen[int(t)].update(w)
-    n = max(1, int((~toxic).sum())), max(1, int(toxic.sum()))
-    return train_dictionary(seen[1], seen[0], n[1], n[0]), train_dictionary(seen[0], seen[1], n[0], n[1])
+def _dictionaries(names: list[str], words: list[np.ndarray], toxic: np.ndarray) -> tuple[bytes, bytes]:
+    """The toxic and the ordinary dictionary from texts given as numbers of their distinct words."""
+    seen, n = [], []
+    for kind in (~toxic, toxic):
+        held = [words[i] for i in np.flatnonzero(kind)]
+        seen.append(np.bincount(np.concatenate([np.zeros(0, np.int64), *held]), minlength=len(names)))
+        n.append(max(1, len(held)))
+    return train_dictionary(names, seen[1], seen[0], n[1], n[0]), train_dictionary(names, seen[0], seen[1], n[0], n[1])
 
 
 def _evidence(count: np.ndarray, words: np.ndarray, by_chance: float) -> np.ndarray:
@@ -128,17 +128,19 @@ def train(texts: list[str | None], toxic: list[bool]) -> Model:
     toxic = first["toxic"].to_numpy(bool)
     if toxic.all() or not toxic.any():
         return Model(b"", b"")
-    words = [distinct_words(t) for t in first["text"]]
+    number: dict[str, int] = {}
+    words = [np.fromiter((number.setdefault(w, len(number)) for w in sorted(distinct_words(t))), np.int64) for t in first["text"]]
+    names = list(number)
     length = np.array([len(w) for w in words], float)
     half = np.zeros(len(words), bool)
     for kind in (toxic, ~toxic):
         half[np.flatnonzero(kind)[::2]] = True
     counts = np.zeros((4, len(words)))
     for learn in (half, ~half):
-        windows = Windows(*_dictionaries([w for w, h in zip(words, learn) if h], toxic[learn]))
+        windows = Windows(*_dictionaries(names, [w for w, h in zip(words, learn) if h], toxic[learn]), keep=1000)
+        excess = np.array([windows.excess(w) for w in names])
         for i in np.flatnonzero(~learn):
-            for slack in range(4):
-                counts[slack, i] = windows.counts(words[i], slack)
+            counts[:, i] = [(excess[words[i]] <= slack).sum() for slack in range(4)]
     best = None
     for slack, count in enumerate(counts):
         by_chance = float(np.minimum(count, TOP_COUNT)[~toxic].sum() / max(1, length[~toxic].sum()))
@@ -151,7 +153,7 @@ def train(texts: list[str | None], toxic: list[bool]) -> Model:
         loss = -np.log(np.where(toxic, table[evidence], 1 - table[evidence])).sum()
         if best is None or loss < best[0]:
             best = loss, slack, by_chance, tuple(table.tolist())
-    return Model(*_dictionaries(words, toxic), *best[1:])
+    return Model(*_dictionaries(names, words, toxic), *best[1:])
 
 
 @lru_cache(maxsize=2)
@@ -187,6 +189,8 @@ def with_toxicity(docs: DataFrame, model: Model, out: str = "score") -> DataFram
     Null and empty texts score as texts without toxic windows.  All other
     columns pass through; an existing column named ``out`` is replaced.
     """
+    bound_batches(docs.sparkSession)
+
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:
         return score_texts(model, text)
