@@ -23,7 +23,9 @@ ARCHIVE_TIME = (
     r"\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
 )
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
-EPOCH_MILLIS = r"^\d{1,16}$"
+DIGITS = r"^\d+$"
+# The last millisecond that a timestamp can hold, rounded down.
+LAST_MILLIS = 9_223_372_036_854_000
 
 
 def _c(c: Column | str) -> Column:
@@ -63,14 +65,15 @@ def parse_document_time(text: Column | str) -> Column:
     """Timestamp of a live document's ``date``: ISO-8601 text or epoch millis."""
     t = _c(text)
     iso = F.when(t.rlike(ISO_TIME), F.try_to_timestamp(t))
-    millis = F.when(t.rlike(EPOCH_MILLIS), F.timestamp_millis(t.cast("long")))
+    number = F.when(t.rlike(DIGITS), t.try_cast("long"))
+    millis = F.timestamp_millis(F.when(number <= LAST_MILLIS, number))
     return F.coalesce(iso, millis)
 
 
 def document_epoch_millis(text: Column | str) -> Column:
     """A live document's ``date`` as epoch milliseconds (digits taken as is)."""
     t = _c(text)
-    digits = F.when(t.rlike(EPOCH_MILLIS), t.cast("long"))
+    digits = F.when(t.rlike(DIGITS), t.try_cast("long"))
     iso = F.when(t.rlike(ISO_TIME), F.unix_millis(F.try_to_timestamp(t)))
     return F.coalesce(digits, iso)
 

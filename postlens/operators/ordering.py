@@ -4,7 +4,9 @@ Spark runs a window with an ``orderBy`` but no ``partitionBy`` in one task.
 These helpers give the same results at any size: rows are range-partitioned
 on the sort key, numbered or summed inside each partition, and shifted by
 the totals of the partitions before them (a table of one row per partition,
-or per partition and group, which is small and broadcast).
+or per partition and group, which is small and broadcast).  Range limits come
+from a sample and differ between two runs of one plan, so the partitioned rows
+are stored with their partition's number before they are counted and numbered.
 """
 
 from __future__ import annotations
@@ -12,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.sources.tables import store_intermediate
+
 
 def _parted(df: DataFrame, keys: list) -> DataFrame:
-    return df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    return store_intermediate(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()), "ordered")
 
 
 def number_within(df: DataFrame, group: str | None, order: list[str | Column], out: str = "seq") -> DataFrame:

@@ -75,7 +75,7 @@ def stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_posts_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_dir(spark, "posts-per-minute")
     live.run_posts_per_minute(spark, tables_dir, STATUS_FILES, f"{root}/sink", f"{root}/checkpoint")
-    return live.latest_values(spark, f"{root}/sink", "minute").select("minute", "statuses")
+    return live.posts_per_minute(spark, f"{root}/sink")
 
 
 def stream_state_sentiment(spark: SparkSession, tables_dir: str, subjects: list[str] = SUBJECTS) -> DataFrame:

@@ -87,15 +87,9 @@ def write_topic_archive(decoded: DataFrame, root: str) -> None:
     sorted within their task, not shuffled by partition value, so a hot
     topic-day is written by many tasks in parallel.
     """
-    spark = decoded.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (with_event_day(decoded).select(*ARCHIVE_COLUMNS)
-         .sortWithinPartitions("topic", "day")
-         .write.mode("overwrite").partitionBy("topic", "day").parquet(root))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    (with_event_day(decoded).select(*ARCHIVE_COLUMNS)
+     .sortWithinPartitions("topic", "day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic", "day").parquet(root))
 
 
 ARCHIVE_READ_SCHEMA = T.StructType(

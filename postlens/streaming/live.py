@@ -18,9 +18,6 @@ Exactly-once output comes from two mechanisms:
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,10 +25,8 @@ from pyspark.sql import types as T
 from postlens import schemas
 from postlens.operators import geo, ordering, routing, sentiment
 from postlens.sources import archive
+from postlens.sources.tables import store_intermediate
 
-# How long after its first delivery a redelivered status is still recognised,
-# and how late an event may arrive and still be counted in its minute.
-LATE_DELAY = "2 days"
 # File formats of the topic streams: a short name and the data source that writes it.
 RECORD_FORMATS = {
     "parquet": "parquet",
@@ -62,33 +57,21 @@ def _run(writer) -> None:
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str], fmt: str = "parquet") -> None:
     """Write one micro-batch into its own partition, replacing an earlier attempt."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").partitionBy(*partitions, "batch_id").format(fmt).save(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-
-def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """A table written by earlier batches, or None before the first batch wrote it."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions, "batch_id").format(fmt).save(path))
+
+
+def _earlier_batches(spark: SparkSession, path: str, schema: str, partitions: list[str], batch_id: int) -> DataFrame:
+    """What batches before ``batch_id`` wrote to a table, which is created empty if it doesn't exist."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partitions, "batch_id").parquet(path)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def _counters_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """Last sequence number per topic after all batches before ``batch_id``."""
-    schema = "topic string, last_seq bigint, batch_id bigint"
-    saved = _read_if_written(spark, path, schema)
-    if saved is None:
-        return spark.createDataFrame([], "topic string, last_seq bigint")
-    return saved.where(F.col("batch_id") < batch_id).groupBy("topic").agg(F.max("last_seq").alias("last_seq"))
+    saved = _earlier_batches(spark, path, "topic string, last_seq bigint, batch_id bigint", [], batch_id)
+    return saved.groupBy("topic").agg(F.max("last_seq").alias("last_seq"))
 
 
 def ingest_batch(routed: DataFrame, batch_id: int, out_root: str, checkpoint: str,
@@ -96,7 +79,8 @@ def ingest_batch(routed: DataFrame, batch_id: int, out_root: str, checkpoint: st
     """Number one micro-batch per topic and deliver records and documents.
 
     Records go to one folder per topic as encoded messages in
-    ``record_format`` files; documents go to the search landing.
+    ``record_format`` files, in the order of their numbers within and between
+    files; documents go to the search landing.
     """
     spark = routed.sparkSession
     counters = f"{checkpoint}/counters"
@@ -106,7 +90,8 @@ def ingest_batch(routed: DataFrame, batch_id: int, out_root: str, checkpoint: st
                 .withColumn("seq", F.col("_local_seq") + F.coalesce("last_seq", F.lit(0)))
                 .drop("_local_seq", "last_seq")).persist()
     wire = routing.wire_records(numbered)
-    published = wire.select("topic", "seq", routing.message_value(wire).alias("value"))
+    published = (wire.select("topic", "seq", routing.message_value(wire).alias("value"))
+                 .repartitionByRange("topic", "seq").sortWithinPartitions("topic", "seq"))
     _overwrite_batch(published, f"{out_root}/records", batch_id, ["topic"], RECORD_FORMATS[record_format])
     docs = routing.documents(wire, keep_seq=True)
     _overwrite_batch(docs, f"{out_root}/documents", batch_id, ["topic"])
@@ -167,62 +152,53 @@ def run_stream_archive(spark: SparkSession, source_dir: str, pattern: str, root:
     _run(writer)
 
 
-def _upsert_sink(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, path, batch_id, [])
-    return write
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """The earliest delivery of each status in a batch (received time, then content), with its event day."""
+    order = F.struct("received_at", "text", "user_location", "created_at")
+    first = batch.groupBy("status_id").agg(F.min_by(order, order).alias("_f"))
+    return first.select("status_id", "_f.*").withColumn("day", F.to_date("created_at"))
+
 
+def unseen(firsts: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """The statuses that no earlier batch had; their ids are noted for later batches.
 
-def latest_values(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The newest value of each key in an update-mode sink."""
-    saved = spark.read.parquet(path)
-    cols = [c for c in saved.columns if c not in (key, "batch_id")]
-    latest = saved.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
-    return latest.select(key, "_v.*")
+    A redelivered status keeps its creation time, so ids are kept by event day and
+    a batch is compared with its own days only, however late it arrives.  A
+    replayed batch replaces the ids that its first attempt noted.
+    """
+    spark, path = firsts.sparkSession, f"{checkpoint}/seen"
+    seen = _earlier_batches(spark, path, "status_id bigint, batch_id bigint, day date", ["day"], batch_id)
+    days = [r["day"] for r in firsts.select("day").distinct().collect()]
+    seen = seen.where(F.col("day").isin([d for d in days if d]) | F.col("day").isNull()).select("status_id")
+    # Stored, because the next line changes a table that this one reads.
+    fresh = store_intermediate(firsts.join(seen, "status_id", "left_anti"), "fresh")
+    _overwrite_batch(fresh.select("status_id", "day"), path, batch_id, ["day"])
+    return fresh
 
 
 def run_posts_per_minute(spark: SparkSession, source_dir: str, pattern: str, sink: str, checkpoint: str,
-                         delay: str = LATE_DELAY, max_files: int | None = None) -> None:
-    """Running distinct statuses per event-time minute, updated as deliveries arrive."""
+                         max_files: int | None = None) -> None:
+    """Distinct statuses per event-time minute, added up batch by batch, late arrivals included."""
     statuses = read_stream(spark, source_dir, pattern, schemas.STATUS, max_files)
-    counts = (statuses.withWatermark("created_at", delay)
-              .dropDuplicates(["status_id", "created_at"])
-              .groupBy(F.window("created_at", "1 minute").alias("w"))
-              .agg(F.count(F.lit(1)).alias("statuses"))
-              .select(F.col("w.start").alias("minute"), "statuses"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_sink(sink))
-         .option("checkpointLocation", checkpoint))
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(first_deliveries(batch), batch_id, checkpoint)
+        counts = fresh.groupBy(F.date_trunc("minute", "created_at").alias("minute")).agg(F.count(F.lit(1)).alias("statuses"))
+        _overwrite_batch(counts, sink, batch_id, [])
 
-def first_deliveries(batch: DataFrame) -> DataFrame:
-    """The earliest delivery of each status in a batch (received time, then content)."""
-    first = batch.groupBy("status_id").agg(
-        F.min_by(F.struct("received_at", "text", "user_location"), F.struct("received_at", "text", "user_location"))
-        .alias("_f"))
-    return first.select("status_id", "_f.*").withColumn("day", F.to_date("received_at"))
+    _run(statuses.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/query"))
+
+
+def posts_per_minute(spark: SparkSession, sink: str) -> DataFrame:
+    """(minute, statuses) over all batches so far."""
+    return spark.read.schema("minute timestamp, statuses bigint, batch_id bigint").parquet(sink).groupBy("minute").agg(
+        F.sum("statuses").alias("statuses"))
 
 
 def state_sentiment_batch(batch: DataFrame, batch_id: int, root: str, checkpoint: str, states: DataFrame,
-                          cities: DataFrame, lexicon: DataFrame, subjects: list[str], horizon_days: int = 2) -> None:
-    """Fold one micro-batch into per-state partial sums, each status counted once.
-
-    Statuses already seen in earlier batches are removed with an anti-join
-    against the seen-id table kept in the checkpoint folder, read only for
-    the days a redelivery can reach (``horizon_days`` before the batch); the
-    batch's new ids and its partial sums are written into the batch's own
-    partitions, so a replay replaces them.
-    """
-    spark = batch.sparkSession
-    firsts = first_deliveries(batch).persist()
-    lo = firsts.agg(F.min("day")).first()[0]
-    seen_path = f"{checkpoint}/seen"
-    fresh = firsts
-    seen = _read_if_written(spark, seen_path, "status_id bigint, batch_id bigint, day date")
-    if lo is not None and seen is not None:
-        recent = seen.where((F.col("batch_id") < batch_id) & (F.col("day") >= F.date_sub(F.lit(lo), horizon_days)))
-        fresh = firsts.join(recent.select("status_id"), "status_id", "left_anti")
-    fresh = fresh.persist()
-    _overwrite_batch(fresh.select("status_id", "day"), seen_path, batch_id, ["day"])
+                          cities: DataFrame, lexicon: DataFrame, subjects: list[str]) -> None:
+    """Fold one micro-batch into per-state partial sums, each status counted once."""
+    fresh = unseen(first_deliveries(batch), batch_id, checkpoint)
     texts = fresh.where(F.col("text").isNotNull())
     located = geo.resolve_location(texts, "user_location", "parsed_location", states, cities, drop_unresolved=True)
     scored = sentiment.add_text_subject_sentiment(located, "text", lexicon, subjects)
@@ -230,8 +206,6 @@ def state_sentiment_batch(batch: DataFrame, batch_id: int, root: str, checkpoint
     partial = scored.groupBy("parsed_location").agg(F.count(F.lit(1)).alias("statuses"),
                                                     *[F.sum(c).alias(c) for c in cols])
     _overwrite_batch(partial, f"{root}/partials", batch_id, [])
-    fresh.unpersist()
-    firsts.unpersist()
 
 
 def run_state_sentiment(spark: SparkSession, source_dir: str, pattern: str, root: str, checkpoint: str,

@@ -1,10 +1,13 @@
 """Streams equal the batch result, survive restarts and replays, and add nothing on reruns."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from postlens.operators import ordering
 from postlens.plans import live as live_plans
 from postlens.sources import archive
 from postlens.sources.tables import read_table
@@ -73,7 +76,7 @@ def test_posts_per_minute_across_batches(spark, tiny_dir):
     live.run_posts_per_minute(spark, landing, "*.parquet", f"{root}/sink", f"{root}/ck")
     second.coalesce(1).write.mode("append").parquet(landing)
     live.run_posts_per_minute(spark, landing, "*.parquet", f"{root}/sink", f"{root}/ck")
-    got = {r["minute"]: r["statuses"] for r in live.latest_values(spark, f"{root}/sink", "minute").collect()}
+    got = {r["minute"]: r["statuses"] for r in live.posts_per_minute(spark, f"{root}/sink").collect()}
     want = statuses.groupBy(F.date_trunc("minute", "created_at").alias("m")).agg(F.count_distinct("status_id").alias("n"))
     assert got == {r["m"]: r["n"] for r in want.collect()}
 
@@ -143,3 +146,46 @@ def test_publish_formats_decode_alike(spark, tiny_dir):
     got = {fmt: sorted(map(tuple, streams.stream_publish(spark, tiny_dir, fmt).collect()))
            for fmt in ("parquet", "json", "avro")}
     assert got["parquet"] == got["json"] == got["avro"] and got["avro"]
+
+
+def test_numbering_at_a_million_rows(spark, tmp_path):
+    # Made-up statuses; the text is outside the sort key and makes partitions differ in size.
+    rows = spark.range(0, 1_000_000, 1, 16).select(
+        F.when(F.col("id") % 10 < 3, "pellam").otherwise("vantor").alias("topic"), (F.hash("id") % 1000).alias("received_at"),
+        F.col("id").alias("status_id"), F.repeat(F.lit("words "), (F.col("id") % 7).cast("int")).alias("text"))
+    rows.write.parquet(f"{tmp_path}/rows")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        numbered = ordering.number_within(spark.read.parquet(f"{tmp_path}/rows"), "topic", ["received_at", "status_id"])
+        found = numbered.groupBy("topic").agg(F.count("*"), F.count_distinct("seq"), F.min("seq"), F.max("seq")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, found)) == [("pellam", 300_000, 300_000, 1, 300_000), ("vantor", 700_000, 700_000, 1, 700_000)]
+
+
+def test_messages_are_written_in_order(spark, tiny_dir, tmp_path):
+    live.ingest_batch(live_plans.stream_route(spark, tiny_dir), 0, f"{tmp_path}/out", f"{tmp_path}/ck")
+    folders = [os.path.join(d, f) for d, _, files in os.walk(f"{tmp_path}/out/records") for f in sorted(files) if f.endswith(".parquet")]
+    last = {}
+    for path in folders:
+        topic = os.path.dirname(path)
+        for seq in pq.read_table(path, partitioning=None)["seq"].to_pylist():
+            assert seq == last.get(topic, 0) + 1
+            last[topic] = seq
+    assert len(last) == 3
+
+
+def test_deliveries_ten_days_late_count_once(spark, tmp_path):
+    day = dt.datetime(2024, 10, 28, 12, 0)
+    # Made-up statuses: one is delivered again ten days later, one arrives ten days after its time.
+    columns = "status_id long, received_at timestamp, created_at timestamp, text string, screen_name string, user_name string, user_location string, lang string"
+    row = lambda i, received, created: (i, received, created, "x", "s", "u", None, "en")
+    batches = [[row(1, day, day), row(2, day, day)],
+               [row(9, day + dt.timedelta(days=10), day + dt.timedelta(days=10))],
+               [row(1, day + dt.timedelta(days=10), day), row(3, day + dt.timedelta(days=10), day + dt.timedelta(seconds=5))]]
+    for rows in batches:
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        live.run_posts_per_minute(spark, f"{tmp_path}/in", "*.parquet", f"{tmp_path}/sink", f"{tmp_path}/ck")
+    found = {r.minute: r.statuses for r in live.posts_per_minute(spark, f"{tmp_path}/sink").collect()}
+    assert found == {day: 3, day + dt.timedelta(days=10): 1}
