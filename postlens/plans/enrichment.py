@@ -176,11 +176,11 @@ def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_posts(posts: DataFrame, stop_words: DataFrame, states: DataFrame, cities: DataFrame,
                  edges: DataFrame, lexicon: DataFrame, subjects: list[str] = SUBJECTS) -> DataFrame:
-    """Date parts, language, state (unlocated dropped) and subject sentiment."""
+    """Date parts, language, state and subject sentiment; unlocated posts are dropped before their text is read."""
     day, month = date_parts(F.col("date"))
     dated = posts.withColumn("day", day).withColumn("month", month)
-    with_lang = language.detect_language(dated, "content", "language", stop_words)
-    located = geo.resolve_location(with_lang, "location", "parsed_location", states, cities, drop_unresolved=True)
+    located = geo.resolve_location(dated, "location", "parsed_location", states, cities, drop_unresolved=True)
+    located = language.detect_language(located, "content", "language", stop_words).select(*dated.columns, "language", "parsed_location")
     return sentiment.add_subject_sentiment(located, "id", edges, lexicon, subjects)
 
 
@@ -201,8 +201,8 @@ def _enrich_archive_job(spark: SparkSession, tables_dir: str, subjects: list[str
     return spark.read.schema(enriched.schema).parquet(target), rows
 
 
-def enrich_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _enrich_archive_job(spark, tables_dir)[0]
+def enrich_archive(spark: SparkSession, tables_dir: str, subjects: list[str] = SUBJECTS) -> DataFrame:
+    return _enrich_archive_job(spark, tables_dir, subjects)[0]
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,8 +232,8 @@ def enrich_live(spark: SparkSession, tables_dir: str, subjects: list[str] = SUBJ
     """Language, state and stand-in subject sentiment of decoded live posts."""
     docs = real_content(parse_documents(spark, tables_dir).where(F.col("corrupt_record").isNull()))
     states, cities = _gazetteers(spark, tables_dir)
-    with_lang = language.detect_language(docs, "content", "language", read_table(spark, tables_dir, "stop_words"))
-    located = geo.resolve_location(with_lang, "location", "parsed_location", states, cities, drop_unresolved=True)
+    located = geo.resolve_location(docs, "location", "parsed_location", states, cities, drop_unresolved=True)
+    located = language.detect_language(located, "content", "language", read_table(spark, tables_dir, "stop_words"))
     scored = sentiment.add_text_subject_sentiment(located, "content", read_table(spark, tables_dir, "lexicon"), subjects)
     return scored.select("topic", "username", "content", "location", "date", "language", "parsed_location",
                          *[sentiment.score_column(s) for s in subjects])
@@ -243,7 +243,7 @@ def combined_dataset(spark: SparkSession, tables_dir: str, topic: str = LIVE_TOP
                      subjects: list[str] = SUBJECTS) -> DataFrame:
     """Archive and one live topic in the common shape, stored as one table."""
     cols = ["content", "parsed_location", *[sentiment.score_column(s) for s in subjects]]
-    arch = enrich_archive(spark, tables_dir).select(F.lit("archive").alias("source"), *cols)
+    arch = enrich_archive(spark, tables_dir, subjects).select(F.lit("archive").alias("source"), *cols)
     live = enrich_live(spark, tables_dir, subjects).where(F.col("topic") == topic)
     both = arch.unionByName(live.select(F.lit("live").alias("source"), *cols))
     return store(both, job_dir(spark, "combined"))
@@ -251,7 +251,7 @@ def combined_dataset(spark: SparkSession, tables_dir: str, topic: str = LIVE_TOP
 
 def join_subject_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive vantor averages beside live pellam averages, full outer join by state."""
-    left = state_averages(enrich_archive(spark, tables_dir), ["vantor"])
+    left = state_sentiment(spark, tables_dir, ["vantor"])
     right = state_averages(enrich_live(spark, tables_dir), ["pellam"])
     return left.join(right, "parsed_location", "full")
 

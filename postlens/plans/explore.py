@@ -193,6 +193,15 @@ def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tags(spark, tables_dir).groupBy("source", "tag").agg(F.count(F.lit(1)).alias("count"))
 
 
+def hashtag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered pairs of different hashtags used in one post, each tag's companions ranked by the number of posts."""
+    tags = F.array_distinct(F.transform(tx.hashtags("full_text"), F.lower))
+    pairs = (_raw(spark, tables_dir).select(tags.alias("tags")).where(F.size("tags") > 1)
+             .select("tags", F.explode("tags").alias("tag")).select("tag", F.explode("tags").alias("other")).where("tag != other"))
+    counts = pairs.groupBy("tag", "other").agg(F.count(F.lit(1)).alias("posts"))
+    return ordering.number_within(counts, "tag", [F.desc("posts"), F.asc("other")], "rank").withColumn("rank", F.col("rank").cast("int"))
+
+
 def top_hashtags(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     counts = hashtag_counts(spark, tables_dir)
     tops = [profile.top_k(counts.where(F.col("source") == s), "tag", k) for s in ("text", "bio")]
@@ -237,6 +246,12 @@ def mention_flags(spark: SparkSession, tables_dir: str, subjects: list[str] = SU
     return posts.select("id", *[tx.mention_flag("full_text", s).alias(f"{s}_mention") for s in subjects])
 
 
+def mention_counts(spark: SparkSession, tables_dir: str, subjects: list[str] = SUBJECTS) -> DataFrame:
+    """How many archive rows do (1) and don't (-1) mention each subject."""
+    flags = F.array(*[F.struct(F.lit(s).alias("subject"), tx.mention_flag("full_text", s).cast("int").alias("mention")) for s in subjects])
+    return _raw(spark, tables_dir).select(F.inline(flags)).groupBy("subject", "mention").agg(F.count(F.lit(1)).alias("count"))
+
+
 def content_words_expr(stop_words: DataFrame):
     """Word tokens whose lower-case form is neither an English stop word nor an extra."""
     dropped = sorted(set(StopLists(stop_words).lists.get("english", [])) | set(EXTRA_STOP_WORDS))

@@ -125,8 +125,8 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fv", array_to_vector("features"))
 
 
-def fit_regressions(rows: DataFrame, models_dir: str | None = None) -> dict[str, DataFrame]:
-    """Fit the forest and the tree on 'train' rows; predictions for 'test' rows."""
+def fit_regressions(rows: DataFrame, models_dir: str | None = None, models: tuple[str, ...] = ("forest", "tree")) -> dict[str, DataFrame]:
+    """Fit the named models on 'train' rows; predictions for 'test' rows."""
     data = _vectors(with_split(rows, REGRESSION_TEST_SHARE))
     train = data.where(F.col("split") == "train").persist()
     test = data.where(F.col("split") == "test")
@@ -138,8 +138,8 @@ def fit_regressions(rows: DataFrame, models_dir: str | None = None) -> dict[str,
                                       minInstancesPerNode=MIN_LEAF_ROWS, seed=SEED),
     }
     out = {}
-    for name, est in estimators.items():
-        model = est.fit(train)
+    for name in models:
+        model = estimators[name].fit(train)
         if models_dir:
             model.write().overwrite().save(f"{models_dir}/{name}")
         out[name] = model.transform(test).select("id", "influence", "prediction")
@@ -148,11 +148,11 @@ def fit_regressions(rows: DataFrame, models_dir: str | None = None) -> dict[str,
 
 
 def forest_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fit_regressions(influence_features(spark, tables_dir))["forest"]
+    return fit_regressions(influence_features(spark, tables_dir), models=("forest",))["forest"]
 
 
 def tree_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fit_regressions(influence_features(spark, tables_dir))["tree"]
+    return fit_regressions(influence_features(spark, tables_dir), models=("tree",))["tree"]
 
 
 def regression_metrics_of(preds: dict[str, DataFrame], label: str = "influence") -> DataFrame:

@@ -61,6 +61,11 @@ def scan_topic_days(spark: SparkSession, tables_dir: str, topic: str = "vantor",
     return archive.scan_topic_days(spark, _build_archive(spark, tables_dir), topic, days)
 
 
+def scan_topic(spark: SparkSession, tables_dir: str, topic: str = "vantor") -> DataFrame:
+    """One topic's whole archive, whatever the day; only that topic's folders are read."""
+    return archive.read_topic_archive(spark, _build_archive(spark, tables_dir)).where(F.col("topic") == topic)
+
+
 def scan_all_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.read_topic_archive(spark, _build_archive(spark, tables_dir))
 

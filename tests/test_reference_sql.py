@@ -44,6 +44,8 @@ QUERIES = {
     "posts_per_minute": explore.posts_per_minute,
     "histogram": explore.histogram,
     "mention_flags": explore.mention_flags,
+    "mention_counts": explore.mention_counts,
+    "hashtag_cooccurrence": explore.hashtag_cooccurrence,
     "content_words": explore.content_words,
     "word_counts": explore.word_counts,
     "top_words": explore.top_words,
