@@ -127,11 +127,11 @@ def cut_lines(docs: DataFrame, min_words: int) -> DataFrame:
     return found.groupBy("doc").agg(F.collect_set("at").alias("cut"))
 
 
-def remove_shared_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
+def remove_shared_passages(docs: DataFrame, min_words: int = 40, out: str = "cut_lines") -> DataFrame:
     """``docs`` with shared passages deleted from all documents but the first that holds them.
 
-    Returns all rows and columns; ``text`` is replaced, and ``cut_lines`` (int)
-    counts the deleted lines.  Documents are ordered by doc_id, then by a hash of
+    Returns all rows and columns; ``text`` is replaced, and the column named
+    ``out`` (int) counts the deleted lines.  Documents are ordered by doc_id, then by a hash of
     their text.  Lines are compared without leading and trailing blanks; blank
     lines never break a block.  Words are counted by blanks.  A passage repeated
     only inside one document stays, as do equal rows with one doc_id.  An exact
@@ -140,9 +140,9 @@ def remove_shared_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
     """
     doc = F.struct(F.col("doc_id"), F.xxhash64("text").alias("variant"))
     cuts = cut_lines(docs.select(doc.alias("doc"), "text"), min_words)
-    cuts = cuts.select(F.col("doc.doc_id").alias("_id"), F.col("doc.variant").alias("_variant"), F.col("cut").alias("_cut"))
+    cuts = cuts.select(F.col("doc.doc_id").alias("_id"), F.col("doc.variant").alias("_variant"), F.col("cut").alias("_deleted"))
     cuts = beside_texts(cuts, "cuts")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_cut", i)), "\n")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_deleted", i)), "\n")
     joined = docs.join(cuts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_variant")), "left")
-    return (joined.withColumn("cut_lines", F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")))
-            .withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(kept)).drop("_id", "_variant", "_cut"))
+    return (joined.withColumn(out, F.when(F.col("_deleted").isNull(), 0).otherwise(F.size("_deleted")))
+            .withColumn("text", F.when(F.col("_deleted").isNull(), F.col("text")).otherwise(kept)).drop("_id", "_variant", "_deleted"))
