@@ -174,6 +174,16 @@ def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.ingest_archive(raw, job_dir(spark, "archive"))
 
 
+def refresh_archive(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
+    """Each archived status once, with its newest counts: the archive's rows are merged into a stored table in batches."""
+    raw = read_table(spark, tables_dir, "raw_posts")
+    table = job_dir(spark, "statuses")
+    part = F.pmod(F.xxhash64("id", "retweet_count", "favorite_count"), F.lit(batches))
+    for batch in range(batches):
+        archive.merge_statuses(raw.where(part == batch), table)
+    return archive.read_merged_statuses(spark, table).drop("id_range")
+
+
 def enrich_posts(posts: DataFrame, stop_words: DataFrame, states: DataFrame, cities: DataFrame,
                  edges: DataFrame, lexicon: DataFrame, subjects: list[str] = SUBJECTS) -> DataFrame:
     """Date parts, language, state and subject sentiment; unlocated posts are dropped before their text is read."""

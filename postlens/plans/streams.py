@@ -78,6 +78,13 @@ def stream_posts_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.posts_per_minute(spark, f"{root}/sink")
 
 
+def stream_trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hour's hashtags of the live stream, those that grew most over the hour before first."""
+    root = job_dir(spark, "hashtags-per-hour")
+    live.run_hashtags_per_hour(spark, tables_dir, STATUS_FILES, f"{root}/sink", f"{root}/checkpoint")
+    return live.trending_hashtags(spark, f"{root}/sink")
+
+
 def stream_state_sentiment(spark: SparkSession, tables_dir: str, subjects: list[str] = SUBJECTS) -> DataFrame:
     root = job_dir(spark, "state-sentiment")
     live.run_state_sentiment(spark, tables_dir, STATUS_FILES, f"{root}/out", f"{root}/checkpoint",

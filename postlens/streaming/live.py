@@ -18,11 +18,12 @@ Exactly-once output comes from two mechanisms:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens import schemas
+from postlens.functions.text import hashtags
 from postlens.operators import geo, ordering, routing, sentiment
 from postlens.sources import archive
 from postlens.sources.tables import store_intermediate
@@ -159,20 +160,21 @@ def first_deliveries(batch: DataFrame) -> DataFrame:
     return first.select("status_id", "_f.*").withColumn("day", F.to_date("created_at"))
 
 
-def unseen(firsts: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
-    """The statuses that no earlier batch had; their ids are noted for later batches.
+def unseen(firsts: DataFrame, batch_id: int, checkpoint: str, key: tuple[str, ...] = ("status_id",)) -> DataFrame:
+    """The rows whose ``key`` no earlier batch had; the keys are noted for later batches.
 
-    A redelivered status keeps its creation time, so ids are kept by event day and
+    A redelivered status keeps its creation time, so keys are kept by event day and
     a batch is compared with its own days only, however late it arrives.  A
-    replayed batch replaces the ids that its first attempt noted.
+    replayed batch replaces the keys that its first attempt noted.
     """
     spark, path = firsts.sparkSession, f"{checkpoint}/seen"
-    seen = _earlier_batches(spark, path, "status_id bigint, batch_id bigint, day date", ["day"], batch_id)
+    types = dict(firsts.dtypes)
+    seen = _earlier_batches(spark, path, ", ".join(f"{k} {types[k]}" for k in key) + ", batch_id bigint, day date", ["day"], batch_id)
     days = [r["day"] for r in firsts.select("day").distinct().collect()]
-    seen = seen.where(F.col("day").isin([d for d in days if d]) | F.col("day").isNull()).select("status_id")
+    seen = seen.where(F.col("day").isin([d for d in days if d]) | F.col("day").isNull()).select(*key)
     # Stored, because the next line changes a table that this one reads.
-    fresh = store_intermediate(firsts.join(seen, "status_id", "left_anti"), "fresh")
-    _overwrite_batch(fresh.select("status_id", "day"), path, batch_id, ["day"])
+    fresh = store_intermediate(firsts.join(seen, list(key), "left_anti"), "fresh")
+    _overwrite_batch(fresh.select(*key, "day"), path, batch_id, ["day"])
     return fresh
 
 
@@ -195,6 +197,31 @@ def posts_per_minute(spark: SparkSession, sink: str) -> DataFrame:
         F.sum("statuses").alias("statuses"))
 
 
+def run_hashtags_per_hour(spark: SparkSession, source_dir: str, pattern: str, sink: str, checkpoint: str,
+                          max_files: int | None = None) -> None:
+    """Distinct statuses per event hour and lower-cased hashtag, added up batch by batch, late arrivals included."""
+    statuses = read_stream(spark, source_dir, pattern, schemas.STATUS, max_files)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        tags = batch.select("status_id", F.date_trunc("hour", "created_at").alias("hour"), F.to_date("created_at").alias("day"),
+                            F.explode(F.transform(hashtags("text"), F.lower)).alias("tag")).distinct()
+        fresh = unseen(tags, batch_id, checkpoint, ("status_id", "hour", "tag"))
+        _overwrite_batch(fresh.groupBy("hour", "tag").agg(F.count(F.lit(1)).alias("statuses")), sink, batch_id, [])
+
+    _run(statuses.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/query"))
+
+
+def trending_hashtags(spark: SparkSession, sink: str) -> DataFrame:
+    """(hour, tag, statuses, growth, rank) over all batches so far: each hour's tags by their growth over the hour before."""
+    counts = (spark.read.schema("hour timestamp, tag string, statuses bigint, batch_id bigint").parquet(sink)
+              .groupBy("hour", "tag").agg(F.sum("statuses").alias("statuses")))
+    earlier = Window.partitionBy("tag").orderBy("hour")
+    follows = F.lag("hour").over(earlier) == F.col("hour") - F.expr("interval 1 hour")
+    growth = F.col("statuses") - F.when(follows, F.lag("statuses").over(earlier)).otherwise(0)
+    ranked = ordering.number_within(counts.withColumn("growth", growth), "hour", [F.desc("growth"), F.desc("statuses"), F.asc("tag")], "rank")
+    return ranked.select("hour", "tag", "statuses", "growth", F.col("rank").cast("int"))
+
+
 def state_sentiment_batch(batch: DataFrame, batch_id: int, root: str, checkpoint: str, states: DataFrame,
                           cities: DataFrame, lexicon: DataFrame, subjects: list[str]) -> None:
     """Fold one micro-batch into per-state partial sums, each status counted once."""
