@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from postlens.llm import hashing
 from postlens.llm.batches import bound_batches
-from postlens.llm.components import connected_components
 from postlens.llm.joins import beside_texts
+from postlens.operators.graph import connected_components
 from postlens.sources.tables import store_intermediate
 
 BUCKET_BITS = 18

@@ -1,12 +1,15 @@
 """Removal of passages that a document shares with an earlier one.
 
-Every line is known by two hashes.  A line that several documents hold pairs
-each of them with the first one only, so a line in n documents gives n - 1
-pairs.  The lines of a pair are aligned with patience diff: lines that occur
-once on both sides anchor the alignment, and the gaps between them are aligned
-in the same way.  Aligned blocks of ``min_words`` words or more are deleted from
-the later document.  Texts stay in place unless the list of deleted lines is too
-long to send to every task.
+Every line is known by two hashes; lines that only one document holds play no part.
+From each line on, the fewest lines with ``min_words`` words make a run.  A run that
+several documents hold pairs each of them with the first one only, so a run in n
+documents gives n - 1 pairs, and a shared passage always gives one: it holds a run.
+
+The lines of a pair are aligned with patience diff: lines that occur once on both
+sides anchor the alignment, and the gaps between them are aligned in the same way.
+Aligned blocks of ``min_words`` words or more are deleted from the later document.
+Texts stay in place unless the list of deleted lines is too long to send to every
+task.
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,11 +74,27 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def runs(lines: list[tuple], min_words: int) -> list[tuple[int, int]]:
+    """(start, end) from every line on: the fewest adjacent lines with ``min_words`` words, where there are so many."""
+    found, end, words = [], 0, 0
+    for start in range(len(lines)):
+        if end == start:
+            words, end = lines[start][2], start + 1
+        while words < min_words and end < len(lines) and lines[end][0] == lines[end - 1][0] + 1:
+            words, end = words + lines[end][2], end + 1
+        if words >= min_words:
+            found.append((start, end))
+        words -= lines[start][2]
+    return found
+
+
 def common_blocks(first: list[tuple], later: list[tuple], min_words: int) -> set[int]:
-    """Positions of the later document's lines in aligned blocks of ``min_words`` words or more.
+    """Positions of the later document's lines in common blocks of ``min_words`` words or more.
 
     Both sides list (order, position, words, key) of lines; lines are adjacent if
     their orders are.  Blocks that moved are found by aligning what is left again.
+    Runs that no alignment keeps together, because more of the other lines stand in
+    their order without them, are looked up at the end.
     """
     cut: set[int] = set()
     while True:
@@ -89,13 +110,17 @@ def common_blocks(first: list[tuple], later: list[tuple], min_words: int) -> set
             if here is not None:
                 block.append(left[j])
                 last = here
+        if not found:
+            keys = lambda side, run: tuple(x[3] for x in side[slice(*run)])
+            held = {keys(first, run) for run in runs(first, min_words)}
+            found = {x[1] for run in runs(left, min_words) if keys(left, run) in held for x in left[slice(*run)]}
         if not found:
             return cut
         cut |= found
 
 
 def shared_lines(docs: DataFrame) -> DataFrame:
-    """Lines that at least two documents hold: doc, first (its first holder), line(order, at, words, key)."""
+    """(doc, lines): each document's lines that others hold too, as structs (order, at, words, key)."""
     lines = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.trim(x).alias("line"))),
                      lambda x: x["line"] != "")
     line = F.col("col.line")
@@ -103,26 +128,35 @@ def shared_lines(docs: DataFrame) -> DataFrame:
         "doc", F.col("pos").alias("order"), F.col("col.at").alias("at"),
         (F.length(line) - F.length(F.translate(line, " ", "")) + 1).alias("words"),
         F.xxhash64(line).alias("key"), F.hash(line).alias("check"))
-    held = (lines.groupBy("key", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-            .where("first < last").drop("last"))
-    return lines.join(held, ["key", "check"]).select("doc", "first", F.struct("order", "at", "words", "key").alias("line"))
+    held = lines.groupBy("key", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return (lines.join(held.select("key", "check"), ["key", "check"])
+            .groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("order", "at", "words", "key"))).alias("lines")))
+
+
+def _rows(lines) -> list[tuple]:
+    return [(x["order"], x["at"], x["words"], x["key"]) for x in lines]
 
 
 def cut_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc, cut): positions of the lines to delete, for documents that repeat an earlier one's passage."""
     shared = store_intermediate(shared_lines(docs), "shared_lines")
-    # Half of the words is enough: a passage's other lines may have an even earlier holder.
-    pairs = (shared.where("first < doc").groupBy("first", "doc").agg(F.sum("line.words").alias("words"))
-             .where(F.col("words") * 2 >= min_words).select("first", "doc"))
-    whole = shared.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("lines"))
-    pairs = (pairs.join(whole, "doc").withColumnRenamed("lines", "later")
-             .join(whole.select(F.col("doc").alias("first"), "lines"), "first"))
+
+    @F.pandas_udf("array<long>")
+    def run_keys(lines: pd.Series) -> pd.Series:
+        def keys(rows):
+            key = np.array([x[3] for x in rows], np.int64)
+            return np.array([xxhash.xxh3_64_intdigest(key[a:b].tobytes()) for a, b in runs(rows, min_words)], np.uint64).view(np.int64)
+        return pd.Series([keys(_rows(x)) for x in lines], dtype=object)
 
     @F.pandas_udf("array<int>")
     def blocks(first: pd.Series, later: pd.Series) -> pd.Series:
-        rows = lambda x: [(y["order"], y["at"], y["words"], y["key"]) for y in x]
-        return pd.Series([sorted(common_blocks(rows(a), rows(b), min_words)) for a, b in zip(first, later)], dtype=object)
+        return pd.Series([sorted(common_blocks(_rows(a), _rows(b), min_words)) for a, b in zip(first, later)], dtype=object)
 
+    held = store_intermediate(shared.select("doc", F.explode(run_keys("lines")).alias("run")), "runs")
+    firsts = held.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    pairs = held.join(firsts.select("run", "first"), "run").where("first < doc").select("first", "doc").distinct()
+    pairs = (pairs.join(shared, "doc").withColumnRenamed("lines", "later")
+             .join(shared.select(F.col("doc").alias("first"), "lines"), "first"))
     found = pairs.select("doc", F.explode(blocks("lines", "later")).alias("at"))
     return found.groupBy("doc").agg(F.collect_set("at").alias("cut"))
 

@@ -22,8 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.components import connected_components
 from postlens.llm.hashing import local_components
+from postlens.operators.graph import connected_components
 from postlens.sources.tables import store_intermediate
 
 SUBSPACES, CODES = 8, 256

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.llm import hashing, jaccard, licenses, lines, mixing, near_vectors, pieces, token_files, top_k, toxicity, urls
-from postlens.llm.components import connected_components
+from postlens.operators.graph import connected_components
 
 DOCS = "doc_id long, text string, source string, extra int"
 SPACED = r"[^\x20\x09-\x0D]+"
@@ -104,6 +104,19 @@ def test_large_group_of_near_copies(spark):
     assert {r.doc_id: r.component_id for r in found} == want
 
 
+def test_passages_of_lines_that_earlier_documents_hold_one_by_one(spark):
+    lines_ = [prose(15) for _ in range(4)]
+    order = [prose(3) for _ in range(12)]
+    rows = [*((i, f"{line}\n{prose(5)}") for i, line in enumerate(lines_)), (10, "\n".join([prose(5), *lines_])), (11, "\n".join([*lines_, "own"])),
+            # The short lines keep their order, so an alignment leaves out the passage that moved across them.
+            (20, "\n".join([*order, *lines_])), (21, "\n".join([*lines_, *(f"{x}\n{prose(4)}" for x in order)]))]
+    got = {r.doc_id: r for r in lines.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()}
+    assert {i: r.cut_lines for i, r in got.items()} == {0: 0, 1: 0, 2: 0, 3: 0, 10: 0, 11: 4, 20: 4, 21: 4}
+    assert got[11].text == "own"
+    key = lambda text: [(i, i, line.count(" ") + 1, line) for i, line in enumerate(text.split("\n"))]
+    assert lines.common_blocks(key(rows[6][1]), key(rows[7][1]), 40) == {0, 1, 2, 3}
+
+
 def test_shared_passages(spark):
     passage = [prose(25), prose(30)]
     other = prose(45)
