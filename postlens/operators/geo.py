@@ -120,16 +120,26 @@ def _state_priorities(states: DataFrame) -> DataFrame:
     return number_within(states.select("abrev", "name"), None, ["abrev"], "priority")
 
 
-def _resolve_by_join(df: DataFrame, input_col: str, output_col: str, states: DataFrame, cities: DataFrame,
-                     fallback: str | None) -> DataFrame:
-    """The same rules as joins over distinct locations, for large gazetteers."""
-    locs = df.select(F.col(input_col).alias("_loc")).where(F.col("_loc").isNotNull()).distinct()
-    toks = locs.select("_loc", F.posexplode(split_spaces(F.lower("_loc"))).alias("_pos", "_tok"))
+def _location_tokens(df: DataFrame, location_col: str) -> DataFrame:
+    """(_loc, _pos, _tok) of the distinct locations."""
+    locs = df.select(F.col(location_col).alias("_loc")).where(F.col("_loc").isNotNull()).distinct()
+    return locs.select("_loc", F.posexplode(split_spaces(F.lower("_loc"))).alias("_pos", "_tok"))
+
+
+def _states_by_join(toks: DataFrame, states: DataFrame) -> DataFrame:
+    """(_loc, _state) for locations with a token that names a state."""
     prio = _state_priorities(states)
     aliases = prio.select(F.lower("abrev").alias("_alias"), "name", "priority").unionByName(
         prio.select(F.lower("name").alias("_alias"), "name", "priority"))
-    state = (toks.join(aliases, toks["_tok"] == aliases["_alias"])
-             .groupBy("_loc").agg(F.min_by("name", "priority").alias("_state")))
+    return (toks.join(aliases, toks["_tok"] == aliases["_alias"])
+            .groupBy("_loc").agg(F.min_by("name", "priority").alias("_state")))
+
+
+def _resolve_by_join(df: DataFrame, input_col: str, output_col: str, states: DataFrame, cities: DataFrame,
+                     fallback: str | None) -> DataFrame:
+    """The same rules as joins over distinct locations, for large gazetteers."""
+    toks = _location_tokens(df, input_col)
+    state = _states_by_join(toks, states)
     cl = load_cities(cities).select(F.lower("city").alias("_tok"), "state_name")
     city = (toks.join(cl, "_tok").groupBy("_loc")
             .agg(F.count("*").alias("_n"), F.collect_set("state_name").alias("_cstates")))
@@ -172,8 +182,14 @@ def resolve_location(df: DataFrame, input_col: str, output_col: str, states: Dat
 
 def match_state(locations: DataFrame, location_col: str, states: DataFrame) -> DataFrame:
     """``location, state``: the first state named by a token of each location."""
-    gaz = Gazetteer.from_tables(states, None)
-    return locations.select(F.col(location_col).alias("location"), gaz.state_of(F.col(location_col)).alias("state"))
+    location = F.col(location_col)
+    try:
+        state = Gazetteer.from_tables(states, None).state_of(location)
+        return locations.select(location.alias("location"), state.alias("state"))
+    except LookupTooLarge:
+        named = _states_by_join(_location_tokens(locations, location_col), states)
+        return (locations.select(location.alias("location")).join(named, F.col("location") == named["_loc"], "left")
+                .select("location", F.col("_state").alias("state")))
 
 
 def match_cities(locations: DataFrame, location_col: str, cities: DataFrame) -> DataFrame:

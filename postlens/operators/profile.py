@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,7 +103,7 @@ def exact_middle(vals: DataFrame, brackets: dict) -> dict:
     v = F.col("value")
     keyed = vals.select("measure", F.when(v < lo, F.lit(None)).otherwise(v).alias("v"),
                         (v < lo).alias("below")).where(F.col("below") | ((v >= lo) & (v <= hi)))
-    counts = keyed.groupBy("measure", "below", "v").agg(F.count(F.lit(1)).alias("c"))
+    counts = store_intermediate(keyed.groupBy("measure", "below", "v").agg(F.count(F.lit(1)).alias("c")), "middle-counts")
     below = {r["measure"]: r["c"] for r in counts.where("below").select("measure", "c").collect()}
     inside = counts.where(~F.col("below")).select("measure", "v", "c")
     w = Window.partitionBy("measure").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -169,50 +167,15 @@ def union_all(dfs: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-# Counters kept per summary by the heavy-hitter sketch; the overestimate of
-# any count is at most (number of items) / (HEAVY_HITTER_COUNTERS + 1).
-HEAVY_HITTER_COUNTERS = 1000
-
+# Values that the frequent-items sketch keeps; it bounds memory and the error.
+SKETCH_ITEMS = 10_000
 
-def _misra_gries(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Reduce exact counts to at most ``k`` counters; return them and the decrement."""
-    if len(counts) <= k:
-        return counts, 0
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = int(ordered.iloc[k])
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0], cut
 
+def heavy_hitters(items: DataFrame, key: str, top: int, tracked: int = SKETCH_ITEMS) -> DataFrame:
+    """The ``top`` most frequent values of ``key`` with estimated counts.
 
-def heavy_hitters(items: DataFrame, key: str, top: int, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """The ``top`` most frequent values of ``key`` with overestimated counts.
-
-    Each task reduces its values to a Misra-Gries summary of ``k`` counters
-    (memory bounded by ``k`` after the task's own counting), the summaries
-    are merged by a hash aggregate of at most ``k`` rows per task and pruned
-    to ``k`` counters again, and every surviving counter is raised by the
-    total decrement.  An estimate is never below the exact count and exceeds
-    it by at most ``n / (k + 1)`` for ``n`` items in all.
+    An estimate is never below the exact count and exceeds it by at most a few
+    occurrences in ``tracked``; with fewer distinct values it is exact.
     """
-
-    def summarise(batches):
-        counts = None
-        for b in batches:
-            c = b[key].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None:
-            return
-        kept, cut = _misra_gries(counts.astype("int64"), k)
-        out = pd.DataFrame({"value": kept.index.astype(str), "count": kept.values.astype("int64"), "cut": 0})
-        yield pd.concat([out, pd.DataFrame({"value": [None], "count": [0], "cut": [cut]})], ignore_index=True)
-
-    schema = "value string, count bigint, cut bigint"
-    partial = items.select(key).where(F.col(key).isNotNull()).mapInPandas(summarise, schema)
-    merged = partial.groupBy("value").agg(F.sum("count").alias("count"), F.sum("cut").alias("cut"))
-    cut_tasks = merged.where(F.col("value").isNull()).agg(F.coalesce(F.sum("cut"), F.lit(0))).first()[0]
-    counters = merged.where(F.col("value").isNotNull())
-    kth = counters.orderBy(F.desc("count")).offset(k).limit(1).first()
-    cut_merge = kth["count"] if kth else 0
-    slack = cut_tasks + cut_merge
-    best = counters.where(F.col("count") > cut_merge).orderBy(F.desc("count"), F.asc("value")).limit(top)
-    return best.select(F.col("value").alias(key), (F.col("count") - cut_merge + slack).alias("count"))
+    found = items.where(F.col(key).isNotNull()).agg(F.call_function("approx_top_k", F.col(key), F.lit(top), F.lit(tracked)).alias("_top"))
+    return found.select(F.inline("_top")).toDF(key, "count")

@@ -18,10 +18,12 @@ before any join, so a post's scores travel as one row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.lookup import BROADCAST_LIMIT, LookupTooLarge, bounded_rows, fits
+from postlens.operators.lookup import BROADCAST_LIMIT, LookupTooLarge, beside_texts, bounded_rows, fits
 
 SUBJECT_RELATION = "nsubj"
 # Words skipped when looking for the word that follows a subject in plain text.
@@ -42,30 +44,39 @@ def compound(v: Column) -> Column:
 
 
 class Lexicon:
-    """Word valences inlined as a literal map."""
+    """Word valences: a literal map if they are few, else a column that ``beside`` adds."""
+
+    FOUND = "_valences"
 
     def __init__(self, lexicon: DataFrame):
-        rows = bounded_rows(lexicon.select("word", "valence"))
-        self.valences = {r["word"]: float(r["valence"]) for r in rows}
-        pairs = [x for k, v in sorted(self.valences.items()) for x in (F.lit(k), F.lit(v))]
-        self.map = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
+        self.table = lexicon.select("word", F.col("valence").cast("double").alias("valence"))
+        try:
+            self.valences = {r["word"]: r["valence"] for r in bounded_rows(self.table)}
+            pairs = [x for k, v in sorted(self.valences.items()) for x in (F.lit(k), F.lit(v))]
+            self.map = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
+        except LookupTooLarge:
+            self.valences = None
+
+    def beside(self, df: DataFrame, text_col: str, tokens: Callable[[Column], Column]) -> DataFrame:
+        """``df`` ready for lookups of a text's ``tokens``; drop the column ``FOUND`` afterwards."""
+        return df if self.valences is not None else beside_texts(df, text_col, tokens, self.table, self.FOUND)
 
-    def valence(self, word: Column) -> Column:
-        """Valence of a word, 0.0 when it is not in the lexicon.
+    def lookup(self, word: Column) -> Column:
+        """Valence of a word, NULL when it is not in the lexicon.
 
         Membership is a hashed ``IN`` set; the map (scanned linearly by Spark)
         is only consulted for words that are in the lexicon.
         """
-        if not self.valences:
-            return F.lit(0.0)
-        return F.when(word.isin(list(self.valences)), F.try_element_at(self.map, word)).otherwise(F.lit(0.0))
-
-    def lookup(self, word: Column) -> Column:
-        """Valence of a word, NULL when it is not in the lexicon."""
+        if self.valences is None:
+            return F.try_element_at(F.col(self.FOUND), word)
         if not self.valences:
             return F.lit(None).cast("double")
         return F.when(word.isin(list(self.valences)), F.try_element_at(self.map, word))
 
+    def valence(self, word: Column) -> Column:
+        """Valence of a word, 0.0 when it is not in the lexicon."""
+        return F.coalesce(self.lookup(word), F.lit(0.0))
+
     def sum_valence(self, words: Column) -> Column:
         """Sum of the valences of an array of words."""
         return F.aggregate(words, F.lit(0.0), lambda acc, w: acc + self.valence(w))
@@ -73,13 +84,13 @@ class Lexicon:
 
 def with_valence(df: DataFrame, word_col: str, lexicon: DataFrame, out_col: str = "valence") -> DataFrame:
     """Add each row's word valence: a literal map when small, else a join."""
-    try:
-        return df.withColumn(out_col, Lexicon(lexicon).valence(F.col(word_col)))
-    except LookupTooLarge:
-        lex = lexicon.select(F.col("word").alias("_w"), F.col("valence").alias("_v"))
-        lex = F.broadcast(lex) if fits(lex, BROADCAST_LIMIT) else lex
-        joined = df.join(lex, df[word_col] == lex["_w"], "left")
-        return joined.withColumn(out_col, F.coalesce("_v", F.lit(0.0))).drop("_w", "_v")
+    known = Lexicon(lexicon)
+    if known.valences is not None:
+        return df.withColumn(out_col, known.valence(F.col(word_col)))
+    lex = known.table.toDF("_w", "_v")
+    lex = F.broadcast(lex) if fits(lex, BROADCAST_LIMIT) else lex
+    joined = df.join(lex, df[word_col] == lex["_w"], "left")
+    return joined.withColumn(out_col, F.coalesce("_v", F.lit(0.0))).drop("_w", "_v")
 
 
 def subject_edges(edges: DataFrame, subjects: list[str]) -> DataFrame:
@@ -154,8 +165,8 @@ def add_text_subject_sentiment(df: DataFrame, text_col: str, lexicon: DataFrame,
     subjects.
     """
     lex = Lexicon(lexicon)
-    out = df.withColumn("_standin_tokens", F.coalesce(standin_tokens(F.col(text_col)), F.array().cast("array<string>")))
+    out = lex.beside(df, text_col, standin_tokens).withColumn("_standin_tokens", F.coalesce(standin_tokens(F.col(text_col)), F.array().cast("array<string>")))
     for s in subjects:
         v = lex.sum_valence(standin_words(F.col("_standin_tokens"), s))
         out = out.withColumn(score_column(s), compound(v))
-    return out.drop("_standin_tokens")
+    return out.drop("_standin_tokens", lex.FOUND)

@@ -22,7 +22,7 @@ from postlens.functions.dates import date_parts
 from postlens.operators import geo, language, sentiment, stages
 from postlens.session import job_dir
 from postlens.sources import archive
-from postlens.sources.tables import posts_by_id, read_table, store, store_intermediate, table_path
+from postlens.sources.tables import one_per_id, read_table, store, store_intermediate, table_path
 
 SUBJECTS = ["vantor", "pellam"]
 LIVE_TOPIC = "pellam"
@@ -144,26 +144,25 @@ def date_parts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.select("id", "created_at", day.alias("day"), month.alias("month"))
 
 
-def distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct archive post id with its text."""
-    return posts_by_id(read_table(spark, tables_dir, "raw_posts"))
+def _texts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str, DataFrame]:
+    """The arguments of a detector: post texts, their column and the stop lists."""
+    return read_table(spark, tables_dir, "raw_posts").select("id", "full_text"), "full_text", read_table(spark, tables_dir, "stop_words")
 
 
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stop = read_table(spark, tables_dir, "stop_words")
-    return language.language_scores(distinct_posts(spark, tables_dir), "id", "full_text", stop)
+    posts, text, stop = _texts(spark, tables_dir)
+    scores = language.score_list(posts, text, stop).select("id", "scores")
+    return one_per_id(scores).select("id", F.inline("scores"))
 
 
 def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stop = read_table(spark, tables_dir, "stop_words")
-    out = language.detect_language(distinct_posts(spark, tables_dir), "full_text", "language", stop)
-    return out.select("id", "language")
+    posts, text, stop = _texts(spark, tables_dir)
+    return one_per_id(language.detect_language(posts, text, "language", stop).select("id", "language"))
 
 
 def detect_language_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stop = read_table(spark, tables_dir, "stop_words")
-    out = language.detect_language_wide(distinct_posts(spark, tables_dir), "full_text", "language", stop)
-    return out.select("id", "language")
+    posts, text, stop = _texts(spark, tables_dir)
+    return one_per_id(language.detect_language_wide(posts, text, "language", stop).select("id", "language"))
 
 
 # --- archive enrichment -----------------------------------------------------

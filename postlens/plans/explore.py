@@ -9,7 +9,7 @@ from postlens.functions import text as tx
 from postlens.functions.dates import parse_archive_time
 from postlens.operators import ordering, profile
 from postlens.operators.language import StopLists
-from postlens.sources.tables import posts_by_id, read_table
+from postlens.sources.tables import one_per_id, read_table
 
 SUBJECTS = ["vantor", "pellam"]
 # Tokens dropped from content words besides the English stop list.
@@ -46,10 +46,6 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_posts")
 
 
-def _by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts_by_id(_raw(spark, tables_dir))
-
-
 def keep_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive narrowed to the columns the exploration uses (a pruned scan)."""
     return _raw(spark, tables_dir).select(*KEPT_COLUMNS)
@@ -68,7 +64,7 @@ def client_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _by_id(spark, tables_dir).select("id", tx.hashtags("full_text").alias("tags"))
+    return one_per_id(_raw(spark, tables_dir).select("id", tx.hashtags("full_text").alias("tags")))
 
 
 def user_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,10 +205,10 @@ def top_hashtags(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame
 
 
 def approx_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """Top text hashtags from mergeable heavy-hitter summaries (bounded memory per task).
+    """Top text hashtags from a mergeable sketch of bounded size.
 
-    Estimates are never below the exact count and exceed it by at most
-    0.1 % of all text hashtag occurrences.
+    Estimates are never below the exact count and exceed it by far less than
+    0.5 % of all text hashtag occurrences.
     """
     tags = _tags(spark, tables_dir).where(F.col("source") == "text")
     return profile.heavy_hitters(tags, "tag", k)
@@ -242,8 +238,7 @@ def histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame
 
 
 def mention_flags(spark: SparkSession, tables_dir: str, subjects: list[str] = SUBJECTS) -> DataFrame:
-    posts = _by_id(spark, tables_dir)
-    return posts.select("id", *[tx.mention_flag("full_text", s).alias(f"{s}_mention") for s in subjects])
+    return one_per_id(_raw(spark, tables_dir).select("id", *[tx.mention_flag("full_text", s).alias(f"{s}_mention") for s in subjects]))
 
 
 def mention_counts(spark: SparkSession, tables_dir: str, subjects: list[str] = SUBJECTS) -> DataFrame:
@@ -252,21 +247,27 @@ def mention_counts(spark: SparkSession, tables_dir: str, subjects: list[str] = S
     return _raw(spark, tables_dir).select(F.inline(flags)).groupBy("subject", "mention").agg(F.count(F.lit(1)).alias("count"))
 
 
-def content_words_expr(stop_words: DataFrame):
-    """Word tokens whose lower-case form is neither an English stop word nor an extra."""
-    dropped = sorted(set(StopLists(stop_words).lists.get("english", [])) | set(EXTRA_STOP_WORDS))
-    return lambda text: F.filter(tx.word_tokens(text), lambda t: ~F.lower(t).isin(dropped))
+def with_content_words(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add ``words``: word tokens whose lower-case form is neither an English stop word nor an extra one."""
+    lists = StopLists(stop_words)
+    lowered = lambda text: F.transform(tx.word_tokens(text), F.lower)
+    dropped = lambda t: t.isin(EXTRA_STOP_WORDS) | lists.contains(t, "english")
+    posts = lists.beside(posts, "full_text", lowered)
+    return posts.withColumn("words", F.filter(tx.word_tokens("full_text"), lambda t: ~dropped(F.lower(t)))).drop(lists.FOUND)
+
+
+def _content_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    posts = _raw(spark, tables_dir).select("id", "full_text")
+    return with_content_words(posts, read_table(spark, tables_dir, "stop_words")).select("id", "words")
 
 
 def content_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    words = content_words_expr(read_table(spark, tables_dir, "stop_words"))
-    return _by_id(spark, tables_dir).select("id", words(F.col("full_text")).alias("words"))
+    return one_per_id(_content_words(spark, tables_dir))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    words = content_words_expr(read_table(spark, tables_dir, "stop_words"))
-    exploded = _raw(spark, tables_dir).select(F.explode(words(F.col("full_text"))).alias("w"))
-    return exploded.groupBy(F.lower("w").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    words = _content_words(spark, tables_dir).select(F.explode("words").alias("word"))
+    return words.groupBy(F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:

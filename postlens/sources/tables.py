@@ -32,14 +32,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def posts_by_id(raw: DataFrame, text_col: str = "full_text") -> DataFrame:
-    """One row per distinct post id with its text.
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """One row per distinct id of what was computed row by row (id and results).
 
-    Repeated ids carry the same text; taking the minimum keeps the choice
-    independent of partitioning, and the partial aggregate sends at most one
-    text per id and task through the shuffle.
+    Repeated ids carry the same text, so their results agree; the highest one is
+    taken, which a NULL never is.  Results are computed before this shuffle, so that
+    they travel instead of the texts.
     """
-    return raw.groupBy("id").agg(F.min(text_col).alias(text_col))
+    results = F.struct(*[c for c in rows.columns if c != "id"])
+    return rows.groupBy("id").agg(F.max(results).alias("_r")).select("id", "_r.*")
 
 
 def store(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

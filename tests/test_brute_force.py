@@ -100,7 +100,11 @@ def _polarity(t, lex):
 
     if t is None:
         return None
-    toks = regex.findall(r"[\p{L}\p{N}_']+", t)
+    marked = t
+    for phrase in P.PHRASES:
+        marked = regex.sub(rf"(?i)\b{phrase}\b", lambda m: m[0].replace(" ", "_"), marked)
+    lex = lex | {k.replace(" ", "_"): v for k, v in P.PHRASES.items()}
+    toks = regex.findall(r"[\p{L}\p{N}_']+", marked)
     low = [w.lower() for w in toks]
     caps = [w == w.upper() and w != w.lower() for w in toks]
     mixed = any(caps) and not all(caps)
@@ -130,7 +134,9 @@ def _polarity(t, lex):
             v *= P.BUT_BEFORE if i + 1 < but else P.BUT_AFTER if i + 1 > but else 1.0
         vals.append(v)
     s = sum(v for v in vals if v is not None)
-    s += ((s > 0) - (s < 0)) * min(P.MAX_EXCLAMATIONS, t.count("!")) * P.EXCLAMATION
+    asked = t.count("?")
+    marks = min(P.MAX_EXCLAMATIONS, t.count("!")) * P.EXCLAMATION + (0.96 if asked > 3 else 0.18 * asked if asked > 1 else 0)
+    s += ((s > 0) - (s < 0)) * marks
     pos = sum(v + 1 for v in vals if v is not None and v > 0)
     neg = sum(-v + 1 for v in vals if v is not None and v < 0)
     scored = sum(1 for v in vals if v is not None and v != 0)

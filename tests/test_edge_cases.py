@@ -101,14 +101,9 @@ def test_hashtags_and_mentions(spark):
 
 def test_content_words_and_stems(spark):
     stop = spark.createDataFrame([("english", w) for w in ["the", "are", "a"]], "language string, word string")
-    tokens = _one(spark, "<b>The</b> cats are running 42!", lambda c: stemming.stemmed_tokens(c, StopListsArray(stop)))
-    assert tokens == ["cat", "run"]
-    assert _one(spark, None, lambda c: stemming.stemmed_tokens(c, StopListsArray(stop))) is None
-    assert _one(spark, "42 !!", lambda c: stemming.stemmed_tokens(c, StopListsArray(stop))) == []
-
-
-def StopListsArray(stop):
-    return language.StopLists(stop).lists["english"]
+    df = spark.createDataFrame([(0, "<b>The</b> cats are running 42!"), (1, None), (2, "42 !!")], "i int, t string")
+    got = {r.i: r.s for r in stemming.add_stemmed_tokens(df, "t", "s", stop).collect()}
+    assert got == {0: ["cat", "run"], 1: None, 2: []}
 
 
 @pytest.mark.parametrize("word,stem", [
@@ -157,6 +152,10 @@ def test_polarity_sign(spark):
     out = {r["id"]: r for r in polarity.add_polarity(df, "t", lex).collect()}
     assert out[1]["compound"] > 0 and out[2]["compound"] < 0 and out[3]["compound"] < out[2]["compound"]
     assert out[4]["compound"] == 0.0 and out[4]["neu"] == 1.0 and out[5]["compound"] is None
+    pairs = [("good", "good??"), ("good??", "good????"), ("good", "considerably good"), ("seldom good", "good"), ("good, yeah right", "good"), ("nothing", "good to die for")]
+    for lower, higher in pairs:
+        scores = polarity.add_polarity(spark.createDataFrame([(0, lower), (1, higher)], "id int, t string"), "t", lex).orderBy("id").collect()
+        assert scores[0]["compound"] < scores[1]["compound"], (lower, higher)
     label = spark.createDataFrame([(0.0001,), (0.0,), (-0.0001,)], "c double").select(polarity.polarity_label(F.col("c")))
     assert [r[0] for r in label.collect()] == [1, 0, -1]
 
@@ -271,3 +270,22 @@ def test_large_lexicon_falls_back_to_a_join(spark):
     scores = {r["post_id"]: r for r in sentiment.subject_scores_wide(edges, lex, ["vantor", "pellam"]).collect()}
     assert scores[1]["vantor_sentiment"] == -0.5423
     assert scores[1]["pellam_sentiment"] == round(0.5 / (0.25 + 15) ** 0.5, 4)
+
+
+def test_large_lookup_tables_give_the_same_results(spark, tiny_dir, monkeypatch):
+    from postlens.operators import lookup
+    from postlens.plans import enrichment, explore, text as text_jobs
+
+    def results():
+        posts = spark.read.parquet(f"{tiny_dir}/status_stream.parquet").select("status_id", "text")
+        lexicon = spark.read.parquet(f"{tiny_dir}/lexicon.parquet")
+        tables = [job(spark, tiny_dir) for job in (enrichment.match_state, enrichment.detect_language_wide, enrichment.language_scores, explore.content_words,
+                                                   text_jobs.stemmed_tokens_by_language, text_jobs.text_sentiment)]
+        tables.append(sentiment.add_text_subject_sentiment(posts, "text", lexicon, ["vantor", "pellam"]))
+        return [sorted(t.collect(), key=repr) for t in tables]
+
+    inlined = results()
+    for module in (language, sentiment, geo):
+        monkeypatch.setattr(module, "bounded_rows", lambda df: lookup.bounded_rows(df, 10))
+    for small, large in zip(inlined, results()):
+        assert small == large
