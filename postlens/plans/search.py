@@ -17,5 +17,5 @@ def keyword_search(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_
 
 
 def batch_keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = search.corpus(read_table(spark, tables_dir, "status_stream"))
+    docs = search.corpus(read_table(spark, tables_dir, "status_stream"), fields=[])
     return search.batch_search(docs, read_table(spark, tables_dir, "search_requests"))
