@@ -62,6 +62,8 @@ def byte_table(is_word) -> np.ndarray:
 
 #: Words between ASCII white space, A-Z lower-cased.
 SPACED = byte_table(lambda b: b not in SPACES)
+#: The same words with A-Z kept apart from a-z.
+EXACT = np.where(SPACED != 0, _BYTE_VALUES, np.uint64(0))
 #: Words of letters and digits; non-ASCII characters count as letters.
 ALNUM = byte_table(lambda b: 48 <= b <= 57 or 97 <= b <= 122 or b >= 128)
 
@@ -110,6 +112,17 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = SPACED) ->
     return span_hashes(data, start, end, table), np.searchsorted(start, offsets)
 
 
+def grams(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every ``size`` consecutive hashes."""
+    count = len(hashes) - size + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    up, down = _power(len(hashes))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up, dtype=np.uint64, out=sums[1:])
+    return mix((sums[size:] - sums[:count]) * down[:count])
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> list[np.ndarray]:
     """Each text's sorted distinct shingle hashes.
 

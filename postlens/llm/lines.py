@@ -1,28 +1,34 @@
 """Removal of passages that a document shares with an earlier one.
 
-Every line is known by two hashes; lines that only one document holds play no part.
-From each line on, the fewest lines with ``min_words`` words make a run.  A run that
-several documents hold pairs each of them with the first one only, so a run in n
-documents gives n - 1 pairs, and a shared passage always gives one: it holds a run.
+A passage may begin and end anywhere, also in the middle of a line.  Texts are read
+as sequences of word hashes, and every ``min_words`` adjacent words make a run.  The
+lowest hash of the shorter runs inside a run is its mark.  Equal runs have equal
+marks, and neighbours mostly share one, so a text has few marks; runs whose mark no
+other text has play no part.  Each of the other runs pairs the texts that hold it
+with the first one only, so a run in n texts gives n - 1 pairs, and a shared passage
+always gives one: it holds a run.
 
-The lines of a pair are aligned with patience diff: lines that occur once on both
+The words of a pair are aligned with patience diff: words that occur once on both
 sides anchor the alignment, and the gaps between them are aligned in the same way.
 Aligned blocks of ``min_words`` words or more are deleted from the later document.
-Texts stay in place unless the list of deleted lines is too long to send to every
+Texts stay in place unless the list of deleted words is too long to send to every
 task.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.llm import hashing
+from postlens.llm.batches import bound_batches
 from postlens.llm.joins import beside_texts
 from postlens.sources.tables import store_intermediate
 
@@ -89,11 +95,11 @@ def runs(lines: list[tuple], min_words: int) -> list[tuple[int, int]]:
 
 
 def common_blocks(first: list[tuple], later: list[tuple], min_words: int) -> set[int]:
-    """Positions of the later document's lines in common blocks of ``min_words`` words or more.
+    """Positions of the later document's units (lines or words) in common blocks of ``min_words`` words or more.
 
-    Both sides list (order, position, words, key) of lines; lines are adjacent if
+    Both sides list (order, position, words, key) of units; units are adjacent if
     their orders are.  Blocks that moved are found by aligning what is left again.
-    Runs that no alignment keeps together, because more of the other lines stand in
+    Runs that no alignment keeps together, because more of the other units stand in
     their order without them, are looked up at the end.
     """
     cut: set[int] = set()
@@ -111,72 +117,171 @@ def common_blocks(first: list[tuple], later: list[tuple], min_words: int) -> set
                 block.append(left[j])
                 last = here
         if not found:
-            keys = lambda side, run: tuple(x[3] for x in side[slice(*run)])
-            held = {keys(first, run) for run in runs(first, min_words)}
-            found = {x[1] for run in runs(left, min_words) if keys(left, run) in held for x in left[slice(*run)]}
+            keys = lambda side, run: [x[3] for x in side[slice(*run)]]
+            ends = lambda side, run: (side[run[0]][3], side[run[1] - 1][3])
+            open_ = runs(left, min_words)
+            wanted = {ends(left, run) for run in open_}
+            held = defaultdict(list)
+            for run in runs(first, min_words) if wanted else []:
+                if ends(first, run) in wanted and keys(first, run) not in held[ends(first, run)]:
+                    held[ends(first, run)].append(keys(first, run))
+            found = {x[1] for run in open_ if keys(left, run) in held.get(ends(left, run), []) for x in left[slice(*run)]}
         if not found:
             return cut
         cut |= found
 
 
-def shared_lines(docs: DataFrame) -> DataFrame:
-    """(doc, lines): each document's lines that others hold too, as structs (order, at, words, key)."""
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.trim(x).alias("line"))),
-                     lambda x: x["line"] != "")
-    line = F.col("col.line")
-    lines = docs.select("doc", F.posexplode(lines)).select(
-        "doc", F.col("pos").alias("order"), F.col("col.at").alias("at"),
-        (F.length(line) - F.length(F.translate(line, " ", "")) + 1).alias("words"),
-        F.xxhash64(line).alias("key"), F.hash(line).alias("check"))
-    held = lines.groupBy("key", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return (lines.join(held.select("key", "check"), ["key", "check"])
-            .groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("order", "at", "words", "key"))).alias("lines")))
+def _marks(words: np.ndarray, first: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, text, mark) of every run of a slice's words."""
+    short = max(1, min_words // 2)
+    mark = hashing.grams(words, short)
+    done, size = 1, min_words - short + 1
+    while done < size and len(mark):
+        step = min(done, size - done)
+        mark = np.minimum(mark[:-step], mark[step:])
+        done += step
+    start = np.arange(len(mark))
+    text = np.searchsorted(first, start, side="right") - 1
+    inside = start + min_words <= first[text + 1]
+    return start[inside], text[inside], mark[inside].view(np.int64)
 
 
-def _rows(lines) -> list[tuple]:
-    return [(x["order"], x["at"], x["words"], x["key"]) for x in lines]
+def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for row, data, offsets in hashing.slices(texts):
+        yield row, *hashing.words(data, offsets, hashing.EXACT)
 
 
-def cut_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc, cut): positions of the lines to delete, for documents that repeat an earlier one's passage."""
-    shared = store_intermediate(shared_lines(docs), "shared_lines")
+def shared_marks(texts: DataFrame, min_words: int) -> DataFrame:
+    """(variant, marks): for each text the marks of its runs that another text has too."""
+    def find(batches):
+        for batch in batches:
+            for row, words, first in _slices(batch.column(1)):
+                _, text, mark = _marks(words, first, min_words)
+                new = np.ones(len(mark), bool)
+                new[1:] = (mark[1:] != mark[:-1]) | (text[1:] != text[:-1])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[new] + row)), pa.array(mark[new])], ["variant", "mark"])
+
+    marks = store_intermediate(texts.select("variant", "text").mapInArrow(find, "variant long, mark long"), "marks")
+    held = marks.groupBy("mark").agg(F.min("variant").alias("a"), F.max("variant").alias("b")).where("a < b").select("mark")
+    return marks.join(beside_texts(held, "held_marks"), "mark").groupBy("variant").agg(F.collect_set("mark").alias("marks"))
+
+
+def shared_words(texts: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
+    """(doc, step, key): the words of each text's runs with a shared mark.
+
+    ``key`` has the hashes of the words, and ``step`` how far each is from the one before.
+    """
+    def find(batches):
+        for batch in batches:
+            marks = batch.column(2)
+            for row, words, first in _slices(batch.column(1)):
+                start, text, mark = _marks(words, first, min_words)
+                edges = np.searchsorted(text, np.arange(len(first)))
+                steps, keys = [], []
+                for k in range(len(first) - 1):
+                    a, b = edges[k], edges[k + 1]
+                    begin = start[a:b][np.isin(mark[a:b], marks[row + k].values.to_numpy())] - first[k]
+                    depth = np.zeros(first[k + 1] - first[k] + 1, np.int64)
+                    depth[begin] += 1
+                    np.subtract.at(depth, begin + min_words, 1)
+                    at = np.flatnonzero(np.cumsum(depth) > 0)
+                    steps.append(np.diff(at, prepend=0).astype(np.int32))
+                    keys.append(words[first[k]:first[k + 1]][at].view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(steps)), pa.array(steps, pa.list_(pa.int32())), pa.array(keys, pa.list_(pa.int64()))], ["variant", "step", "key"])
+
+    marks = beside_texts(shared_marks(texts, min_words).join(firsts, "variant"), "shared_marks")
+    # A copy of an earlier text needs no comparison: all of it is shared.
+    found = (texts.join(marks, "variant").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("variant", "text", "marks")
+             .mapInArrow(find, "variant long, step array<int>, key array<long>"))
+    found = found.groupBy("variant").agg(F.first("step").alias("step"), F.first("key").alias("key"))
+    return found.join(firsts, "variant").select(F.struct("first_id", "variant").alias("doc"), "step", "key")
+
+
+def cut_words(texts: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
+    """(variant, cut): numbers of the words to delete, for texts that repeat an earlier one's passage."""
+    shared = store_intermediate(shared_words(texts, firsts, min_words), "shared_words")
 
     @F.pandas_udf("array<long>")
-    def run_keys(lines: pd.Series) -> pd.Series:
-        def keys(rows):
-            key = np.array([x[3] for x in rows], np.int64)
-            return np.array([xxhash.xxh3_64_intdigest(key[a:b].tobytes()) for a, b in runs(rows, min_words)], np.uint64).view(np.int64)
-        return pd.Series([keys(_rows(x)) for x in lines], dtype=object)
+    def run_keys(step: pd.Series, key: pd.Series) -> pd.Series:
+        def keys(step, key):
+            at, size = np.cumsum(step), min_words - 1
+            return hashing.grams(key.view(np.uint64), min_words)[at[size:] - at[:len(at) - size] == size].view(np.int64)
+        return pd.Series([keys(*x) for x in zip(step, key)], dtype=object)
 
     @F.pandas_udf("array<int>")
-    def blocks(first: pd.Series, later: pd.Series) -> pd.Series:
-        return pd.Series([sorted(common_blocks(_rows(a), _rows(b), min_words)) for a, b in zip(first, later)], dtype=object)
+    def blocks(first_step: pd.Series, first_key: pd.Series, step: pd.Series, key: pd.Series) -> pd.Series:
+        def units(step, key):
+            return [(at, at, 1, k) for at, k in zip(np.cumsum(step).tolist(), key.tolist())]
+        return pd.Series([sorted(common_blocks(units(a, b), units(c, d), min_words)) for a, b, c, d in zip(first_step, first_key, step, key)], dtype=object)
+
+    held = shared.select("doc", F.explode(run_keys("step", "key")).alias("run"))
+    first = F.first("doc").over(Window.partitionBy("run").orderBy("doc").rowsBetween(Window.unboundedPreceding, 0))
+    pairs = beside_texts(held.select("doc", first.alias("first")).where("first < doc").distinct(), "pairs")
+    found = (shared.join(pairs, "doc")
+             .join(shared.select(F.col("doc").alias("first"), F.col("step").alias("first_step"), F.col("key").alias("first_key")), "first")
+             .select("doc.variant", F.explode(blocks("first_step", "first_key", "step", "key")).alias("at")))
+    return found.groupBy("variant").agg(F.collect_set("at").alias("cut"))
 
-    held = store_intermediate(shared.select("doc", F.explode(run_keys("lines")).alias("run")), "runs")
-    firsts = held.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    pairs = held.join(firsts.select("run", "first"), "run").where("first < doc").select("first", "doc").distinct()
-    pairs = (pairs.join(shared, "doc").withColumnRenamed("lines", "later")
-             .join(shared.select(F.col("doc").alias("first"), "lines"), "first"))
-    found = pairs.select("doc", F.explode(blocks("lines", "later")).alias("at"))
-    return found.groupBy("doc").agg(F.collect_set("at").alias("cut"))
+
+def without_words(text: str, cut: np.ndarray | None, min_words: int) -> tuple[str, int]:
+    """``text`` without the words numbered in ``cut``, and how many lines lost words; null cuts all of a text with ``min_words`` words.
+
+    Lines that lose all their words go as a whole.
+    """
+    data = text.encode("utf-8", "surrogatepass")
+    start, end = hashing.spans(np.frombuffer(data, np.uint8), np.array([0, len(data)]), hashing.EXACT)
+    gone = np.zeros(len(start), bool)
+    if cut is not None:
+        gone[cut] = True
+    elif len(start) >= min_words:
+        gone[:] = True
+    if not gone.any():
+        return text, 0
+    lines, begin, word, changed = [], 0, 0, 0
+    for line in data.split(b"\n"):
+        stop = begin + len(line)
+        last = int(np.searchsorted(start, stop))
+        lost = gone[word:last]
+        if lost.any():
+            changed += 1
+            kept = np.flatnonzero(~lost) + word
+            parts = np.split(kept, np.flatnonzero(np.diff(kept) > 1) + 1) if len(kept) else []
+            # White space before the first and after the last word stays with the word.
+            line = b" ".join(data[begin if p[0] == word else start[p[0]]:stop if p[-1] == last - 1 else end[p[-1]]] for p in parts)
+        if not lost.all() or not len(lost):
+            lines.append(line)
+        begin, word = stop + 1, last
+    return b"\n".join(lines).decode("utf-8", "surrogatepass"), changed
 
 
 def remove_shared_passages(docs: DataFrame, min_words: int = 40, out: str = "cut_lines") -> DataFrame:
     """``docs`` with shared passages deleted from all documents but the first that holds them.
 
     Returns all rows and columns; ``text`` is replaced, and the column named
-    ``out`` (int) counts the deleted lines.  Documents are ordered by doc_id, then by a hash of
-    their text.  Lines are compared without leading and trailing blanks; blank
-    lines never break a block.  Words are counted by blanks.  A passage repeated
-    only inside one document stays, as do equal rows with one doc_id.  An exact
-    copy ends as an empty text if it has ``min_words`` words; null and empty
+    ``out`` (int) counts the lines that lost words.  Documents are ordered by doc_id,
+    then by a hash of their text.  Words are what stands between white space, and
+    are compared exactly; line ends and blank lines never break a passage.  A passage
+    repeated only inside one document stays, as do equal rows with one doc_id.  An
+    exact copy ends as an empty text if it has ``min_words`` words; null and empty
     texts stay as they are.
     """
-    doc = F.struct(F.col("doc_id"), F.xxhash64("text").alias("variant"))
-    cuts = cut_lines(docs.select(doc.alias("doc"), "text"), min_words)
-    cuts = cuts.select(F.col("doc.doc_id").alias("_id"), F.col("doc.variant").alias("_variant"), F.col("cut").alias("_deleted"))
-    cuts = beside_texts(cuts, "cuts")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_deleted", i)), "\n")
-    joined = docs.join(cuts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_variant")), "left")
-    return (joined.withColumn(out, F.when(F.col("_deleted").isNull(), 0).otherwise(F.size("_deleted")))
-            .withColumn("text", F.when(F.col("_deleted").isNull(), F.col("text")).otherwise(kept)).drop("_id", "_variant", "_deleted"))
+    bound_batches(docs.sparkSession)
+    texts = docs.where("text != ''").select("doc_id", "text", F.xxhash64("text").alias("variant"))
+    ids = F.struct("doc_id")
+    firsts = store_intermediate(texts.groupBy("variant").agg(F.min(ids).alias("a"), F.max(ids).alias("b"))
+                                .select("variant", F.col("a.doc_id").alias("first_id"), (F.col("a") < F.col("b")).alias("copied")), "firsts")
+    cuts = cut_words(texts, firsts.select("variant", "first_id"), min_words)
+    cuts = firsts.join(cuts, "variant", "left").where("copied or cut is not null")
+    cuts = beside_texts(cuts.select(F.col("variant").alias("_variant"), F.col("first_id").alias("_first"), F.col("cut").alias("_deleted")), "cuts")
+
+    @F.pandas_udf("text string, lines int")
+    def shorten(text: pd.Series, cut: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if t is None else without_words(t, c, min_words) for t, c in zip(text, cut)], columns=["text", "lines"])
+
+    joined = docs.join(cuts, F.xxhash64("text") == F.col("_variant"), "left")
+    copy = ~F.col("doc_id").eqNullSafe(F.col("_first"))
+    changes = F.col("_variant").isNotNull() & (copy | F.col("_deleted").isNotNull())
+    joined = joined.withColumn("_short", shorten(F.when(changes, F.col("text")), F.when(~copy, F.col("_deleted"))))
+    return (joined.withColumn(out, F.coalesce("_short.lines", F.lit(0))).withColumn("text", F.coalesce("_short.text", "text"))
+            .drop("_variant", "_first", "_deleted", "_short"))

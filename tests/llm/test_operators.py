@@ -133,6 +133,30 @@ def test_shared_passages(spark):
     assert got == sorted(want, key=str)
 
 
+def test_passages_inside_lines(spark):
+    passage = [prose(22), prose(23)]
+    rows = [(1, f"start {passage[0]} {passage[1]} end"), (2, f"before {passage[0]} {passage[1]} after"), (3, f"x\ny {passage[0]}\n{passage[1]} z\nlast"),
+            (4, " ".join(f"{passage[0]} {passage[1]}".split()[3:43])), (5, " ".join(f"{passage[0]} {passage[1]}".split()[3:42])),
+            # Documents 6 and 7 share 43 words, of which document 1 holds only 23.
+            (6, f"six {passage[1]} {(more := prose(20))} six"), (7, f"seven {passage[1]} {more} seven")]
+    got = {r.doc_id: (r.text, r.cut_lines) for r in lines.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("before after", 1), 3: ("x\ny\nz\nlast", 2), 4: ("", 1), 5: (rows[4][1], 0),
+                   6: (rows[5][1], 0), 7: ("seven seven", 1)}
+
+
+def test_passages_equal_a_search_of_all_runs(spark):
+    parts = [prose(RNG.randint(5, 70)) for _ in range(12)]
+    rows = [(i, RNG.choice([" ", "\n"]).join(RNG.choice(parts) if RNG.random() < 0.6 else prose(RNG.randint(1, 30)) for _ in range(RNG.randint(1, 8)))) for i in range(60)]
+    got = {r.doc_id: r.text for r in lines.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), 20).collect()}
+    seen = set()
+    for i, text in rows:
+        words = text.split()
+        held = [tuple(words[k:k + 20]) for k in range(len(words) - 19)]
+        gone = {k + j for k, run in enumerate(held) if run in seen for j in range(20)}
+        assert got[i].split() == [w for k, w in enumerate(words) if k not in gone]
+        seen.update(held)
+
+
 def test_patience_alignment():
     assert lines.align(list("abcde"), list("xbcye")) == [(1, 1), (2, 2), (4, 4)]
     assert lines.align([], ["a"]) == []
