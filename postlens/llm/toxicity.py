@@ -4,9 +4,10 @@ One zstandard dictionary is trained on what toxic texts say more often than
 ordinary ones, one on the reverse.  Every word of a text is a window, framed so
 that only a whole word matches.  A window counts as toxic when the toxic
 dictionary shrinks it to within ``slack`` bytes of the least possible length and
-the ordinary dictionary doesn't.  The number of distinct toxic windows, less
-what a text of that length has by chance, is looked up in a table of calibrated
-probabilities.  The slack and the table are fitted on halves of the training
+the ordinary dictionary doesn't.  The evidence is the number of distinct toxic
+windows, less what so many words have by chance.  A long text is also judged in
+overlapping stretches, so that its length doesn't hide a toxic passage; the
+highest evidence is looked up in a table of calibrated probabilities.  The slack and the table are fitted on halves of the training
 texts that the dictionaries of the other half haven't seen.
 """
 
@@ -32,6 +33,8 @@ DICTIONARY_CHARS = 3000
 #: Least log-likelihood ratio statistic, and ratio of rates, of a word in a dictionary.
 EVIDENCE, RATIO = 11.0, 5.0
 TOP_COUNT = 8
+#: Words in a stretch; each begins in the middle of the one before.
+STRETCH = 200
 
 
 @dataclass(frozen=True)
@@ -45,8 +48,14 @@ class Model:
     table: tuple[float, ...] = (0.0,) * (TOP_COUNT + 1)
 
 
-def distinct_words(text: str | None) -> set[str]:
-    return set(WORD.findall(text.lower())) if text else set()
+def words_of(text: str | None) -> list[str]:
+    return WORD.findall(text.lower()) if text else []
+
+
+def stretches(words: list) -> list[set]:
+    """The distinct words of a text, followed by those of its stretches if it is longer than one."""
+    starts = range(0, len(words) - STRETCH // 2, STRETCH // 2) if len(words) > STRETCH else ()
+    return [set(words), *(set(words[k:k + STRETCH]) for k in starts)]
 
 
 def _window(word: str) -> bytes:
@@ -102,9 +111,9 @@ class Windows:
         self.known.add(word, found)
         return found
 
-    def counts(self, words: set[str], slack: int) -> int:
+    def toxic_words(self, words: set[str], slack: int) -> set[str]:
         excess = self.excess
-        return sum(excess(w) <= slack for w in words)
+        return {w for w in words if excess(w) <= slack}
 
 
 def _dictionaries(names: list[str], words: list[np.ndarray], toxic: np.ndarray) -> tuple[bytes, bytes]:
@@ -129,22 +138,31 @@ def train(texts: list[str | None], toxic: list[bool]) -> Model:
     if toxic.all() or not toxic.any():
         return Model(b"", b"")
     number: dict[str, int] = {}
-    words = [np.fromiter((number.setdefault(w, len(number)) for w in sorted(distinct_words(t))), np.int64) for t in first["text"]]
-    names = list(number)
-    length = np.array([len(w) for w in words], float)
+    parts, part_of = [], []
+    for i, text in enumerate(first["text"]):
+        found = words_of(text)
+        for w in sorted(set(found)):
+            number.setdefault(w, len(number))
+        for part in stretches([number[w] for w in found]):
+            parts.append(np.array(sorted(part), np.int64))
+            part_of.append(i)
+    names, part_of = list(number), np.array(part_of)
+    whole = np.searchsorted(part_of, np.arange(len(toxic)))
+    words = [parts[k] for k in whole]
+    length = np.array([len(w) for w in parts], float)
     half = np.zeros(len(words), bool)
     for kind in (toxic, ~toxic):
         half[np.flatnonzero(kind)[::2]] = True
-    counts = np.zeros((4, len(words)))
+    counts = np.zeros((4, len(parts)))
     for learn in (half, ~half):
         windows = Windows(*_dictionaries(names, [w for w, h in zip(words, learn) if h], toxic[learn]), keep=1000)
         excess = np.array([windows.excess(w) for w in names])
-        for i in np.flatnonzero(~learn):
-            counts[:, i] = [(excess[words[i]] <= slack).sum() for slack in range(4)]
+        for k in np.flatnonzero(~learn[part_of]):
+            counts[:, k] = [(excess[parts[k]] <= slack).sum() for slack in range(4)]
     best = None
     for slack, count in enumerate(counts):
-        by_chance = float(np.minimum(count, TOP_COUNT)[~toxic].sum() / max(1, length[~toxic].sum()))
-        evidence = _evidence(count, length, by_chance)
+        by_chance = float(np.minimum(count, TOP_COUNT)[whole][~toxic].sum() / max(1, length[whole][~toxic].sum()))
+        evidence = np.maximum.reduceat(_evidence(count, length, by_chance), whole)
         hits = np.bincount(evidence[toxic], minlength=TOP_COUNT + 1)
         total = np.bincount(evidence, minlength=TOP_COUNT + 1)
         share = (hits + 0.5) / (total + 1)
@@ -164,8 +182,12 @@ def _windows(toxic: bytes, ordinary: bytes) -> Windows:
 def score_texts(model: Model, texts: pd.Series) -> pd.Series:
     windows, out = _windows(model.toxic, model.ordinary), []
     for text in texts:
-        words = distinct_words(text)
-        evidence = _evidence(np.array(windows.counts(words, model.slack)), np.array(len(words)), model.by_chance)
+        words = words_of(text)
+        toxic = windows.toxic_words(set(words), model.slack)
+        evidence = 0
+        if toxic:
+            parts = stretches(words)
+            evidence = _evidence(np.array([len(toxic & p) for p in parts]), np.array([len(p) for p in parts]), model.by_chance).max()
         out.append(model.table[int(evidence)])
     return pd.Series(out, dtype="float64")
 

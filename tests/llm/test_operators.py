@@ -347,6 +347,20 @@ def test_toxicity_learns_words_of_toxic_texts():
         assert toxicity.score_texts(toxicity.train(texts, kinds), pd.Series(["grubnak", None])).tolist() == [0, 0]
 
 
+def test_toxic_passage_in_a_long_text():
+    import pandas as pd
+
+    # Invented words stand for insults; some ordinary texts quote one of them.
+    bad = ["grubnak", "fozzle", "plimsk", "drontu"]
+    letters = str.maketrans("0123456789", "abcdefghij")
+    long = [f"own{k}".translate(letters) for k in range(20_000)]
+    labels = [i % 4 == 0 for i in range(400)]
+    model = toxicity.train([" ".join([*RNG.sample(long[:3000], 40), *RNG.sample(bad, 4 if t else i % 48 == 1)]) for i, t in enumerate(labels)], labels)
+    assert model.by_chance > 0
+    texts = [" ".join(long)] + [" ".join([*long[:k], *bad, *long[k:]]) for k in (0, 499, 998, 10_000, 19_999, 20_000)]
+    assert (toxicity.score_texts(model, pd.Series(texts)) >= 0.5).tolist() == [False] + [True] * 6
+
+
 def test_license_phrases_and_notices(spark):
     texts = [None, "", "All Rights Reserved.", "all rights  - reserved; CC BY, cc-by", "Général public license", "GENERAL public\nlicense x general public license",
              prose(50) + " Licensed under the Apache License, Version 2.0. " + prose(5), "This work is licensed under the GNU General Public License, version 3.",
