@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages of earlier ones; those that had nothing else are dropped."""
-    cut = lines.remove_shared_passages(docs, out="_cut").where("_cut = 0 or trim(text) != ''")
+    cut = lines.remove_shared_passages(docs, out="_cut").where((F.col("_cut") == 0) | F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.when(F.col("_cut") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 

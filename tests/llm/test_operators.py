@@ -144,6 +144,13 @@ def test_passages_inside_lines(spark):
                    6: (rows[5][1], 0), 7: ("seven seven", 1)}
 
 
+def test_passages_with_other_white_space(spark):
+    passage = [prose(25), prose(30)]
+    rows = [(1, "\n".join(["one", *passage])), (2, "\r\n".join(["two", *passage, "end"])), (3, "\n".join(["three", *passage]).replace(" ", "\t"))]
+    got = {r.doc_id: (r.text, r.cut_lines) for r in lines.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("two\r\nend", 2), 3: ("three", 2)}
+
+
 def test_passages_equal_a_search_of_all_runs(spark):
     parts = [prose(RNG.randint(5, 70)) for _ in range(12)]
     rows = [(i, RNG.choice([" ", "\n"]).join(RNG.choice(parts) if RNG.random() < 0.6 else prose(RNG.randint(1, 30)) for _ in range(RNG.randint(1, 8)))) for i in range(60)]
