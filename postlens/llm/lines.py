@@ -20,6 +20,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -119,13 +120,15 @@ def common_blocks(first: list[tuple], later: list[tuple], min_words: int) -> set
         if not found:
             keys = lambda side, run: [x[3] for x in side[slice(*run)]]
             ends = lambda side, run: (side[run[0]][3], side[run[1] - 1][3])
-            open_ = runs(left, min_words)
-            wanted = {ends(left, run) for run in open_}
+            # Runs that overlap a deleted block count too.
+            kept = [0, *accumulate(x[1] not in cut for x in later)]
+            open_ = [(a, b) for a, b in runs(later, min_words) if kept[b] > kept[a]]
+            wanted = {ends(later, run) for run in open_}
             held = defaultdict(list)
             for run in runs(first, min_words) if wanted else []:
                 if ends(first, run) in wanted and keys(first, run) not in held[ends(first, run)]:
                     held[ends(first, run)].append(keys(first, run))
-            found = {x[1] for run in open_ if keys(left, run) in held.get(ends(left, run), []) for x in left[slice(*run)]}
+            found = {x[1] for run in open_ if keys(later, run) in held.get(ends(later, run), []) for x in later[slice(*run)]} - cut
         if not found:
             return cut
         cut |= found
