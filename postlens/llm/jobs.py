@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import jaccard, licenses, lines, mixing, near_vectors, pieces, token_files, top_k, toxicity, urls
+from postlens.llm import jaccard, licenses, lines, mixing, near_vectors, pieces, ranking, token_files, top_k, toxicity, urls
 from postlens.session import job_dir
 from postlens.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark text best."""
+    return ranking.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -81,8 +81,9 @@ def test_cheapest_repair(spark, monkeypatch, turns, segments):
         assert r.illegal == sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in zip(group, group[1:]))
 
 
-def test_insertions_when_deleting_is_dear(monkeypatch):
+def test_insertions_when_other_edits_are_dear(monkeypatch):
     monkeypatch.setattr(conversations, "DELETE", 50)
+    monkeypatch.setattr(conversations, "REROLE", 50)
     conversations.turn_edges.cache_clear()
     paths = conversations.shortest_paths([conversations.turn_edges(i, "0") for i in "su"])
     assert conversations.cheapest(paths) == (5, "KKI")
