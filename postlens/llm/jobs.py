@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import jaccard, licenses, lines, mixing, near_vectors, pieces, ranking, token_files, top_k, toxicity, urls
+from postlens.llm import jaccard, licenses, lines, main_text, mixing, near_vectors, pieces, ranking, token_files, top_k, toxicity, urls
 from postlens.session import job_dir
 from postlens.sources.tables import read_table
 
@@ -85,3 +85,9 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that fit each benchmark text best."""
     return ranking.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = main_text.with_main_text(read_table(spark, tables_dir, "pages"), "text")
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
