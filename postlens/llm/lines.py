@@ -8,9 +8,9 @@ other text has play no part.  Each of the other runs pairs the texts that hold i
 with the first one only, so a run in n texts gives n - 1 pairs, and a shared passage
 always gives one: it holds a run.
 
-The words of a pair are aligned with patience diff: words that occur once on both
-sides anchor the alignment, and the gaps between them are aligned in the same way.
-Aligned blocks of ``min_words`` words or more are deleted from the later document.
+The common runs of a pair join into blocks, which are aligned with patience diff:
+blocks that occur once on both sides anchor the alignment, and the gaps between them
+are aligned in the same way.  Aligned blocks are deleted from the later document.
 Texts stay in place unless the list of deleted words is too long to send to every
 task.
 """
@@ -18,14 +18,13 @@ task.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import hashing
@@ -81,57 +80,39 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def runs(lines: list[tuple], min_words: int) -> list[tuple[int, int]]:
-    """(start, end) from every line on: the fewest adjacent lines with ``min_words`` words, where there are so many."""
-    found, end, words = [], 0, 0
-    for start in range(len(lines)):
-        if end == start:
-            words, end = lines[start][2], start + 1
-        while words < min_words and end < len(lines) and lines[end][0] == lines[end - 1][0] + 1:
-            words, end = words + lines[end][2], end + 1
-        if words >= min_words:
-            found.append((start, end))
-        words -= lines[start][2]
-    return found
+def _runs(at: np.ndarray, key: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(index of the first word, hash) of every ``min_words`` adjacent words; ``at`` has the words' places in their text."""
+    size = min_words - 1
+    start = np.flatnonzero(at[size:] - at[:max(len(at) - size, 0)] == size)
+    return start, hashing.grams(key, min_words)[start]
 
 
-def common_blocks(first: list[tuple], later: list[tuple], min_words: int) -> set[int]:
-    """Positions of the later document's units (lines or words) in common blocks of ``min_words`` words or more.
+def common_blocks(first: tuple[np.ndarray, np.ndarray], later: tuple[np.ndarray, np.ndarray], min_words: int) -> np.ndarray:
+    """Spans (start, end) of the later document's words in common blocks of ``min_words`` words or more.
 
-    Both sides list (order, position, words, key) of units; units are adjacent if
-    their orders are.  Blocks that moved are found by aligning what is left again.
-    Runs that no alignment keeps together, because more of the other units stand in
-    their order without them, are looked up at the end.
+    Both sides are (places, hashes) of words.  Equal runs that go on in both documents
+    form a block.  The blocks are aligned in the order that each document has them;
+    those that moved are found by aligning what is left again.
     """
-    cut: set[int] = set()
-    while True:
-        left = [x for x in later if x[1] not in cut]
-        pairs = align([x[3] for x in first], [x[3] for x in left])
-        found, block, last = set(), [], None
-        for i, j in [*pairs, (None, None)]:
-            here = (first[i][0], left[j][0]) if i is not None else None
-            if block and (here is None or here != (last[0] + 1, last[1] + 1)):
-                if sum(x[2] for x in block) >= min_words:
-                    found.update(x[1] for x in block)
-                block = []
-            if here is not None:
-                block.append(left[j])
-                last = here
-        if not found:
-            keys = lambda side, run: [x[3] for x in side[slice(*run)]]
-            ends = lambda side, run: (side[run[0]][3], side[run[1] - 1][3])
-            # Runs that overlap a deleted block count too.
-            kept = [0, *accumulate(x[1] not in cut for x in later)]
-            open_ = [(a, b) for a, b in runs(later, min_words) if kept[b] > kept[a]]
-            wanted = {ends(later, run) for run in open_}
-            held = defaultdict(list)
-            for run in runs(first, min_words) if wanted else []:
-                if ends(first, run) in wanted and keys(first, run) not in held[ends(first, run)]:
-                    held[ends(first, run)].append(keys(first, run))
-            found = {x[1] for run in open_ if keys(later, run) in held.get(ends(later, run), []) for x in later[slice(*run)]} - cut
-        if not found:
-            return cut
-        cut |= found
+    (start_a, run_a), (start_b, run_b) = _runs(*first, min_words), _runs(*later, min_words)
+    if not len(run_a) or not len(run_b):
+        return np.zeros((0, 2), np.int64)
+    order = np.argsort(run_a, kind="stable")
+    held = order[np.minimum(np.searchsorted(run_a[order], run_b), len(order) - 1)]
+    same = run_a[held] == run_b
+    i, j = start_a[held[same]], start_b[same]
+    begins = np.ones(len(i), bool)
+    begins[1:] = (np.diff(i) != 1) | (np.diff(j) != 1)
+    begin = np.flatnonzero(begins)
+    end = np.append(begin[1:], len(i)) - 1
+    in_first, in_later = np.argsort(i[begin], kind="stable").tolist(), list(range(len(begin)))
+    cut = []
+    while in_later:
+        found = {in_later[k] for _, k in align(in_first, in_later)}
+        cut += found
+        in_first, in_later = ([b for b in side if b not in found] for side in (in_first, in_later))
+    cut = np.sort(np.array(cut, np.int64))
+    return np.stack([later[0][j[begin[cut]]], later[0][j[end[cut]] + min_words - 1] + 1], axis=1)
 
 
 def _marks(words: np.ndarray, first: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -202,33 +183,29 @@ def shared_words(texts: DataFrame, firsts: DataFrame, min_words: int) -> DataFra
 
 
 def cut_words(texts: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
-    """(variant, cut): numbers of the words to delete, for texts that repeat an earlier one's passage."""
+    """(variant, cut): spans of words to delete, for texts that repeat an earlier one's passage."""
     shared = store_intermediate(shared_words(texts, firsts, min_words), "shared_words")
+    places = lambda step, key: (np.cumsum(step), key.view(np.uint64))
 
     @F.pandas_udf("array<long>")
     def run_keys(step: pd.Series, key: pd.Series) -> pd.Series:
-        def keys(step, key):
-            at, size = np.cumsum(step), min_words - 1
-            return hashing.grams(key.view(np.uint64), min_words)[at[size:] - at[:len(at) - size] == size].view(np.int64)
-        return pd.Series([keys(*x) for x in zip(step, key)], dtype=object)
+        return pd.Series([np.unique(_runs(*places(*x), min_words)[1]).view(np.int64) for x in zip(step, key)], dtype=object)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<long>")
     def blocks(first_step: pd.Series, first_key: pd.Series, step: pd.Series, key: pd.Series) -> pd.Series:
-        def units(step, key):
-            return [(at, at, 1, k) for at, k in zip(np.cumsum(step).tolist(), key.tolist())]
-        return pd.Series([sorted(common_blocks(units(a, b), units(c, d), min_words)) for a, b, c, d in zip(first_step, first_key, step, key)], dtype=object)
+        return pd.Series([common_blocks(places(a, b), places(c, d), min_words).ravel() for a, b, c, d in zip(first_step, first_key, step, key)], dtype=object)
 
     held = shared.select("doc", F.explode(run_keys("step", "key")).alias("run"))
-    first = F.first("doc").over(Window.partitionBy("run").orderBy("doc").rowsBetween(Window.unboundedPreceding, 0))
-    pairs = beside_texts(held.select("doc", first.alias("first")).where("first < doc").distinct(), "pairs")
+    first = held.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("run", "first")
+    pairs = beside_texts(held.join(beside_texts(first, "first_holders"), "run").where("first < doc").select("doc", "first").distinct(), "pairs")
     found = (shared.join(pairs, "doc")
              .join(shared.select(F.col("doc").alias("first"), F.col("step").alias("first_step"), F.col("key").alias("first_key")), "first")
-             .select("doc.variant", F.explode(blocks("first_step", "first_key", "step", "key")).alias("at")))
-    return found.groupBy("variant").agg(F.collect_set("at").alias("cut"))
+             .select("doc.variant", blocks("first_step", "first_key", "step", "key").alias("cut")))
+    return found.groupBy("variant").agg(F.flatten(F.collect_list("cut")).alias("cut"))
 
 
 def without_words(text: str, cut: np.ndarray | None, min_words: int) -> tuple[str, int]:
-    """``text`` without the words numbered in ``cut``, and how many lines lost words; null cuts all of a text with ``min_words`` words.
+    """``text`` without the words in the spans of ``cut``, and how many lines lost words; null cuts all of a text with ``min_words`` words.
 
     Lines that lose all their words go as a whole.
     """
@@ -236,7 +213,8 @@ def without_words(text: str, cut: np.ndarray | None, min_words: int) -> tuple[st
     start, end = hashing.spans(np.frombuffer(data, np.uint8), np.array([0, len(data)]), hashing.EXACT)
     gone = np.zeros(len(start), bool)
     if cut is not None:
-        gone[cut] = True
+        for a, b in cut.reshape(-1, 2):
+            gone[a:b] = True
     elif len(start) >= min_words:
         gone[:] = True
     if not gone.any():

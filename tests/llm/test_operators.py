@@ -113,8 +113,8 @@ def test_passages_of_lines_that_earlier_documents_hold_one_by_one(spark):
     got = {r.doc_id: r for r in lines.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()}
     assert {i: r.cut_lines for i, r in got.items()} == {0: 0, 1: 0, 2: 0, 3: 0, 10: 0, 11: 4, 20: 4, 21: 4}
     assert got[11].text == "own"
-    key = lambda text: [(i, i, line.count(" ") + 1, line) for i, line in enumerate(text.split("\n"))]
-    assert lines.common_blocks(key(rows[6][1]), key(rows[7][1]), 40) == {0, 1, 2, 3}
+    key = lambda text: (np.arange(len(text.split())), np.array([zlib.crc32(w.encode()) for w in text.split()], np.uint64))
+    assert lines.common_blocks(key(rows[6][1]), key(rows[7][1]), 40).tolist() == [[0, 60]]
 
 
 def test_shared_passages(spark):
