@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Let batches have at most ``rows`` rows in this session: documents are long, and a task holds several batches.
+def bound_batches(spark: SparkSession, rows: int = 1000, size: int = 8 << 20) -> None:
+    """Let batches have at most ``rows`` rows and about ``size`` bytes in this session.
 
-    The setting changes no result; a smaller one stays.
+    Documents are long, and a task holds several batches.  The settings change no
+    result; smaller ones stay.
     """
-    now = int(spark.conf.get(SETTING))
-    if now <= 0 or now > rows:
-        spark.conf.set(SETTING, str(rows))
+    for setting, most in ((ROWS, rows), (BYTES, size)):
+        now = int(str(spark.conf.get(setting)).rstrip("b"))
+        if now <= 0 or now > most:
+            spark.conf.set(setting, str(most))

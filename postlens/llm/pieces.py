@@ -6,8 +6,9 @@ it.  Two tokens are compatible if merging their joined text gives them back.  An
 automaton finds all pieces in one pass over the text; the table keeps each
 prefix's last token, and the ids are read from its end backwards.
 
-No piece has a blank after another character, so a text is cut before its blanks
-and each part is encoded once per task as long as it is remembered.
+No piece has a blank after another character, so a text is cut before its blanks, and
+in the same way between words and the punctuation that no piece joins to a letter.
+Each part is encoded once per task as long as it is remembered.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import re
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -26,13 +28,13 @@ from postlens.llm.batches import bound_batches
 from postlens.llm.recent import Recent
 
 BLANK = "▁"
-PART = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+LETTER = r"[^\W_]"
 
 
 class PieceEncoder:
     """Ids of whole texts, equal to those of the sentencepiece library without begin and end ids."""
 
-    def __init__(self, model: bytes, keep: int = 100_000):
+    def __init__(self, model: bytes, keep: int = 400_000):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         lib = self.library
         usable = [i for i in range(lib.get_piece_size())
@@ -50,7 +52,11 @@ class PieceEncoder:
             raise ValueError("the model has pieces with characters that aren't pieces")
         # Parts are independent only if no piece has a blank after another character.
         self.cut = not any(BLANK in p.lstrip(BLANK) for p in self.id)
-        self.fits = Recent(4 * keep)
+        joined = {c for p in self.id for c in re.findall(f"(?<={LETTER}).", p, re.S)}
+        apart = "".join(sorted(c for c in self.single - joined if c.isascii() and not c.isalnum()))
+        word = f"{BLANK}*{LETTER}++(?=[{re.escape(apart)}])|" if apart else ""
+        self.parts = re.compile(f"{word}{BLANK}*[^{BLANK}]+|{BLANK}+")
+        self.fits = Recent(keep)
         self.known = Recent(keep)
 
     def merge(self, text: str) -> list[str]:
@@ -105,7 +111,7 @@ class PieceEncoder:
     def encode(self, text: str) -> str:
         """Comma-joined ids of a whole text; an empty text has none."""
         text, known, out = self.library.normalize(text), self.known, []
-        for p in PART.findall(text) if self.cut else [text] if text else []:
+        for p in self.parts.findall(text) if self.cut else [text] if text else []:
             try:
                 out.append(known[p])
             except KeyError:
@@ -115,7 +121,7 @@ class PieceEncoder:
         return ",".join(out)
 
     def decode(self, ids: str) -> str:
-        return self.library.decode([int(i) for i in ids.split(",")]) if ids else ""
+        return self.library.decode(np.fromstring(ids, np.int32, sep=",").tolist()) if ids else ""
 
 
 @lru_cache(maxsize=1)
