@@ -8,7 +8,7 @@ ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def bound_batches(spark: SparkSession, rows: int = 1000, size: int = 8 << 20) -> None:
+def bound_batches(spark: SparkSession, rows: int = 500, size: int = 4 << 20) -> None:
     """Let batches have at most ``rows`` rows and about ``size`` bytes in this session.
 
     Documents are long, and a task holds several batches.  The settings change no

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SPACES = frozenset(b" \t\n\v\f\r")
 
 _RNG = np.random.default_rng(20240607)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.batches import bound_batches
-from postlens.llm.recent import Recent
+from postlens.llm.recent import Recent, held
 
 BLANK = "▁"
 LETTER = r"[^\W_]"
@@ -34,7 +33,7 @@ LETTER = r"[^\W_]"
 class PieceEncoder:
     """Ids of whole texts, equal to those of the sentencepiece library without begin and end ids."""
 
-    def __init__(self, model: bytes, keep: int = 400_000):
+    def __init__(self, model: bytes, keep: int = 200_000):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         lib = self.library
         usable = [i for i in range(lib.get_piece_size())
@@ -124,11 +123,6 @@ class PieceEncoder:
         return self.library.decode(np.fromstring(ids, np.int32, sep=",").tolist()) if ids else ""
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: bytes) -> PieceEncoder:
-    return PieceEncoder(model)
-
-
 def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``ids`` (array<int>), the ids of each whole text; null texts count as empty.
 
@@ -139,7 +133,7 @@ def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def encode(text: pd.Series) -> pd.Series:
-        encoder = _encoder(model.value)
+        encoder = held(PieceEncoder, model.value)
         return pd.Series([encoder.encode(t or "") for t in text], dtype=object)
 
     joined = encode(F.col("text"))
@@ -163,7 +157,7 @@ def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(text: pd.Series) -> pd.DataFrame:
-        encoder = _encoder(model.value)
+        encoder = held(PieceEncoder, model.value)
         sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
         rows = []
         for t in text:

@@ -21,3 +21,18 @@ class Recent(dict):
             self.older = dict(self)
             self.clear()
         self[key] = value
+
+
+_held: dict = {}
+
+
+def held(build, *args):
+    """``build(*args)``, kept in this Python worker for the tasks to come until one asks for something else.
+
+    Spark reuses its workers, so each of them holds one operator's memory at a time.
+    """
+    key = (build.__module__, build.__qualname__, *args)
+    if key not in _held:
+        _held.clear()
+        _held[key] = build(*args)
+    return _held[key]

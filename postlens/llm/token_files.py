@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import string
 import zlib
-from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm import hashing
 from postlens.llm.batches import bound_batches
+from postlens.llm.recent import held
 
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -97,11 +97,6 @@ class WordTokenizer:
         return ids, ends[np.searchsorted(start, offsets)]
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
-
-
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, docs_per_file: int = 20_000) -> None:
     """Encode every whole text of ``docs`` (doc_id, text), append ``end_id`` to each, and write the files.
 
@@ -115,7 +110,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                         ("n_tokens", pa.int64()), ("tokens", pa.list_(pa.int32()))])
 
     def encode(batches):
-        tokenizer, start = _tokenizer(definition.value), 0
+        tokenizer, start = held(WordTokenizer, definition.value), 0
         for batch in batches:
             at = 0
             for _, data, offsets in hashing.slices(batch.column("text")):

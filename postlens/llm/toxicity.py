@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.batches import bound_batches
-from postlens.llm.recent import Recent
+from postlens.llm.recent import Recent, held
 
 #: Runs of letters; non-ASCII characters count as letters.
 WORD = re.compile(r"[^\x00-\x60\x7b-\x7f]+")
@@ -49,7 +48,12 @@ class Model:
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall(text.lower()) if text else []
+    """Lower-cased words; longer ones, as in text without blanks, are cut into overlapping parts of ``LONGEST`` characters."""
+    words = WORD.findall(text.lower()) if text else []
+    if text and len(text) > LONGEST and max(map(len, words), default=0) > LONGEST:
+        half = LONGEST // 2
+        words = [w[k:k + LONGEST] for w in words for k in range(0, max(len(w) - half, 1), half)]
+    return words
 
 
 def stretches(words: list) -> list[set]:
@@ -60,7 +64,7 @@ def stretches(words: list) -> list[set]:
 
 def _window(word: str) -> bytes:
     """A framed word in two-byte characters: even short words are then long enough to match."""
-    return f"<<<{word[:LONGEST]}>>>".encode("utf-16-le", "surrogatepass")
+    return f"<<<{word}>>>".encode("utf-16-le", "surrogatepass")
 
 
 def train_dictionary(names: list[str], here: np.ndarray, there: np.ndarray, n_here: int, n_there: int) -> bytes:
@@ -174,13 +178,8 @@ def train(texts: list[str | None], toxic: list[bool]) -> Model:
     return Model(*_dictionaries(names, words, toxic), *best[1:])
 
 
-@lru_cache(maxsize=2)
-def _windows(toxic: bytes, ordinary: bytes) -> Windows:
-    return Windows(toxic, ordinary)
-
-
 def score_texts(model: Model, texts: pd.Series) -> pd.Series:
-    windows, out = _windows(model.toxic, model.ordinary), []
+    windows, out = held(Windows, model.toxic, model.ordinary), []
     for text in texts:
         words = words_of(text)
         toxic = windows.toxic_words(set(words), model.slack)
@@ -192,17 +191,21 @@ def score_texts(model: Model, texts: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[list, list]:
-    """Texts and toxic flags of at most ``max_rows`` labelled documents, chosen by a hash of their id."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int) -> tuple[list, list]:
+    """Texts and toxic flags of at most ``max_rows`` labelled documents, chosen by a hash of their id.
+
+    A document counts once, and not at all if its text is longer than ``max_chars``.
+    """
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toPandas()
+    short = docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= max_chars)
+    rows = short.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).toPandas()
     return list(rows["text"]), [bool(t) for t in rows["toxic"]]
 
 
-def train_model(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> Model:
-    """A model from labelled documents.  ``max_rows`` bounds what the training reads into one process."""
-    return train(*labelled_sample(docs, labels, max_rows))
+def train_model(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_chars: int = 50_000) -> Model:
+    """A model from labelled documents.  The bounds limit what the training reads into one process."""
+    return train(*labelled_sample(docs, labels, max_rows, max_chars))
 
 
 def with_toxicity(docs: DataFrame, model: Model, out: str = "score") -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -344,7 +345,6 @@ def test_toxicity_learns_words_of_toxic_texts():
     make = lambda toxic, n: " ".join([*(prose(n).split()), *(RNG.sample(bad, 3) if toxic else [])])
     labels = [i % 4 == 0 for i in range(400)]
     model = toxicity.train([make(t, 40) for t in labels], labels)
-    import pandas as pd
 
     held = [i % 2 == 0 for i in range(100)]
     scores = toxicity.score_texts(model, pd.Series([make(t, RNG.choice([5, 60, 3000])) for t in held] + [None, "", "  "]))
@@ -355,7 +355,6 @@ def test_toxicity_learns_words_of_toxic_texts():
 
 
 def test_toxic_passage_in_a_long_text():
-    import pandas as pd
 
     # Invented words stand for insults; some ordinary texts quote one of them.
     bad = ["grubnak", "fozzle", "plimsk", "drontu"]
@@ -399,3 +398,10 @@ def test_empty_tables(spark, empty, tmp_path):
     assert urls.judge_urls(empty.select("doc_id", F.col("text").alias("url")), RULES).count() == 0
     model = toxicity.train_model(empty, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.with_toxicity(empty, model).count() == 0
+
+
+def test_words_of_text_without_blanks():
+    long = "漢字" * 200 + "終"
+    parts = toxicity.words_of(long)
+    assert {len(w) for w in parts[:-1]} == {toxicity.LONGEST}
+    assert "".join(w[:toxicity.LONGEST // 2] for w in parts[:-1]) + parts[-1] == long

@@ -43,7 +43,8 @@ def test_decisions_of_each_stage(spark, tables):
     clean = corpus_pipeline.drop_toxic(spark, docs, tables)
     assert ids(clean) == {i for i in every if i is None or i >= 200 or i % 5}
     cut = corpus_pipeline.drop_shared_passages(spark, docs, tables)
-    assert ids(cut) == every - {208}
+    # One is an exact copy, the other has a single word of its own.
+    assert ids(cut) == every - {206, 208}
     text = {r.doc_id: r for r in cut.collect()}
     assert "\n" in text[203].text and "\n" not in text[204].text and text[204].n_chars == len(text[204].text)
     single = corpus_pipeline.drop_near_duplicates(spark, docs, tables)
