@@ -24,9 +24,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return toxicity.with_toxicity(docs, model, "_score").where("_score < 0.5").select(docs.columns)
 
 
+#: Least share of a document's characters that earlier documents don't hold.
+OWN_SHARE = 0.1
+
+
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages of earlier ones; those that had nothing else are dropped."""
-    cut = lines.remove_shared_passages(docs, out="_cut").where((F.col("_cut") == 0) | F.col("text").rlike(r"\S"))
+    """Documents without the passages of earlier ones; those with hardly any text of their own are dropped."""
+    sized = docs.withColumn("_size", F.length("text"))
+    cut = lines.remove_shared_passages(sized, out="_cut").where(
+        (F.col("_cut") == 0) | (F.length(F.trim("text")) >= OWN_SHARE * F.col("_size")))
     return cut.withColumn("n_chars", F.when(F.col("_cut") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
