@@ -42,8 +42,10 @@ INTENSIFIERS = [
     "thoroughly", "totally", "tremendously", "truly", "unbelievably", "unusually", "utterly", "very",
 ]
 # Words that weaken the next sentiment word.
-DAMPENERS = ["almost", "barely", "hardly", "kind", "kinda", "less", "little", "marginally", "occasionally",
-             "partly", "scarcely", "slightly", "somewhat", "sort", "sorta"]
+DAMPENERS = ["almost", "barely", "hardly", "kinda", "less", "little", "marginally", "occasionally",
+             "partly", "scarcely", "slightly", "somewhat", "sorta"]
+# Words that do so only before "of".
+DAMPENERS_WITH_OF = ["kind", "sort"]
 # Words that negate a sentiment word up to three words later.
 NEGATORS = [
     "aint", "ain't", "aren't", "cannot", "can't", "couldn't", "didn't", "doesn't", "don't", "hadn't",
@@ -95,12 +97,16 @@ def add_polarity(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
     def valence(t: Column) -> Column:
         return F.when(t.isin(list(phrases)), F.try_element_at(phrase_values, t)).otherwise(lex.lookup(t))
 
+    def category(t: Column, i: Column) -> Column:
+        of = (t == "of") & F.get("_low", i - 1).isin(DAMPENERS_WITH_OF)
+        return F.when(of, F.lit(DAMPENER)).otherwise(_category(t))
+
     staged = (
         lex.beside(df, text_col, lambda t: F.transform(tokens(t), F.lower)).withColumn("_toks", tokens(text))
         .withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
         .withColumn("_caps", F.transform("_toks", is_cap))
         .withColumn("_val", F.transform("_low", valence))
-        .withColumn("_cat", F.transform("_low", _category))
+        .withColumn("_cat", F.transform("_low", category))
         .withColumn("_mixed", F.exists("_caps", lambda c: c) & F.exists("_caps", lambda c: ~c))
         .withColumn("_but", F.array_position("_low", "but"))
     )

@@ -36,7 +36,7 @@ def idf(n_docs: int, df: int) -> float:
     return math.log(1.0 + (n_docs - df + 0.5) / (df + 0.5))
 
 
-def _term_weight(tf: Column, length: Column, avg_len: float) -> Column:
+def term_weight(tf: Column, length: Column, avg_len: float) -> Column:
     return tf * (K1 + 1) / (tf + K1 * ((1 - B) + B * length / F.lit(avg_len)))
 
 
@@ -46,10 +46,13 @@ HIT_FIELDS = ["screen_name", "user_name", "text", "user_location", "created_at"]
 def corpus(statuses: DataFrame, fields: list[str] = HIT_FIELDS) -> DataFrame:
     """One row per status with text: ``fields`` of its first delivery, plus tokens.
 
-    Only the named fields travel through the de-duplicating shuffle.
+    Only the named fields travel through the de-duplicating shuffle.  It keeps its number
+    of partitions: texts are small next to the work that follows on them.
     """
     keep = list(dict.fromkeys([*fields, "text"]))
-    first = statuses.where(F.col("text").isNotNull()).groupBy("status_id").agg(
+    width = int(statuses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    delivered = statuses.where(F.col("text").isNotNull()).select("status_id", "received_at", *keep).repartition(width, "status_id")
+    first = delivered.groupBy("status_id").agg(
         F.min_by(F.struct(*keep), F.struct("received_at", "text")).alias("_s"))
     return first.select("status_id", "_s.*").withColumn("tokens", lower_word_tokens(F.col("text")))
 
@@ -76,7 +79,7 @@ def search(docs: DataFrame, keyword: str, top: int = TOP) -> DataFrame:
     score = F.lit(0.0)
     hit = F.lit(False)
     for i, (t, tf) in enumerate(tfs.items()):
-        score = score + F.lit(idf(n_docs, stats[f"n{i}"])) * _term_weight(tf, length, avg_len)
+        score = score + F.lit(idf(n_docs, stats[f"n{i}"])) * term_weight(tf, length, avg_len)
         hit = hit | (tf > 0)
     scored = docs.where(hit).withColumn("score", F.round(score, DIGITS))
     top_rows = scored.orderBy(F.desc("score"), "status_id").limit(top)
@@ -111,7 +114,7 @@ def batch_search(docs: DataFrame, requests: DataFrame, top: int = TOP) -> DataFr
     dfs = F.broadcast(dfs) if small_vocab else dfs
     idf_col = F.log(1.0 + (F.lit(n_docs) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weights = postings.join(dfs, "term").withColumn(
-        "w", idf_col * _term_weight(F.col("tf"), F.col("len"), avg_len or 1.0))
+        "w", idf_col * term_weight(F.col("tf"), F.col("len"), avg_len or 1.0))
     qt = F.broadcast(query_terms) if fits(query_terms, BROADCAST_LIMIT) else query_terms
     per_doc = (qt.join(weights, "term")
                .groupBy("query", "status_id").agg(F.round(F.sum("w"), DIGITS).alias("score")))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +12,8 @@ from postlens.functions import text as tx
 from postlens.functions.dates import parse_archive_time
 from postlens.operators import ordering, profile
 from postlens.operators.language import StopLists
-from postlens.sources.tables import one_per_id, read_table
+from postlens.operators.lookup import BROADCAST_LIMIT, fits
+from postlens.sources.tables import one_per_id, read_table, store_intermediate
 
 SUBJECTS = ["vantor", "pellam"]
 # Tokens dropped from content words besides the English stop list.
@@ -155,6 +159,21 @@ def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.value_counts(profile.long_values(raw, fields)).select("field", "value", "count", "rank")
 
 
+#: Fields whose frequencies are of interest one by one.
+COUNTED_FIELDS = ["truncated", "contributors", "favorite_count", "favorited", "retweeted"]
+
+
+def field_frequencies(spark: SparkSession, tables_dir: str, fields: list[str] = COUNTED_FIELDS) -> DataFrame:
+    """How often each value of the named archive fields occurs, most frequent first.
+
+    ``fields`` names text, integer or boolean columns, or fields of the author as
+    ``user.<name>``; an unknown name is an error.  Values are compared exactly, and
+    missing ones aren't counted.
+    """
+    values = profile.long_values(_raw(spark, tables_dir), {name: F.col(name) for name in fields})
+    return profile.value_counts(values).select("field", "value", "count", "rank")
+
+
 def _measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     entries = F.array(*[F.struct(F.lit(k).alias("measure"), v.cast("double").alias("value"))
@@ -278,11 +297,18 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:
 def systematic_sample(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """Every ``n``-th row of the archive in (id, reposts, favourites) order.
 
-    Positions come from a distributed sort: rows are range-partitioned by the
-    sort key, each partition counts its rows, and a partition's offset is
-    the sum of the counts before it (one small row per partition), so no
-    single task numbers the whole table.
+    Only the sort keys are sorted: running sums of their counts tell which keys hold a
+    position that is wanted.  The posts with these keys are read afterwards, so the
+    texts of all others never leave the archive.
     """
     rows = _raw(spark, tables_dir).select(*POST_COLUMNS)
-    numbered = ordering.number_within(rows, None, POST_ORDER, "position")
-    return numbered.where(F.col("position") % n == 0).select("position", *POST_COLUMNS)
+    keys = ["id", "retweet_count", "favorite_count"]
+    last = F.col("cum_count")
+    before = last - F.col("count")
+    counted = ordering.running_sums(rows.groupBy(*keys).count(), keys, ["count"])
+    chosen = store_intermediate(counted.where(F.floor(last / n) > F.floor(before / n)).select(*[F.col(k).alias(f"_{k}") for k in keys], before.alias("_before")), "sample-keys")
+    chosen = F.broadcast(chosen) if fits(chosen, BROADCAST_LIMIT) else chosen
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("created_at", "full_text"))
+    found = rows.join(chosen, same).withColumn("position", F.col("_before") + place)
+    return found.where(F.col("position") % n == 0).select("position", *POST_COLUMNS)

@@ -11,8 +11,10 @@ the partitioning.
 from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ FOREST_TREES = 100
 FOREST_DEPTH = 4
 TREE_DEPTH = 3
 MIN_LEAF_ROWS = 20
+# Parts of the training rows that are left out in turn to choose a tree's depth.
+FOLDS = 3
 POST_FIELDS = ["id", "created_at", "full_text", "retweet_count", "favorite_count", "lang", "retweeted_status",
                "is_quote_status"]
 
@@ -177,14 +181,24 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression_metrics_of(fit_regressions(influence_features(spark, tables_dir)))
 
 
+def _best_depth(tree: DecisionTreeClassifier, train: DataFrame):
+    """The tree of the depth that classifies left-out training rows best; depth 0 always answers with the majority."""
+    folded = train.withColumn("fold", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS)).cast("int"))
+    if folded.select("fold").distinct().count() < FOLDS:
+        return tree.setMaxDepth(0).fit(train)
+    depths = ParamGridBuilder().addGrid(tree.maxDepth, [0, TREE_DEPTH]).build()
+    accuracy = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
+    search = CrossValidator(estimator=tree, estimatorParamMaps=depths, evaluator=accuracy, numFolds=FOLDS, foldCol="fold", parallelism=4)
+    return search.fit(folded).bestModel
+
+
 def fit_classifier(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """Gini tree on 'train' rows; ``id, label, prediction, probability`` of 'test' rows."""
     data = _vectors(with_split(rows, CLASSIFICATION_TEST_SHARE))
     train = data.where(F.col("split") == "train").persist()
     test = data.where(F.col("split") == "test")
-    est = DecisionTreeClassifier(featuresCol="fv", labelCol="label", impurity="gini", maxDepth=TREE_DEPTH,
-                                 minInstancesPerNode=MIN_LEAF_ROWS, seed=SEED)
-    model = est.fit(train)
+    tree = DecisionTreeClassifier(featuresCol="fv", labelCol="label", impurity="gini", minInstancesPerNode=MIN_LEAF_ROWS, seed=SEED)
+    model = _best_depth(tree, train)
     if model_path:
         model.write().overwrite().save(model_path)
     pred = model.transform(test).withColumn("probability", vector_to_array("probability")[1])

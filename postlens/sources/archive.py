@@ -150,11 +150,12 @@ def write_topic_archive(decoded: DataFrame, root: str) -> None:
     """Write documents under ``root`` partitioned by topic and event day.
 
     Dynamic partition overwrite replaces only the partitions present in the
-    batch; rows without a day go to the NULL-day partition.  Rows are only
-    sorted within their task, not shuffled by partition value, so a hot
-    topic-day is written by many tasks in parallel.
+    batch; rows without a day go to the NULL-day partition.  Rows are brought
+    together by topic and day, so that many input tasks don't leave many small
+    files, and adaptive execution splits a hot topic-day over several writers.
     """
     (with_event_day(decoded).select(*ARCHIVE_COLUMNS)
+     .hint("rebalance", F.col("topic"), F.col("day"))
      .sortWithinPartitions("topic", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic", "day").parquet(root))
 
