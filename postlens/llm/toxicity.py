@@ -1,19 +1,21 @@
 """Toxicity of whole texts by compression distance to two dictionaries.
 
 One zstandard dictionary is trained on what toxic texts say more often than
-ordinary ones, one on the reverse.  Every word of a text is a window, framed so
-that only a whole word matches.  A window counts as toxic when the toxic
-dictionary shrinks it to within ``slack`` bytes of the least possible length and
-the ordinary dictionary doesn't.  The evidence is the number of distinct toxic
-windows, less what so many words have by chance.  A long text is also judged in
-overlapping stretches, so that its length doesn't hide a toxic passage; the
-highest evidence is looked up in a table of calibrated probabilities.  The slack and the table are fitted on halves of the training
+ordinary ones, one on the reverse: single words, and pairs of words that are harmless
+alone.  Every word and pair of a text is a window, framed so that only whole words
+match.  A window counts as toxic when the toxic dictionary shrinks it to within
+``slack`` bytes of the least possible length and the ordinary dictionary doesn't.  The
+evidence is the number of distinct toxic windows, less what so many words have by
+chance.  A long text is also judged in overlapping stretches, so that its length
+doesn't hide a toxic passage; the highest evidence is looked up in a table of
+calibrated probabilities.  The slack and the table are fitted on halves of the training
 texts that the dictionaries of the other half haven't seen.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +30,12 @@ from postlens.llm.recent import Recent, held
 #: Runs of letters; non-ASCII characters count as letters.
 WORD = re.compile(r"[^\x00-\x60\x7b-\x7f]+")
 LONGEST = 64
-DICTIONARY_CHARS = 3000
+#: Short windows match a short dictionary best, so a longer one is split into volumes.
+VOLUME_CHARS = 3000
 #: Least log-likelihood ratio statistic, and ratio of rates, of a word in a dictionary.
 EVIDENCE, RATIO = 11.0, 5.0
+#: The least statistic of a pair; there are so many that some look typical by chance.
+PAIR_EVIDENCE = 20.0
 TOP_COUNT = 8
 #: Words in a stretch; each begins in the middle of the one before.
 STRETCH = 200
@@ -40,8 +45,8 @@ STRETCH = 200
 class Model:
     """All that scoring needs; a few kilobytes."""
 
-    toxic: bytes
-    ordinary: bytes
+    toxic: tuple[bytes, ...] = ()
+    ordinary: tuple[bytes, ...] = ()
     slack: int = 0
     by_chance: float = 0.0
     table: tuple[float, ...] = (0.0,) * (TOP_COUNT + 1)
@@ -56,72 +61,94 @@ def words_of(text: str | None) -> list[str]:
     return words
 
 
-def stretches(words: list) -> list[set]:
-    """The distinct words of a text, followed by those of its stretches if it is longer than one."""
+def pairs_of(words: list[str]) -> list[str]:
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def stretches(words: list[str]) -> list[list[str]]:
+    """The whole text, followed by its stretches if it is longer than one."""
     starts = range(0, len(words) - STRETCH // 2, STRETCH // 2) if len(words) > STRETCH else ()
-    return [set(words), *(set(words[k:k + STRETCH]) for k in starts)]
+    return [words, *(words[k:k + STRETCH] for k in starts)]
 
 
 def _window(word: str) -> bytes:
-    """A framed word in two-byte characters: even short words are then long enough to match."""
+    """A framed word or pair in two-byte characters: even short words are then long enough to match."""
     return f"<<<{word}>>>".encode("utf-16-le", "surrogatepass")
 
 
-def train_dictionary(names: list[str], here: np.ndarray, there: np.ndarray, n_here: int, n_there: int) -> bytes:
-    """The windows most typical of ``n_here`` texts, the strongest last (nearest, so cheapest).
+def train_dictionary(names: list[str], here: np.ndarray, there: np.ndarray, n_here: int, n_there: int) -> tuple[bytes, ...]:
+    """The windows most typical of ``n_here`` texts, in volumes with the strongest last (nearest, so cheapest).
 
-    ``here`` and ``there`` count the texts of either kind that have each word.
+    ``here`` and ``there`` count the texts of either kind that have each word or pair.
+    A pair says nothing new if one of its words is typical alone.
     """
     typical = np.flatnonzero((here >= 3) & (here / n_here >= RATIO * (there + 0.5) / n_there))
     x, y = here[typical].astype(float), there[typical].astype(float)
     expected = (x + y) * n_here / (n_here + n_there)
     strength = 2 * (x * np.log(x / expected) + y * np.log(np.maximum(y, 1e-9) / (x + y - expected)))
-    chosen, length = [], 0
-    for value, word in sorted((-s, names[w]) for s, w in zip(strength.tolist(), typical.tolist()) if s >= EVIDENCE):
-        if length > DICTIONARY_CHARS:
-            break
-        chosen.append(word)
-        length += len(word) + 6
-    return b"".join(map(_window, reversed(chosen)))
+    ranked = sorted((-s, names[w]) for s, w in zip(strength.tolist(), typical.tolist()))
+    chosen = [name for s, name in ranked if -s >= (PAIR_EVIDENCE if " " in name else EVIDENCE)]
+    alone = {name for name in chosen if " " not in name}
+    volumes, length = [[]], 0
+    for name in chosen:
+        if name in alone or alone.isdisjoint(name.split()):
+            if length > VOLUME_CHARS:
+                volumes.append([])
+                length = 0
+            volumes[-1].append(name)
+            length += len(name) + 6
+    return tuple(b"".join(map(_window, reversed(names))) for names in volumes if names)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters.from_level(
         13, source_size=64, dict_size=len(dictionary), write_content_size=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
-    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(dictionary) >= 8 else None
+    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
     return zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)
 
 
 class Windows:
-    """Excess length of words under the toxic dictionary; recent answers are remembered."""
-
-    def __init__(self, toxic: bytes, ordinary: bytes, keep: int = 150_000):
-        self.toxic, self.ordinary = _compressor(toxic), _compressor(ordinary)
-        trained = [w + ">>>" for w in toxic.decode("utf-16-le", "surrogatepass").split(">>>")[:-1]]
-        self.least = min((len(self.toxic.compress(w.encode("utf-16-le", "surrogatepass"))) for w in trained), default=None)
+    """Excess length of words and pairs under the toxic dictionary; recent answers are remembered."""
+
+    def __init__(self, toxic: tuple[bytes, ...], ordinary: tuple[bytes, ...], keep: int = 150_000):
+        self.toxic, self.ordinary = [_compressor(v) for v in toxic], [_compressor(v) for v in ordinary or (b"",)]
+        trained = [w.removeprefix("<<<") for v in toxic for w in v.decode("utf-16-le", "surrogatepass").split(">>>")[:-1]]
+        self.least = min((self._length(self.toxic, _window(w)) for w in trained), default=None)
+        pairs = [w.split() for w in trained if " " in w]
+        self.first, self.second = {a for a, _ in pairs}, {b for _, b in pairs}
         self.known = Recent(keep)
 
-    def excess(self, word: str) -> int:
+    @staticmethod
+    def _length(volumes: list[zstandard.ZstdCompressor], window: bytes) -> int:
+        return min(len(v.compress(window)) for v in volumes)
+
+    def excess(self, name: str) -> int:
         """Bytes above the least length; 9 for 9 or more, or if the ordinary dictionary does as well."""
         try:
-            return self.known[word]
+            return self.known[name]
         except KeyError:
             found = 9
         if self.least is not None:
-            window = _window(word)
-            length = len(self.toxic.compress(window))
-            if length - self.least < 9 and len(self.ordinary.compress(window)) > length + 1:
+            window = _window(name)
+            length = self._length(self.toxic, window)
+            if length - self.least < 9 and self._length(self.ordinary, window) > length + 1:
                 found = length - self.least
-        self.known.add(word, found)
+        self.known.add(name, found)
         return found
 
-    def toxic_words(self, words: set[str], slack: int) -> set[str]:
+    def toxic_windows(self, words: list[str], slack: int) -> set[str]:
+        """The toxic words and pairs of a text; pairs are compared if trained ones begin and end with their words."""
         excess = self.excess
-        return {w for w in words if excess(w) <= slack}
+        found = {w for w in set(words) if excess(w) <= slack}
+        if self.first:
+            first, second = self.first, self.second
+            pairs = {f"{a} {b}" for a, b in zip(words, words[1:]) if a in first and b in second}
+            found |= {p for p in pairs if excess(p) <= slack}
+        return found
 
 
-def _dictionaries(names: list[str], words: list[np.ndarray], toxic: np.ndarray) -> tuple[bytes, bytes]:
-    """The toxic and the ordinary dictionary from texts given as numbers of their distinct words."""
+def _dictionaries(names: list[str], words: list[np.ndarray], toxic: np.ndarray) -> tuple[tuple[bytes, ...], tuple[bytes, ...]]:
+    """The toxic and the ordinary dictionary from texts given as numbers of their distinct words and pairs."""
     seen, n = [], []
     for kind in (~toxic, toxic):
         held = [words[i] for i in np.flatnonzero(kind)]
@@ -140,20 +167,24 @@ def train(texts: list[str | None], toxic: list[bool]) -> Model:
     first = pd.DataFrame({"text": [t or "" for t in texts], "toxic": toxic}).drop_duplicates("text").sort_values("text")
     toxic = first["toxic"].to_numpy(bool)
     if toxic.all() or not toxic.any():
-        return Model(b"", b"")
+        return Model()
+    texts = [words_of(text) for text in first["text"]]
+    # Only pairs that several toxic texts share can get into the toxic dictionary.
+    shared = Counter(p for words, t in zip(texts, toxic) if t for p in set(pairs_of(words)))
+    shared = {p for p, n in shared.items() if n >= 3}
     number: dict[str, int] = {}
-    parts, part_of = [], []
-    for i, text in enumerate(first["text"]):
-        found = words_of(text)
-        for w in sorted(set(found)):
-            number.setdefault(w, len(number))
-        for part in stretches([number[w] for w in found]):
-            parts.append(np.array(sorted(part), np.int64))
+    parts, part_of, length = [], [], []
+    for i, words in enumerate(texts):
+        for part in stretches(words):
+            distinct = sorted(set(part))
+            held = distinct + sorted(shared.intersection(pairs_of(part)))
+            parts.append(np.array([number.setdefault(w, len(number)) for w in held], np.int64))
             part_of.append(i)
+            length.append(len(distinct))
     names, part_of = list(number), np.array(part_of)
     whole = np.searchsorted(part_of, np.arange(len(toxic)))
     words = [parts[k] for k in whole]
-    length = np.array([len(w) for w in parts], float)
+    length = np.array(length, float)
     half = np.zeros(len(words), bool)
     for kind in (toxic, ~toxic):
         half[np.flatnonzero(kind)[::2]] = True
@@ -182,11 +213,12 @@ def score_texts(model: Model, texts: pd.Series) -> pd.Series:
     windows, out = held(Windows, model.toxic, model.ordinary), []
     for text in texts:
         words = words_of(text)
-        toxic = windows.toxic_words(set(words), model.slack)
+        toxic = windows.toxic_windows(words, model.slack)
         evidence = 0
         if toxic:
             parts = stretches(words)
-            evidence = _evidence(np.array([len(toxic & p) for p in parts]), np.array([len(p) for p in parts]), model.by_chance).max()
+            count = [len(toxic.intersection(p)) + len(toxic.intersection(pairs_of(p))) for p in parts]
+            evidence = _evidence(np.array(count), np.array([len(set(p)) for p in parts]), model.by_chance).max()
         out.append(model.table[int(evidence)])
     return pd.Series(out, dtype="float64")
 

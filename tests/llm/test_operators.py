@@ -354,6 +354,29 @@ def test_toxicity_learns_words_of_toxic_texts():
         assert toxicity.score_texts(toxicity.train(texts, kinds), pd.Series(["grubnak", None])).tolist() == [0, 0]
 
 
+def test_toxic_phrase_of_harmless_words():
+    """Made-up texts: all hold both words, only toxic ones hold them side by side."""
+    def make(toxic: bool) -> str:
+        words = prose(40).split()
+        apart = ["grass", *words[:20], "eater", *words[20:]]
+        return " ".join([*words[:20], "grass", "eater", *words[20:]] if toxic else apart)
+
+    labels = [i % 3 == 0 for i in range(300)]
+    model = toxicity.train([make(t) for t in labels], labels)
+    held = [i % 2 == 0 for i in range(60)]
+    assert (toxicity.score_texts(model, pd.Series([make(t) for t in held])) >= 0.5).tolist() == held
+
+
+def test_long_dictionaries_keep_every_word():
+    """Made-up words: far more typical ones than one volume holds, each decisive."""
+    bad = [f"zq{chr(97 + i % 26)}{chr(97 + i // 26)}xvk" for i in range(600)]
+    labels = [i % 2 == 0 for i in range(1200)]
+    texts = [" ".join([*prose(20).split(), *([bad[(i // 2 + k) % 600] for k in range(0, 600, 50)] if t else [])]) for i, t in enumerate(labels)]
+    model = toxicity.train(texts, labels)
+    assert len(model.toxic) > 1
+    assert (toxicity.score_texts(model, pd.Series([f"{prose(20)} {a} {b}" for a, b in zip(bad, bad[1:])])) >= 0.5).all()
+
+
 def test_toxic_passage_in_a_long_text():
 
     # Invented words stand for insults; some ordinary texts quote one of them.
