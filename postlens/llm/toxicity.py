@@ -15,7 +15,6 @@ texts that the dictionaries of the other half haven't seen.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,8 +64,8 @@ def pairs_of(words: list[str]) -> list[str]:
     return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
-def stretches(words: list[str]) -> list[list[str]]:
-    """The whole text, followed by its stretches if it is longer than one."""
+def stretches(words: list[str] | np.ndarray) -> list:
+    """The words of the whole text, followed by its stretches if it is longer than one."""
     starts = range(0, len(words) - STRETCH // 2, STRETCH // 2) if len(words) > STRETCH else ()
     return [words, *(words[k:k + STRETCH] for k in starts)]
 
@@ -123,12 +122,16 @@ class Windows:
         return min(len(v.compress(window)) for v in volumes)
 
     def excess(self, name: str) -> int:
-        """Bytes above the least length; 9 for 9 or more, or if the ordinary dictionary does as well."""
+        """Bytes above the least length; 9 for 9 or more, or if the ordinary dictionary does as well.
+
+        A pair is compared only if trained ones begin and end with its words.
+        """
         try:
             return self.known[name]
         except KeyError:
             found = 9
-        if self.least is not None:
+        first, _, second = name.partition(" ")
+        if self.least is not None and (not second or (first in self.first and second in self.second)):
             window = _window(name)
             length = self._length(self.toxic, window)
             if length - self.least < 9 and self._length(self.ordinary, window) > length + 1:
@@ -137,7 +140,7 @@ class Windows:
         return found
 
     def toxic_windows(self, words: list[str], slack: int) -> set[str]:
-        """The toxic words and pairs of a text; pairs are compared if trained ones begin and end with their words."""
+        """The toxic words and pairs of a text."""
         excess = self.excess
         found = {w for w in set(words) if excess(w) <= slack}
         if self.first:
@@ -161,30 +164,46 @@ def _evidence(count: np.ndarray, words: np.ndarray, by_chance: float) -> np.ndar
     return np.clip(np.floor(count - 3 * by_chance * words + 0.5), 0, TOP_COUNT).astype(int)
 
 
+def _one_of_each(texts: list[np.ndarray]) -> np.ndarray:
+    """Texts to learn from: of near copies, which share their smallest hash of five words, mostly one."""
+    def smallest(words: np.ndarray) -> int:
+        run = np.zeros(max(len(words) - 4, 1), np.uint64)
+        for k in range(min(5, len(words))):
+            run = run * np.uint64(1_000_003) + words[k:k + len(run)].astype(np.uint64)
+        return pd.util.hash_array(run).min()
+
+    return np.sort(np.unique(np.array([smallest(words) for words in texts], np.uint64), return_index=True)[1])
+
+
 def train(texts: list[str | None], toxic: list[bool]) -> Model:
     """Fit dictionaries and thresholds; without texts of both kinds every score is 0."""
-    # Equal texts say nothing new, and would make their words look typical.
+    # Copies say nothing new, and would make their words look typical.
     first = pd.DataFrame({"text": [t or "" for t in texts], "toxic": toxic}).drop_duplicates("text").sort_values("text")
     toxic = first["toxic"].to_numpy(bool)
+    number: dict[str, int] = {}
+    texts = [np.fromiter((number.setdefault(w, len(number)) for w in words_of(text)), np.int64) for text in first["text"]]
+    names, size = list(number), len(number)
+    pairs = lambda words: np.unique(words[:-1] * size + words[1:])
+    kept = _one_of_each(texts)
+    texts, toxic = [texts[k] for k in kept], toxic[kept]
     if toxic.all() or not toxic.any():
         return Model()
-    texts = [words_of(text) for text in first["text"]]
     # Only pairs that several toxic texts share can get into the toxic dictionary.
-    shared = Counter(p for words, t in zip(texts, toxic) if t for p in set(pairs_of(words)))
-    shared = {p for p, n in shared.items() if n >= 3}
-    number: dict[str, int] = {}
+    seen, times = np.unique(np.concatenate([pairs(words) for words, t in zip(texts, toxic) if t]), return_counts=True)
+    shared = seen[times >= 3]
+    names += [f"{names[p // size]} {names[p % size]}" for p in shared.tolist()]
     parts, part_of, length = [], [], []
     for i, words in enumerate(texts):
         for part in stretches(words):
-            distinct = sorted(set(part))
-            held = distinct + sorted(shared.intersection(pairs_of(part)))
-            parts.append(np.array([number.setdefault(w, len(number)) for w in held], np.int64))
+            distinct, held = np.unique(part), pairs(part)
+            at = np.searchsorted(shared, held)
+            at = at[shared[np.minimum(at, len(shared) - 1)] == held] if len(shared) else at[:0]
+            parts.append(np.concatenate([distinct, size + at]).astype(np.int32))
             part_of.append(i)
             length.append(len(distinct))
-    names, part_of = list(number), np.array(part_of)
+    part_of, length = np.array(part_of), np.array(length, float)
     whole = np.searchsorted(part_of, np.arange(len(toxic)))
     words = [parts[k] for k in whole]
-    length = np.array(length, float)
     half = np.zeros(len(words), bool)
     for kind in (toxic, ~toxic):
         half[np.flatnonzero(kind)[::2]] = True

@@ -374,7 +374,7 @@ def test_long_dictionaries_keep_every_word():
     texts = [" ".join([*prose(20).split(), *([bad[(i // 2 + k) % 600] for k in range(0, 600, 50)] if t else [])]) for i, t in enumerate(labels)]
     model = toxicity.train(texts, labels)
     assert len(model.toxic) > 1
-    assert (toxicity.score_texts(model, pd.Series([f"{prose(20)} {a} {b}" for a, b in zip(bad, bad[1:])])) >= 0.5).all()
+    assert (toxicity.score_texts(model, pd.Series([" ".join([prose(20), *bad[k:k + 12]]) for k in range(0, 600, 12)])) >= 0.9).all()
 
 
 def test_toxic_passage_in_a_long_text():
