@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.operators.ordering import number_within
+from postlens.operators.ordering import number_within, running_sums
 from postlens.sources.tables import store_intermediate
 
 # Rank accuracy of the sketch that brackets exact medians.
@@ -68,8 +68,8 @@ def summary(long: DataFrame) -> DataFrame:
     deviation and a quantile-sketch bracket around the middle ranks (one
     small row per measure, read on the driver).  The second counts, in one
     aggregate, the values below each bracket and the distinct values inside
-    it; only those few distinct values are ranked, so no task ever sorts a
-    whole measure.
+    it; only those are ranked, by range, so no task ever sorts a whole
+    measure or a whole bracket.
     """
     vals = long.where(F.col("value").isNotNull())
     eps = 3.0 / BRACKET_ACCURACY
@@ -93,7 +93,8 @@ def exact_middle(vals: DataFrame, brackets: dict) -> dict:
 
     One aggregate counts the values below each bracket (one row per
     measure) and the occurrences of each distinct value inside it; a
-    running count over those distinct values finds the two middle ranks.
+    running count over those distinct values, shared by many tasks, finds
+    the two middle ranks.
     """
     def lit_map(i):
         return F.create_map(*[x for m, b in sorted(brackets.items()) for x in (F.lit(m), F.lit(float(b[i])))])
@@ -104,14 +105,18 @@ def exact_middle(vals: DataFrame, brackets: dict) -> dict:
     keyed = vals.select("measure", F.when(v < lo, F.lit(None)).otherwise(v).alias("v"),
                         (v < lo).alias("below")).where(F.col("below") | ((v >= lo) & (v <= hi)))
     counts = store_intermediate(keyed.groupBy("measure", "below", "v").agg(F.count(F.lit(1)).alias("c")), "middle-counts")
-    below = {r["measure"]: r["c"] for r in counts.where("below").select("measure", "c").collect()}
+    totals = {(r["measure"], r["below"]): r["c"] for r in counts.groupBy("measure", "below").agg(F.sum("c").alias("c")).collect()}
     inside = counts.where(~F.col("below")).select("measure", "v", "c")
-    w = Window.partitionBy("measure").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = inside.withColumn("cum", F.sum("c").over(w))
+    cum = running_sums(inside, ["measure", "v"], ["c"])
+    # Values before a measure's first one: those below its bracket, instead of those of the measures before it.
+    shift, earlier = {}, 0
+    for m in sorted(brackets):
+        shift[m] = totals.get((m, True), 0) - earlier
+        earlier += totals.get((m, False), 0)
     ranks = F.create_map(*[x for m, b in sorted(brackets.items())
                            for x in (F.lit(m), F.array(F.lit((b[2] - 1) // 2), F.lit(b[2] // 2)))])
-    offs = F.create_map(*[x for m in sorted(brackets) for x in (F.lit(m), F.lit(below.get(m, 0)))])
-    pos = F.try_element_at(offs, F.col("measure")) + F.col("cum")
+    offs = F.create_map(*[x for m, n in shift.items() for x in (F.lit(m), F.lit(n))])
+    pos = F.try_element_at(offs, F.col("measure")) + F.col("cum_c")
     k = F.try_element_at(ranks, F.col("measure"))
     # The value at 0-based rank r is the first whose cumulative count exceeds r.
     picked = cum.groupBy("measure").agg(

@@ -7,6 +7,9 @@ All functions work on batch and streaming DataFrames alike; numbering
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,21 +22,52 @@ ROUTE_COLUMNS = ["topic", "status_id", "received_at", "created_at", "text", "scr
 WIRE_COLUMNS = ["topic", "seq", "status_id", "name", "screename", "location", "tweet_content", "tweet_time"]
 # Location sent on the wire when the author has none.
 NO_LOCATION = "none"
+# Up to this many keywords are looked for one by one.
+FEW_KEYWORDS = 100
 
 
 def track(statuses: DataFrame, keywords: list[str], text_col: str = "text") -> DataFrame:
     """Statuses with a whole-term keyword match, ignoring case; NULL text dropped."""
-    kw = F.array(*[F.lit(k.lower()) for k in keywords])
+    terms = sorted({k.lower() for k in keywords})
     toks = lower_word_tokens(F.col(text_col))
-    return statuses.where(F.col(text_col).isNotNull() & F.exists(toks, lambda t: F.array_contains(kw, t)))
+    return statuses.where(F.col(text_col).isNotNull() & F.exists(toks, lambda t: t.isin(terms)))
+
+
+@lru_cache(maxsize=4)
+def _automaton(keywords: tuple[str, ...]):
+    """An automaton that finds all keywords in one pass over a text; each carries its places in the list."""
+    import ahocorasick
+
+    places: dict[str, list[int]] = {}
+    for i, k in enumerate(keywords):
+        places.setdefault(k, []).append(i)
+    always, automaton = places.pop("", []), ahocorasick.Automaton()
+    for k, found in places.items():
+        automaton.add_word(k, found)
+    automaton.make_automaton()
+    return automaton, always
+
+
+def _contained(text: Column, keywords: tuple[str, ...]) -> Column:
+    """The keywords that a text contains, in the order of the list, at a cost that doesn't grow with their number."""
+    @F.pandas_udf("array<string>")
+    def find(texts: pd.Series) -> pd.Series:
+        automaton, always = _automaton(keywords)
+        search = lambda t: {i for _, found in automaton.iter(t) for i in found}.union(always)
+        return pd.Series([[keywords[i] for i in sorted(search(t))] if t is not None else [] for t in texts], dtype=object)
+
+    return find(text)
 
 
 def route(statuses: DataFrame, keywords: list[str], case_sensitive: bool = True,
           text_col: str = "text") -> DataFrame:
     """One row per status and keyword whose text contains the keyword (substring)."""
     text = F.col(text_col) if case_sensitive else F.lower(F.col(text_col))
-    kws = F.array(*[F.lit(k if case_sensitive else k.lower()) for k in keywords])
-    topics = F.filter(kws, lambda k: F.coalesce(F.contains(text, k), F.lit(False)))
+    keywords = [k if case_sensitive else k.lower() for k in keywords]
+    if len(keywords) > FEW_KEYWORDS:
+        topics = _contained(text, tuple(keywords))
+    else:
+        topics = F.filter(F.array(*[F.lit(k) for k in keywords]), lambda k: F.coalesce(F.contains(text, k), F.lit(False)))
     return statuses.select(F.explode(topics).alias("topic"), *[c for c in statuses.columns])
 
 

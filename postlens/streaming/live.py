@@ -11,9 +11,10 @@ Exactly-once output comes from two mechanisms:
 * file sinks (archive, search table) are transactional per batch;
 * ``foreachBatch`` sinks write each batch into its own ``batch_id``
   partition with dynamic partition overwrite, so a replayed batch replaces
-  its own output instead of adding to it.  Per-topic sequence counters are
-  stored per batch in the checkpoint folder and read as of the previous
-  batch, so a replay numbers its rows exactly as the first attempt did.
+  its own output instead of adding to it.  Every batch notes the last
+  sequence number of all topics so far in the checkpoint folder, and reads
+  what the batch before it noted.  A replay therefore numbers its rows exactly
+  as the first attempt did, and a batch costs the same however many came before.
 """
 
 from __future__ import annotations
@@ -69,10 +70,12 @@ def _earlier_batches(spark: SparkSession, path: str, schema: str, partitions: li
     return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
 
 
-def _counters_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """Last sequence number per topic after all batches before ``batch_id``."""
-    saved = _earlier_batches(spark, path, "topic string, last_seq bigint, batch_id bigint", [], batch_id)
-    return saved.groupBy("topic").agg(F.max("last_seq").alias("last_seq"))
+COUNTERS = "topic string, last_seq bigint"
+
+
+def counters_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Last sequence number per topic after all batches before ``batch_id``, as the last of them noted it."""
+    return spark.read.schema(COUNTERS).parquet(f"{path}/{batch_id - 1}") if batch_id else spark.createDataFrame([], COUNTERS)
 
 
 def ingest_batch(routed: DataFrame, batch_id: int, out_root: str, checkpoint: str,
@@ -85,9 +88,9 @@ def ingest_batch(routed: DataFrame, batch_id: int, out_root: str, checkpoint: st
     """
     spark = routed.sparkSession
     counters = f"{checkpoint}/counters"
-    prev = F.broadcast(_counters_before(spark, counters, batch_id))
+    prev = counters_before(spark, counters, batch_id)
     numbered = ordering.number_within(routed, "topic", ["received_at", "status_id"], out="_local_seq")
-    numbered = (numbered.join(prev, "topic", "left")
+    numbered = (numbered.join(F.broadcast(prev), "topic", "left")
                 .withColumn("seq", F.col("_local_seq") + F.coalesce("last_seq", F.lit(0)))
                 .drop("_local_seq", "last_seq")).persist()
     wire = routing.wire_records(numbered)
@@ -98,8 +101,8 @@ def ingest_batch(routed: DataFrame, batch_id: int, out_root: str, checkpoint: st
     _overwrite_batch(docs, f"{out_root}/documents", batch_id, ["topic"])
     seqs = numbered.select("topic", "seq", "status_id", "received_at")
     _overwrite_batch(seqs, f"{out_root}/sequence", batch_id, ["topic"])
-    last = numbered.groupBy("topic").agg(F.max("seq").alias("last_seq"))
-    _overwrite_batch(last, counters, batch_id, [])
+    last = numbered.select("topic", F.col("seq").alias("last_seq")).unionByName(prev).groupBy("topic").agg(F.max("last_seq").alias("last_seq"))
+    last.coalesce(1).write.mode("overwrite").parquet(f"{counters}/{batch_id}")
     numbered.unpersist()
 
 

@@ -1,7 +1,9 @@
 """Hand-derived cases for the row-level rules, on rows built here (all text is made up)."""
 
 import datetime as dt
+import statistics
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,6 +193,27 @@ def test_routing(spark):
     assert tracked == [1, 2]
 
 
+def test_many_keywords_route_like_few(spark, monkeypatch):
+    texts = ["k17 and k170 in K18", "nothing", "", None, "k9999k1", "épée k42"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    keywords = [f"k{i}" for i in range(10_000)] + ["", "épée", "k17", "K18"]
+    for sensitive in (True, False):
+        many = routing.route(df, keywords, sensitive)
+        near = [k for k in keywords if any(k.lower() in (t or "").lower() for t in texts)]
+        few = routing.route(df, near, sensitive)
+        assert len(near) <= routing.FEW_KEYWORDS
+        assert sorted(map(tuple, many.select("id", "topic").collect())) == sorted(map(tuple, few.select("id", "topic").collect()))
+    assert [r.id for r in routing.track(df, keywords).orderBy("id").collect()] == [0, 5]
+
+
+def test_medians_of_many_distinct_values(spark):
+    """Brackets around the middle hold several values of each measure, ties and negative ones included."""
+    rows = [(m, float((i * 7919) % 100_003 - 50_000) / d) for m, d, n in (("a", 1, 100_001), ("b", 3, 50_000), ("c", 1e6, 7)) for i in range(n)]
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["measure", "value"]))
+    got = {r["measure"]: r["median"] for r in profile.summary(df).collect()}
+    assert got == {m: statistics.median(v for k, v in rows if k == m) for m in "abc"}
+
+
 def test_numbering_is_gap_free(spark):
     rows = [("a" if i % 3 else "b", i // 2, i) for i in range(500)]
     df = spark.createDataFrame(rows, "topic string, t long, status_id long").repartition(7)

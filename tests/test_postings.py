@@ -25,8 +25,8 @@ def test_equals_a_search_of_all_texts(spark, statuses, index, keyword):
 
 
 def test_blocks_out_of_reach_are_not_scored(spark, index):
-    whole = spark.read.parquet(f"{index}/postings").where("term in ('vantor', 'debate')").agg(F.sum("docs")).first()[0]
-    rows, _, _ = postings.open_postings(spark, index, "Vantor debate")
+    whole = spark.read.parquet(f"{index}/postings").where("term = 'virus'").agg(F.sum("docs")).first()[0]
+    rows, _, _ = postings.open_postings(spark, index, "virus")
     assert 0 < rows.agg(F.sum("docs")).first()[0] < whole / 2
 
 

@@ -51,6 +51,22 @@ def test_replayed_batch_is_idempotent(spark, tiny_dir):
     assert sorted(live.read_sink(spark, f"{root}/out/records").collect()) == once
 
 
+def test_a_batch_reads_one_earlier_batch_of_counters(spark, tmp_path):
+    """Made-up statuses in six files, one per batch; 'b' only has some in the second."""
+    rows = [(i, dt.datetime(2024, 1, 1, 0, i), "b" if i == 3 else "a") for i in range(12)]
+    for n in range(6):
+        part = spark.createDataFrame(rows[2 * n:2 * n + 2], "status_id long, received_at timestamp, text string")
+        routed = part.withColumn("topic", F.col("text")).withColumn("created_at", F.col("received_at"))
+        for c in ("screen_name", "user_name", "user_location"):
+            routed = routed.withColumn(c, F.lit("x"))
+        live.ingest_batch(routed, n, f"{tmp_path}/out", f"{tmp_path}/ck")
+    last = live.counters_before(spark, f"{tmp_path}/ck/counters", 6)
+    assert sorted(map(tuple, last.collect())) == [("a", 11), ("b", 1)]
+    assert len(last.inputFiles()) == len(live.counters_before(spark, f"{tmp_path}/ck/counters", 2).inputFiles()) == 1
+    seq = live.read_sink(spark, f"{tmp_path}/out/sequence").where("topic = 'a'").orderBy("status_id").select("seq").collect()
+    assert [r.seq for r in seq] == list(range(1, 12))
+
+
 def test_stream_archive_exactly_once(spark, tiny_dir):
     docs = read_table(spark, tiny_dir, "index_docs")
     root = tempfile.mkdtemp(prefix="archive-", dir="/tmp")
