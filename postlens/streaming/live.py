@@ -1,9 +1,9 @@
 """Structured Streaming jobs over live statuses and exported index documents.
 
-Every job reads a file source (a folder of Parquet files, narrowed with a
-file-name pattern), keeps its progress in a checkpoint folder, and runs
-with ``availableNow``: it consumes what has landed and stops, so a rerun
-with no new files adds nothing and a restart resumes after the last
+Every job reads a file source (what matches a name pattern in a folder: files,
+or tables stored as folders of files), keeps its progress in a checkpoint
+folder, and runs with ``availableNow``: it consumes what has landed and stops,
+so a rerun with no new files adds nothing and a restart resumes after the last
 committed batch.
 
 Exactly-once output comes from two mechanisms:
@@ -45,11 +45,12 @@ RECORD_SCHEMA = T.StructType([
 
 def read_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
-    """A file stream of the Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of what matches ``pattern`` in ``folder``: Parquet files, and tables stored as folders of such files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # The braces make any name a pattern; Spark streams a single file only from a pattern.
+    return reader.parquet(f"{folder}/{{{pattern}}}")
 
 
 def _run(writer) -> None:

@@ -5,10 +5,12 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators import ordering
 from postlens.plans import live as live_plans
+from postlens.plans import streams
 from postlens.sources import archive
 from postlens.sources.tables import read_table
 from postlens.streaming import live
@@ -205,3 +207,21 @@ def test_deliveries_ten_days_late_count_once(spark, tmp_path):
         live.run_posts_per_minute(spark, f"{tmp_path}/in", "*.parquet", f"{tmp_path}/sink", f"{tmp_path}/ck")
     found = {r.minute: r.statuses for r in live.posts_per_minute(spark, f"{tmp_path}/sink").collect()}
     assert found == {day: 3, day + dt.timedelta(days=10): 1}
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, tiny_dir, tmp_path_factory):
+    """The smallest tables, each stored as a folder of three files."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name in ("status_stream", "index_docs", "us_states", "us_cities", "lexicon"):
+        read_table(spark, tiny_dir, name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job", [
+    streams.live_ingest,
+    streams.stream_archive,
+])
+def test_tables_stored_as_folders_stream_like_single_files(spark, tiny_dir, folder_tables, job):
+    found, want = (sorted(map(repr, job(spark, d).collect())) for d in (folder_tables, tiny_dir))
+    assert found == want and found
