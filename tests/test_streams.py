@@ -225,6 +225,7 @@ def folder_tables(spark, tiny_dir, tmp_path_factory):
     streams.stream_posts_per_minute,
     streams.stream_publish,
     streams.stream_sequence,
+    streams.stream_state_sentiment,
 ])
 def test_tables_stored_as_folders_stream_like_single_files(spark, tiny_dir, folder_tables, job):
     found, want = (sorted(map(repr, job(spark, d).collect())) for d in (folder_tables, tiny_dir))
