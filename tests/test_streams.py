@@ -227,6 +227,7 @@ def folder_tables(spark, tiny_dir, tmp_path_factory):
     streams.stream_sequence,
     streams.stream_state_sentiment,
     streams.stream_to_index,
+    streams.stream_trending_hashtags,
 ])
 def test_tables_stored_as_folders_stream_like_single_files(spark, tiny_dir, folder_tables, job):
     found, want = (sorted(map(repr, job(spark, d).collect())) for d in (folder_tables, tiny_dir))
