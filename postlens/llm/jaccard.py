@@ -5,7 +5,8 @@ least T shingles, so they also share some of their rarest ones.
 
 1. One pass counts shingles in a fixed number of hash buckets.  The counts rank
    every text's shingles from rare to frequent; any ranking gives right
-   results, a good one keeps the lists short.
+   results, a good one keeps the lists short.  Shingles whose lists turn out long
+   are put last, and the rarest are chosen again.
 2. Every distinct shingle set posts its rarest shingles.  Short inverted lists
    are merged by counting how often two sets meet in them.  A list longer than
    ``long_list`` isn't expanded into pairs: each of its sets meets the list's
@@ -32,12 +33,15 @@ from pyspark.sql import functions as F
 from postlens.llm import hashing
 from postlens.llm.batches import bound_batches
 from postlens.llm.joins import beside_texts
-from postlens.operators.graph import connected_components
-from postlens.sources.tables import store_intermediate
+from postlens.operators.graph import connected_components, remove
+from postlens.session import job_dir
+from postlens.sources.tables import store, store_intermediate
 
 BUCKET_BITS = 18
 #: Short lists in which two sets must meet (fewer for sets that share fewer shingles).
 SHARED = 3
+#: Most shingles that are known by themselves to be common, besides the counts of the buckets.
+COMMON = 500_000
 
 
 def needed(size: np.ndarray | int, percent: int):
@@ -82,17 +86,24 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     return total
 
 
-def shingle_profile(docs: DataFrame, words: int, percent: int, frequencies) -> DataFrame:
-    """Per row of (doc_id, text): its set's size, fingerprint and rarest shingles, rarest first."""
+def shingle_profile(docs: DataFrame, words: int, percent: int, frequencies, common) -> DataFrame:
+    """Per row of (doc_id, text): its set's size, fingerprint and rarest shingles, rarest first.
+
+    The sorted shingles of ``common`` come after all others.
+    """
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("rare", pa.list_(pa.int64()))])
 
     def profile(batches):
-        frequency = frequencies.value
+        frequency, last = frequencies.value, common.value
         for batch in batches:
             size, ids, rare = [], [], []
             for s in _sets(batch.column(1), words):
                 n = len(s)
-                order = np.argsort(frequency[_bucket(s)], kind="stable")
+                times = frequency[_bucket(s)]
+                if len(last):
+                    known = last[np.minimum(np.searchsorted(last, s), len(last) - 1)] == s
+                    times = np.where(known, np.iinfo(np.int64).max, times)
+                order = np.argsort(times, kind="stable")
                 size.append(n)
                 ids.append(hashing.fingerprint(s))
                 rare.append(s[order[:n - needed(n, percent) + SHARED]].view(np.int64))
@@ -103,6 +114,37 @@ def shingle_profile(docs: DataFrame, words: int, percent: int, frequencies) -> D
         profile, "doc_id long, n_shingles long, set_id long, rare array<long>")
 
 
+def rare_shingles(docs: DataFrame, words: int, percent: int, frequencies, long_list: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The profile of ``docs``, its distinct sets, and the lists (shingle, length, leader) of rare shingles in several sets.
+
+    In a large table many shingles share a bucket, so that common ones may pass for
+    rare.  Their lists show them; they are then put last, and the rarest are chosen
+    again, as long as this halves what stands in long lists.  Links don't depend on
+    the order, as long as it is the same for all texts.
+    """
+    spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "shingles")
+    common, before, turn = np.zeros(0, np.uint64), None, 0
+    while True:
+        profile = store(shingle_profile(docs, words, percent, frequencies, spark.sparkContext.broadcast(common)), f"{folder}/{turn}")
+        if turn:
+            remove(spark, f"{folder}/{turn - 1}")
+        sets = profile.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
+            F.min("doc_id").alias("doc"), F.max("n_shingles").alias("n"), F.first("rare").alias("rare"))
+        lists = store_intermediate(sets.select("doc", F.explode("rare").alias("shingle")).groupBy("shingle").agg(
+            F.count("*").alias("length"), F.min("doc").alias("leader")).where("length > 1"), "lists")
+        lengths = sorted(map(tuple, lists.where(F.col("length") > long_list // 4).groupBy("length").count().collect()), reverse=True)
+        crowded = sum(length * count for length, count in lengths if length > long_list)
+        if 100 * crowded <= profile.count() or before is not None and 2 * crowded > before:
+            return profile, sets, lists
+        total = np.cumsum([count for _, count in lengths])
+        fitting = int(np.searchsorted(total, COMMON, side="right"))
+        if not fitting:
+            return profile, sets, lists
+        found = lists.where(F.col("length") >= lengths[fitting - 1][0]).select("shingle").toPandas()["shingle"]
+        common = np.union1d(common, found.to_numpy(np.int64).view(np.uint64))
+        before, turn = crowded, turn + 1
+
+
 def search_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """DivideSkip search among the given sets: the root of each one's component.
 
@@ -159,9 +201,8 @@ def search_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return np.array([top(i) for i in range(count)])
 
 
-def _met(posts: DataFrame, percent: int, long_list: int) -> DataFrame:
+def _met(posts: DataFrame, lists: DataFrame, percent: int, long_list: int) -> DataFrame:
     """Pairs (a, b) of sets that meet often enough in short lists, or once in a long one."""
-    lists = posts.groupBy("shingle").agg(F.count("*").alias("length"), F.min("doc").alias("leader")).where("length > 1")
     posts = store_intermediate(posts.join(lists, "shingle"), "postings")
     short = posts.where(F.col("length") <= long_list).select("shingle", "doc", "n")
     other = short.select("shingle", F.col("doc").alias("doc2"), F.col("n").alias("n2"))
@@ -192,11 +233,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, long_lis
     bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     frequencies = spark.sparkContext.broadcast(shingle_frequencies(docs, words))
-    profile = store_intermediate(shingle_profile(docs, words, percent, frequencies), "shingles")
-    sets = profile.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc"), F.max("n_shingles").alias("n"), F.first("rare").alias("rare"))
+    profile, sets, lists = rare_shingles(docs, words, percent, frequencies, long_list)
     posts = sets.select("doc", "n", F.explode("rare").alias("shingle"))
-    groups = connected_components(_met(posts, percent, long_list)).withColumnRenamed("component", "group")
+    groups = connected_components(_met(posts, lists, percent, long_list)).withColumnRenamed("component", "group")
 
     size = profile.where("n_shingles > 0").groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n"))
     members = store_intermediate(groups.join(size, "node"), "members")

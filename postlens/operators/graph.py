@@ -21,7 +21,7 @@ TOLERANCE = 2e-4
 PASSES = 5
 
 
-def _remove(spark, path: str) -> None:
+def remove(spark, path: str) -> None:
     """Delete a folder that this run wrote."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
@@ -60,7 +60,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while before[0]:
         turn += 1
         table = store(_smaller(_larger(table)), f"{folder}/{turn}")
-        _remove(spark, f"{folder}/{turn - 1}")
+        remove(spark, f"{folder}/{turn - 1}")
         after = state(table)
         if after == before:
             break

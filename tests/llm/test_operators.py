@@ -428,3 +428,18 @@ def test_words_of_text_without_blanks():
     parts = toxicity.words_of(long)
     assert {len(w) for w in parts[:-1]} == {toxicity.LONGEST}
     assert "".join(w[:toxicity.LONGEST // 2] for w in parts[:-1]) + parts[-1] == long
+
+
+def test_common_shingles_do_not_pass_for_rare_ones(spark):
+    """Equal counts in all buckets, as in a very large table, say nothing about a shingle."""
+    rng = random.Random(5)
+    # Invented words: 400 texts share phrases, but each has enough words of its own; the last two are near copies.
+    phrases = [f"p{k} q{k} r{k}" for k in range(40)]
+    texts = [" ".join(f"{rng.choice(phrases)} w{i}x{k}" for k in range(60)) for i in range(400)]
+    texts.append(texts[-1] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    equal = spark.sparkContext.broadcast(np.zeros(1 << jaccard.BUCKET_BITS, np.int64))
+    _, _, lists = jaccard.rare_shingles(docs, 3, 90, equal, 64)
+    assert lists.where("length > 64").count() == 0 < lists.count()
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, words=3, percent=90).collect()}
+    assert found == {i: min(i, 399) for i in range(401)}
