@@ -28,6 +28,8 @@ from postlens.llm.recent import Recent, held
 
 #: Runs of letters; non-ASCII characters count as letters.
 WORD = re.compile(r"[^\x00-\x60\x7b-\x7f]+")
+#: The same with digits, which tell apart texts that are alike otherwise.
+WORD_OR_NUMBER = re.compile(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 LONGEST = 64
 #: Short windows match a short dictionary best, so a longer one is split into volumes.
 VOLUME_CHARS = 3000
@@ -51,9 +53,9 @@ class Model:
     table: tuple[float, ...] = (0.0,) * (TOP_COUNT + 1)
 
 
-def words_of(text: str | None) -> list[str]:
+def words_of(text: str | None, word: re.Pattern = WORD) -> list[str]:
     """Lower-cased words; longer ones, as in text without blanks, are cut into overlapping parts of ``LONGEST`` characters."""
-    words = WORD.findall(text.lower()) if text else []
+    words = word.findall(text.lower()) if text else []
     if text and len(text) > LONGEST and max(map(len, words), default=0) > LONGEST:
         half = LONGEST // 2
         words = [w[k:k + LONGEST] for w in words for k in range(0, max(len(w) - half, 1), half)]
@@ -164,7 +166,12 @@ def _evidence(count: np.ndarray, words: np.ndarray, by_chance: float) -> np.ndar
     return np.clip(np.floor(count - 3 * by_chance * words + 0.5), 0, TOP_COUNT).astype(int)
 
 
-def _one_of_each(texts: list[np.ndarray]) -> np.ndarray:
+def _numbered(text: str, number: dict[str, int], word: re.Pattern = WORD) -> np.ndarray:
+    """The words of a text as numbers; new words get the next ones."""
+    return np.fromiter((number.setdefault(w, len(number)) for w in words_of(text, word)), np.int64)
+
+
+def _one_of_each(texts: list[str]) -> np.ndarray:
     """Texts to learn from: of near copies, which share their smallest hash of five words, mostly one."""
     def smallest(words: np.ndarray) -> int:
         run = np.zeros(max(len(words) - 4, 1), np.uint64)
@@ -172,22 +179,22 @@ def _one_of_each(texts: list[np.ndarray]) -> np.ndarray:
             run = run * np.uint64(1_000_003) + words[k:k + len(run)].astype(np.uint64)
         return pd.util.hash_array(run).min()
 
-    return np.sort(np.unique(np.array([smallest(words) for words in texts], np.uint64), return_index=True)[1])
+    number: dict[str, int] = {}
+    return np.sort(np.unique(np.array([smallest(_numbered(t, number, WORD_OR_NUMBER)) for t in texts], np.uint64), return_index=True)[1])
 
 
 def train(texts: list[str | None], toxic: list[bool]) -> Model:
     """Fit dictionaries and thresholds; without texts of both kinds every score is 0."""
     # Copies say nothing new, and would make their words look typical.
     first = pd.DataFrame({"text": [t or "" for t in texts], "toxic": toxic}).drop_duplicates("text").sort_values("text")
+    first = first.iloc[_one_of_each(list(first["text"]))]
     toxic = first["toxic"].to_numpy(bool)
+    if toxic.all() or not toxic.any():
+        return Model()
     number: dict[str, int] = {}
-    texts = [np.fromiter((number.setdefault(w, len(number)) for w in words_of(text)), np.int64) for text in first["text"]]
+    texts = [_numbered(text, number) for text in first["text"]]
     names, size = list(number), len(number)
     pairs = lambda words: np.unique(words[:-1] * size + words[1:])
-    kept = _one_of_each(texts)
-    texts, toxic = [texts[k] for k in kept], toxic[kept]
-    if toxic.all() or not toxic.any():
-        return Model()
     # Only pairs that several toxic texts share can get into the toxic dictionary.
     seen, times = np.unique(np.concatenate([pairs(words) for words, t in zip(texts, toxic) if t]), return_counts=True)
     shared = seen[times >= 3]

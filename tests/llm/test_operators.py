@@ -443,3 +443,11 @@ def test_common_shingles_do_not_pass_for_rare_ones(spark):
     assert lists.where("length > 64").count() == 0 < lists.count()
     found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, words=3, percent=90).collect()}
     assert found == {i: min(i, 399) for i in range(401)}
+
+
+def test_texts_with_other_numbers_are_no_copies():
+    # Invented words stand for insults; all texts are alike but for their numbers.
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randint(0, 300)}" for _ in range(30)) + (" grubnak fozzle" if i % 5 == 0 else "") for i in range(200)]
+    model = toxicity.train(texts, [i % 5 == 0 for i in range(200)])
+    assert [s >= 0.5 for s in toxicity.score_texts(model, pd.Series(texts))] == [i % 5 == 0 for i in range(200)]
