@@ -7,17 +7,19 @@ lower-cased runs of Unicode letters, digits and underscores; query terms
 are ORed.
 
 A single query is scored with per-row expressions over the corpus (the
-corpus statistics are a handful of scalars).  A batch of queries is a join
-of the query terms with the corpus postings, restricted to the query
-vocabulary before any shuffle, and the top ten per query are cut per task
-before the final shuffle, so a query matching most of the corpus never
-lands in one task.
+corpus statistics are a handful of scalars).  For a batch of queries the corpus
+postings, restricted to the query vocabulary before any shuffle, are dealt
+into parts of whole statuses.  Each part finds its own top ten per query and
+skips texts that are too long to reach them, so a query matching most of the
+corpus neither lands in one task nor has all its matches scored.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import regex
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import lower_word_tokens
 from postlens.operators.lookup import BROADCAST_LIMIT, fits
+from postlens.sources.tables import store_intermediate
 
 K1 = 1.2
 B = 0.75
@@ -87,7 +90,59 @@ def search(docs: DataFrame, keyword: str, top: int = TOP) -> DataFrame:
     return ranked.drop("tokens")
 
 
-def batch_search(docs: DataFrame, requests: DataFrame, top: int = TOP) -> DataFrame:
+# Most statuses and most distinct queries that one task compares.
+PART_DOCS = 65_536
+BATCH_QUERIES = 50_000
+# Shares of a part's statuses, shortest texts first, that are scored one after the other.
+STRIPS = (0, 1 / 64, 1 / 16, 1 / 4, 1)
+
+
+def best_in_part(found: pd.DataFrame, asked: pd.DataFrame, top: int = TOP) -> pd.DataFrame:
+    """(query, status_id, score): the ``top`` statuses of one part for each query.
+
+    ``found`` has the weight ``w`` of each ``word`` in each status, ``asked`` the words
+    (column ``asked``) of each ``query``.  Short texts weigh most and are scored first; a query is done when
+    the highest weights of its words in the longer texts can't reach its scores so far.
+    """
+    found = found.sort_values(["len", "status_id"])
+    ids, weight = found["status_id"].to_numpy(), found["w"].to_numpy()
+    begins = np.append(True, ids[1:] != ids[:-1])[:len(ids)]
+    doc, ids = np.cumsum(begins) - 1, ids[begins]
+    edges = np.ceil(np.array(STRIPS) * len(ids)).astype(int)
+    words, word = np.unique(found["word"].to_numpy(), return_inverse=True)
+    n = len(STRIPS) - 1
+    cell = word * n + np.searchsorted(edges[1:], doc, side="right")
+    reach = np.zeros(len(words) * n)
+    np.maximum.at(reach, cell, weight)
+    reach = np.maximum.accumulate(reach.reshape(-1, n)[:, ::-1], axis=1)[:, ::-1]
+    order = np.argsort(cell, kind="stable")
+    doc, weight, begin = doc[order], weight[order], np.searchsorted(cell[order], np.arange(len(words) * n + 1))
+
+    asked = asked[asked["asked"].isin(words)].sort_values(["query", "asked"])
+    names, first = np.unique(asked["query"].to_numpy(), return_index=True)
+    hits = []
+    for terms in np.split(np.searchsorted(words, asked["asked"].to_numpy()), first[1:]) if len(names) else []:
+        status, score, least = ids[:0], weight[:0], 0.0
+        for k in range(n):
+            # Scores are rounded, so what falls short by less than the last digit stays in.
+            if reach[terms, k].sum() < least - 10 ** -DIGITS:
+                break
+            spans = [slice(begin[c], begin[c + 1]) for c in terms * n + k]
+            sums = np.bincount(np.concatenate([doc[s] for s in spans]) - edges[k], np.concatenate([weight[s] for s in spans]))
+            near = np.flatnonzero(sums >= max(least - 10 ** -DIGITS, np.finfo(float).tiny))
+            status, score = np.append(status, ids[near + edges[k]]), np.append(score, sums[near])
+            rounded = np.round(score, DIGITS)
+            kept = np.lexsort((status, -rounded))[:top]
+            status, score = status[kept], score[kept]
+            least = rounded[kept[-1]] if len(kept) == top else 0.0
+        hits.append((status, score))
+    return pd.DataFrame({"query": np.repeat(names, [len(s) for s, _ in hits]),
+                         "status_id": np.concatenate([ids[:0], *[s for s, _ in hits]]),
+                         "score": np.concatenate([weight[:0], *[s for _, s in hits]])})
+
+
+def batch_search(docs: DataFrame, requests: DataFrame, top: int = TOP, part_docs: int = PART_DOCS,
+                 batch_queries: int = BATCH_QUERIES) -> DataFrame:
     """``request_id, rank, status_id, score`` for every request's keyword.
 
     Requests are reduced to their distinct term sets first (case, order,
@@ -97,30 +152,39 @@ def batch_search(docs: DataFrame, requests: DataFrame, top: int = TOP) -> DataFr
     terms = F.array_sort(F.array_distinct(lower_word_tokens(F.col("keyword"))))
     req = requests.select("request_id", F.array_join(terms, " ").alias("query"), terms.alias("terms"))
     req = req.where(F.size("terms") > 0)
-    queries = req.select("query", "terms").distinct()
+    queries = store_intermediate(req.select("query", "terms").distinct(), "queries")
     query_terms = queries.select("query", F.explode("terms").alias("term"))
     vocab = query_terms.select("term").distinct()
     small_vocab = fits(vocab, BROADCAST_LIMIT)
     vocab = F.broadcast(vocab) if small_vocab else vocab
     stats = docs.agg(F.count(F.lit(1)).alias("N"), F.avg(F.size("tokens")).alias("avg")).first()
     n_docs, avg_len = stats["N"], stats["avg"]
-    postings = (docs.select("status_id", F.size("tokens").alias("len"), F.explode("tokens").alias("term"))
-                .join(vocab, "term", "left_semi")
-                .groupBy("status_id", "term", "len").agg(F.count(F.lit(1)).alias("tf")))
-    # Document frequencies have one row per query term and the query terms a
-    # few rows per distinct query: broadcast both when their size is proven
-    # small, so the postings of a very common term are never shuffled by term.
-    dfs = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    dfs = F.broadcast(dfs) if small_vocab else dfs
+    postings = store_intermediate(
+        docs.select("status_id", F.size("tokens").alias("len"), F.explode("tokens").alias("term"))
+        .join(vocab, "term", "left_semi")
+        .groupBy("status_id", "term", "len").agg(F.count(F.lit(1)).alias("tf")), "postings")
+    # One row per query term: broadcast when their number is proven small, so the
+    # postings of a very common term are never shuffled by term.
     idf_col = F.log(1.0 + (F.lit(n_docs) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    weights = postings.join(dfs, "term").withColumn(
-        "w", idf_col * term_weight(F.col("tf"), F.col("len"), avg_len or 1.0))
-    qt = F.broadcast(query_terms) if fits(query_terms, BROADCAST_LIMIT) else query_terms
-    per_doc = (qt.join(weights, "term")
-               .groupBy("query", "status_id").agg(F.round(F.sum("w"), DIGITS).alias("score")))
-    # A row-number filter over a window becomes a partial group limit before the
-    # shuffle: each task keeps its ten best rows per query, so a query that
-    # matches most of the corpus moves ten rows per task, not its matches.
+    words = store_intermediate(postings.groupBy("term").agg(F.count(F.lit(1)).alias("n")).select(
+        "term", F.monotonically_increasing_id().alias("word"), idf_col.alias("idf")), "words")
+    words = F.broadcast(words) if small_vocab else words
+    # Every part of the statuses meets every batch of the queries in one group.
+    parts, batches = -(-n_docs // part_docs) or 1, -(-queries.count() // batch_queries) or 1
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    found = postings.join(words, "term").select(
+        F.pmod(F.xxhash64("status_id"), F.lit(parts)).cast("int").alias("part"), every(batches).alias("batch"), "word", "status_id", "len",
+        (F.col("idf") * term_weight(F.col("tf"), F.col("len"), avg_len or 1.0)).alias("w"))
+    asked = query_terms.join(words, "term").select(
+        every(parts).alias("part"), F.pmod(F.xxhash64("query"), F.lit(batches)).cast("int").alias("batch"), "query",
+        F.col("word").alias("asked"))
+
+    def best(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        return best_in_part(found, asked, top)
+
+    per_doc = (found.groupBy("part", "batch").cogroup(asked.groupBy("part", "batch"))
+               .applyInPandas(best, "query string, status_id long, score double")
+               .withColumn("score", F.round("score", DIGITS)))
     w = Window.partitionBy("query").orderBy(F.desc("score"), F.asc("status_id"))
     ranked = per_doc.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
     return req.join(ranked, "query").select("request_id", "rank", "status_id", "score")

@@ -1,5 +1,9 @@
-"""The stored search index answers like a search of all texts, from fewer postings."""
+"""The stored search index and batches of searches answer like a search of all texts, from fewer postings."""
 
+import random
+
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +42,26 @@ def test_later_searches_read_no_text(spark, index):
 def test_empty_corpus(spark, statuses, tmp_path):
     postings.write_index(statuses.limit(0), f"{tmp_path}/index")
     assert postings.search_index(spark, f"{tmp_path}/index", "virus").count() == 0
+
+
+def test_batches_rank_like_single_searches_in_any_parts(spark):
+    # Made-up statuses: a few common words, in texts of 1 to 40 words.
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices("abcdefgh", weights=range(1, 9), k=rng.randint(1, 40)))) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "status_id long, text string").withColumn("tokens", F.split("text", " ")).persist()
+    keywords = ["a", "h", "a b", "H g h", "a b c d", "nowhere", "nowhere e", " ", None]
+    requests = spark.createDataFrame(list(enumerate(keywords)), "request_id long, keyword string")
+    want = {(i, r["rank"], r["status_id"], r["score"]) for i, k in enumerate(keywords) for r in search.search(docs, k).collect()}
+    for part_docs, batch_queries in ((10_000, 100), (300, 2)):
+        found = search.batch_search(docs, requests, part_docs=part_docs, batch_queries=batch_queries)
+        assert {tuple(r) for r in found.collect()} == want and len(want) == 60
+
+
+def test_long_texts_that_cannot_win_are_not_scored(monkeypatch):
+    # Made-up weights: status i has i words, and the shortest texts weigh most.
+    found = pd.DataFrame({"word": 7, "status_id": range(1, 6401), "len": range(1, 6401), "w": [1 / n for n in range(1, 6401)]})
+    asked = pd.DataFrame({"query": ["x"], "asked": [7]})
+    scored, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda at, w: scored.append(len(at)) or count(at, w))
+    best = search.best_in_part(found, asked)
+    assert list(best["status_id"]) == list(range(1, 11)) and sum(scored) == 100
