@@ -249,21 +249,32 @@ def score_texts(model: Model, texts: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int) -> tuple[list, list]:
-    """Texts and toxic flags of at most ``max_rows`` labelled documents, chosen by a hash of their id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int) -> DataFrame:
+    """(text, toxic) of at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     A document counts once, and not at all if its text is longer than ``max_chars``.
     """
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     short = docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= max_chars)
-    rows = short.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).toPandas()
-    return list(rows["text"]), [bool(t) for t in rows["toxic"]]
+    return (short.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+            .select("text", F.col("toxic").cast("boolean").alias("toxic")))
 
 
 def train_model(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_chars: int = 50_000) -> Model:
-    """A model from labelled documents.  The bounds limit what the training reads into one process."""
-    return train(*labelled_sample(docs, labels, max_rows, max_chars))
+    """A model from labelled documents.  The bounds limit what the training reads into one process.
+
+    The training runs in a task, so only the model comes to the driver.
+    """
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        model = train(list(sample["text"]), list(sample["toxic"]))
+        return pd.DataFrame({name: [list(value) if isinstance(value, tuple) else value] for name, value in vars(model).items()})
+
+    fitted = labelled_sample(docs, labels, max_rows, max_chars).groupBy().applyInPandas(
+        fit, "toxic array<binary>, ordinary array<binary>, slack int, by_chance double, table array<double>").first()
+    if fitted is None:
+        return Model()
+    return Model(tuple(map(bytes, fitted["toxic"])), tuple(map(bytes, fitted["ordinary"])), fitted["slack"], fitted["by_chance"], tuple(fitted["table"]))
 
 
 def with_toxicity(docs: DataFrame, model: Model, out: str = "score") -> DataFrame:

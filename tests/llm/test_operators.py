@@ -451,3 +451,14 @@ def test_texts_with_other_numbers_are_no_copies():
     texts = [" ".join(f"w{rng.randint(0, 300)}" for _ in range(30)) + (" grubnak fozzle" if i % 5 == 0 else "") for i in range(200)]
     model = toxicity.train(texts, [i % 5 == 0 for i in range(200)])
     assert [s >= 0.5 for s in toxicity.score_texts(model, pd.Series(texts))] == [i % 5 == 0 for i in range(200)]
+
+
+def test_toxicity_is_learned_in_a_task(spark, monkeypatch):
+    # Invented words stand for insults.
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randint(0, 300)}" for _ in range(30)) + (" grubnak fozzle" if i % 5 == 0 else "") for i in range(200)]
+    want = toxicity.train(texts, [i % 5 == 0 for i in range(200)])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # No texts come to the driver.
+    monkeypatch.setattr(type(docs), "toPandas", None)
+    assert toxicity.train_model(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic")) == want != toxicity.Model()
