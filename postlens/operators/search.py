@@ -153,29 +153,32 @@ def batch_search(docs: DataFrame, requests: DataFrame, top: int = TOP, part_docs
     req = requests.select("request_id", F.array_join(terms, " ").alias("query"), terms.alias("terms"))
     req = req.where(F.size("terms") > 0)
     queries = store_intermediate(req.select("query", "terms").distinct(), "queries")
-    query_terms = queries.select("query", F.explode("terms").alias("term"))
-    vocab = query_terms.select("term").distinct()
+    # Every query and every status also holds the empty word. Its postings count the
+    # statuses and their words, so texts are read and split only once.
+    with_empty = lambda tokens: F.explode(F.concat(tokens, F.array(F.lit("")))).alias("term")
+    vocab = store_intermediate(queries.select(with_empty("terms")).distinct().select(
+        "term", F.monotonically_increasing_id().alias("word")), "vocabulary")
+    # Broadcast when proven small, so the postings of a very common term are never shuffled by term.
     small_vocab = fits(vocab, BROADCAST_LIMIT)
     vocab = F.broadcast(vocab) if small_vocab else vocab
-    stats = docs.agg(F.count(F.lit(1)).alias("N"), F.avg(F.size("tokens")).alias("avg")).first()
-    n_docs, avg_len = stats["N"], stats["avg"]
     postings = store_intermediate(
-        docs.select("status_id", F.size("tokens").alias("len"), F.explode("tokens").alias("term"))
-        .join(vocab, "term", "left_semi")
-        .groupBy("status_id", "term", "len").agg(F.count(F.lit(1)).alias("tf")), "postings")
-    # One row per query term: broadcast when their number is proven small, so the
-    # postings of a very common term are never shuffled by term.
+        docs.select("status_id", F.size("tokens").alias("len"), with_empty("tokens"))
+        .join(vocab, "term")
+        .groupBy("status_id", "len", "word").agg(F.count(F.lit(1)).alias("tf")), "postings")
+    counts = store_intermediate(
+        postings.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.avg("len").alias("avg")).join(vocab, "word"), "words")
+    stats = counts.where("term = ''").first()
+    n_docs, avg_len = (stats["n"], stats["avg"]) if stats else (0, None)
     idf_col = F.log(1.0 + (F.lit(n_docs) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    words = store_intermediate(postings.groupBy("term").agg(F.count(F.lit(1)).alias("n")).select(
-        "term", F.monotonically_increasing_id().alias("word"), idf_col.alias("idf")), "words")
+    words = counts.where("term != ''").select("term", "word", idf_col.alias("idf"))
     words = F.broadcast(words) if small_vocab else words
     # Every part of the statuses meets every batch of the queries in one group.
     parts, batches = -(-n_docs // part_docs) or 1, -(-queries.count() // batch_queries) or 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    found = postings.join(words, "term").select(
+    found = postings.join(words, "word").select(
         F.pmod(F.xxhash64("status_id"), F.lit(parts)).cast("int").alias("part"), every(batches).alias("batch"), "word", "status_id", "len",
         (F.col("idf") * term_weight(F.col("tf"), F.col("len"), avg_len or 1.0)).alias("w"))
-    asked = query_terms.join(words, "term").select(
+    asked = queries.select("query", F.explode("terms").alias("term")).join(words, "term").select(
         every(parts).alias("part"), F.pmod(F.xxhash64("query"), F.lit(batches)).cast("int").alias("batch"), "query",
         F.col("word").alias("asked"))
 

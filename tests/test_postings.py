@@ -57,6 +57,28 @@ def test_batches_rank_like_single_searches_in_any_parts(spark):
         assert {tuple(r) for r in found.collect()} == want and len(want) == 60
 
 
+def test_batches_read_each_text_once(spark):
+    # Made-up statuses: repeated ids, a text without words, a missing text, and words that nobody asks for.
+    rows = [(1, 1, "virus vote"), (1, 2, "virus"), (1, 1, "virus vote"), (2, 1, "..."), (3, 1, None), (4, 1, "plan plan"), (5, 1, "Virus"), (6, 1, "")]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    seen = spark.createDataFrame(rows, "status_id long, received_at long, text string")
+    docs = search.corpus(seen.withColumn("text", counted.asNondeterministic()("text")), fields=[])
+    requests = spark.createDataFrame([(1, "VIRUS"), (2, "vote virus vote"), (3, "..."), (4, None), (5, "nowhere")], "request_id long, keyword string")
+    found = search.batch_search(docs, requests)
+    assert read.value == len(rows)
+    plain = search.corpus(seen, fields=[])
+    want = {(i, r["rank"], r["status_id"], r["score"]) for i, k in ((1, "virus"), (2, "virus vote")) for r in search.search(plain, k).collect()}
+    assert {tuple(r) for r in found.collect()} == want and len(want) == 4
+    assert search.batch_search(docs, requests.where("request_id > 2")).count() == 0
+    assert search.batch_search(docs.limit(0), requests).count() == 0
+
+
 def test_long_texts_that_cannot_win_are_not_scored(monkeypatch):
     # Made-up weights: status i has i words, and the shortest texts weigh most.
     found = pd.DataFrame({"word": 7, "status_id": range(1, 6401), "len": range(1, 6401), "w": [1 / n for n in range(1, 6401)]})
