op5: bound inner products with one matrix product and read few exact vectors

Symptom: The exact search for the highest inner products spent most of its CPU in Python.
Evidence: With 16 cells for each component the bounds were loose. A query sorted the bounds of a whole block and then read about 360 exact vectors of 4,000. On 51,282 vectors that took 359 Python CPU seconds per input GB.
Fix: Components have 256 cells of equal width, still one byte each, so that one matrix product gives the bounds. A query reads the k vectors with the highest bounds first, then only those whose bound reaches the k-th best score so far.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 141 -> 132 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2186 -> 647 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 85 -> 21 s, peak JVM execution memory of a task 298 -> 298 MB; with hot keys, at 0.6 GB of input CPU 129 -> 121 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,9 +1,9 @@
 """Exact search for the highest inner products with a vector-approximation file.
 
 Vectors are packed into blocks.  In each block every component is replaced by one
-of a few cells, whose limits bound the inner product with any query from above.
-A query scans the cells, then reads exact vectors in the order of their bounds
-until the next bound is below its k-th best score.  The best of all blocks win.
+of 256 cells of equal width, whose limits bound the inner product with any query from above.
+A query scans the cells, then reads the k exact vectors with the highest bounds and
+those others whose bound reaches the k-th best score so far.  The best of all blocks win.
 Queries are packed too, so a task holds one block of each side, at any size.
 """
 
@@ -14,41 +14,39 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CELLS = 16
+CELLS = 256
 
 
 def cell_bounds(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cell numbers (rows x components) and each cell's lowest and highest value (cells x components)."""
-    cuts = np.quantile(vectors, np.linspace(0, 1, CELLS + 1)[1:-1], axis=0)
-    cells = np.zeros(vectors.shape, np.uint8)
-    for cut in cuts:
-        cells += vectors > cut
-    low, high = np.zeros((CELLS, vectors.shape[1])), np.zeros((CELLS, vectors.shape[1]))
-    for c in range(CELLS):
-        inside = cells == c
-        low[c] = np.where(inside, vectors, np.inf).min(axis=0)
-        high[c] = np.where(inside, vectors, -np.inf).max(axis=0)
-    return cells, low, high
-
-
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, step: int = 64) -> list[tuple]:
+    """Cell numbers (rows x components), and for each component its lowest value and the width of its cells.
+
+    ``lowest + number * width`` is the upper limit of a cell.
+    """
+    lowest = vectors.min(axis=0).astype(float)
+    width = (vectors.max(axis=0) - lowest) / (CELLS - 1)
+    cells = np.ceil((vectors - lowest) / np.where(width > 0, width, 1))
+    return np.minimum(cells, CELLS - 1).astype(np.uint8), lowest, width
+
+
+def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple]:
     """(query_id, vec_id, score) of each query's ``k`` best vectors in the block, ties to smaller ids."""
-    cells, low, high = cell_bounds(vectors)
-    across = np.arange(vectors.shape[1])
-    most = np.maximum(queries, 0).astype(float) @ high[cells, across].T + np.minimum(queries, 0).astype(float) @ low[cells, across].T
+    cells, lowest, width = cell_bounds(vectors)
+    weights = queries.astype(float)
+    most = (weights * width) @ cells.T
+    # Where a query is negative, the lower limit of a cell gives the highest product.
+    base = weights @ lowest - np.minimum(weights, 0) @ width
     # Rounding of large sums must not hide a vector.
-    most += np.abs(most) * 1e-9 + 1e-6
+    most += (base + np.abs(weights) @ (np.abs(lowest) + CELLS * width) * 1e-9)[:, None]
     out = []
     for query_id, query, bound in zip(query_ids.tolist(), queries, most):
-        order = np.argsort(-bound, kind="stable")
-        best: list[tuple[int, int]] = []
-        for at in range(0, len(order), step):
-            near = order[at:at + step]
-            if len(best) == k and bound[near[0]] < -best[-1][0]:
-                break
-            score = vectors[near] @ query
-            best = sorted([*best, *((-s, i) for s, i in zip(score.tolist(), ids[near].tolist()) if i != query_id)])[:k]
-        out += [(query_id, i, -s) for s, i in best]
+        near = np.flatnonzero(ids != query_id)
+        if len(near) > k:
+            bound = bound[near]
+            first = near[np.argpartition(bound, -k)[-k:]]
+            near = near[bound >= (vectors[first] @ query).min()]
+        score = vectors[near] @ query
+        best = np.lexsort((ids[near], -score))[:k]
+        out += [(query_id, i, s) for i, s in zip(ids[near[best]].tolist(), score[best].tolist())]
     return out
 
 

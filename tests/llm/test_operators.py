@@ -339,6 +339,25 @@ def test_top_products(spark, block_rows, query_rows):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_few_exact_vectors_are_read():
+    read = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, at):
+            if self.ndim == 2 and isinstance(at, np.ndarray):
+                read.append(len(at))
+            return super().__getitem__(at)
+
+    rng = np.random.default_rng(8)
+    ids, vectors = rng.permutation(3000) // 2, np.floor(rng.normal(size=(3000, 64)) * 256).astype(int)
+    queries = np.concatenate([vectors[:20], -vectors[20:39], np.zeros((1, 64), int)])
+    # The last query scores 0 with every vector, and its ties go to the smallest ids.
+    found = top_k.search_block(ids, vectors.view(Watched), ids[:40], queries, 5)
+    best = lambda i, q: sorted((-int(s), int(v)) for s, v in zip(vectors @ q, ids) if v != i)[:5]
+    assert found == [(i, v, -s) for i, q in zip(ids[:40].tolist(), queries) for s, v in best(i, q)]
+    assert sum(read) < 3010 + 39 * 30
+
+
 def test_toxicity_learns_words_of_toxic_texts():
     # Invented words stand for insults.
     bad = ["grubnak", "fozzle", "plimsk", "drontu"]
