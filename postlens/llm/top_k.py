op5: filter vectors before rounding them to whole numbers

Symptom: Spark's part of the search spent much of its CPU on the vectors' components before any search began.
Evidence: The conditions on the rounded vectors were pushed into the scans, where each of them rounded every vector again. On 51,282 vectors the job took 246 JVM CPU seconds per input GB, and 4.1 and 4.8 CPU seconds of its tasks in two local runs.
Fix: The same conditions are put on the given vectors, which are rounded only after that.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 141 -> 132 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2186 -> 647 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 85 -> 21 s, peak JVM execution memory of a task 298 -> 298 MB; with hot keys, at 0.6 GB of input CPU 129 -> 121 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -50,10 +50,14 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     return out
 
 
+def is_finite(embedding: Column) -> Column:
+    """Whether every component is a finite number; null if the vector is null."""
+    return F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+
+
 def whole_numbers(embedding: Column, scale: int) -> Column:
     """floor(scale * x) of every component; null if the vector or a component is null or not finite."""
-    finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return F.when(finite, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
+    return F.when(is_finite(embedding), F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, block_rows: int = 4096, query_rows: int = 2048) -> DataFrame:
@@ -66,8 +70,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     lengths never meet.  Rows that share a vec_id are one query (its smallest
     vector) but several candidates.
     """
-    rows = (vectors.select("vec_id", whole_numbers(F.col("embedding"), scale).alias("v"), is_query.alias("asks"))
-            .where("v is not null and vec_id is not null and size(v) > 0").withColumn("length", F.size("v")))
+    # Filters on the given vectors: those on ``v`` would compute it again for each condition.
+    rows = (vectors.where("vec_id is not null and size(embedding) > 0").where(is_finite(F.col("embedding")))
+            .select("vec_id", whole_numbers(F.col("embedding"), scale).alias("v"), is_query.alias("asks"), F.size("embedding").alias("length")))
     n, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, query_blocks = max(1, -(-n // block_rows)), max(1, -(-asking // query_rows))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

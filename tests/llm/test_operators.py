@@ -339,6 +339,15 @@ def test_top_products(spark, block_rows, query_rows):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_top_products_round_no_vector_to_filter_it(spark):
+    odd = [(None, [9.0, 9.0]), (3, None), (4, []), (5, [float("nan"), 1.0]), (6, [None, 1.0]), (7, [float("-inf"), 1.0])]
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 2.0]), (2, [0.5, 1.0]), *odd], "vec_id long, embedding array<float>")
+    found = top_k.top_products(table, F.lit(True))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 32768), (1, 2, 2, 32768), (2, 1, 1, 32768)]
+    filters = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x and "embedding" in x]
+    assert filters and not any("transform(" in x for x in filters)
+
+
 def test_few_exact_vectors_are_read():
     read = []
 
